@@ -39,6 +39,9 @@ def round_half_even(c: Column, places: int) -> Column:
 
 
 def fixed_decimals(c: Column, places: int) -> Column:
-    """Text with exactly ``places`` decimals and no grouping, such as ``53.89``."""
+    """Text with exactly ``places`` decimals and no grouping, such as ``53.89``.
+
+    Rounds the binary value half-even, as Python's ``format`` does.
+    """
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.format_number(round_half_even(c, places), pattern)
+    return F.format_number(c, pattern)

@@ -241,9 +241,18 @@ def with_list_pos(df: DataFrame, page: str = "page_no", slot: str = "page_pos")
             .withColumn("list_pos", (F.col("_offset") + in_page).cast("long")).drop("_offset"))
 
 
+FIRM_COLUMNS = ("list_pos", "row_id", "org_id", "name", "website", "status")
+
+
 def ingest_firms(firm_entries: DataFrame) -> DataFrame:
     """One row per investor-firm list row with its list position and priority status."""
+    return firms_full(firm_entries).select(*FIRM_COLUMNS)
+
+
+def firms_full(firm_entries: DataFrame) -> DataFrame:
+    """Firms plus ``has_name``: whether the stored name was present (before ``Unknown``)."""
     base = firm_entries.select(
+        F.col("entity.name").isNotNull().alias("has_name"),
         "page_no", "page_pos",
         F.col("entry_id").alias("row_id"),
         F.col("entity.id").alias("org_id"),
@@ -251,7 +260,7 @@ def ingest_firms(firm_entries: DataFrame) -> DataFrame:
         F.coalesce(F.col("entity.domain"), F.lit(UNKNOWN)).alias("website"),
         decode_status(last_value(F.col("entity.fields"), C.FIRM_STATUS_FIELD)).alias("status"),
     )
-    return with_list_pos(base).select("list_pos", "row_id", "org_id", "name", "website", "status")
+    return with_list_pos(base).select(*FIRM_COLUMNS, "has_name")
 
 
 def priority_filter(firms: DataFrame, rules: C.MatchingRules = C.DEFAULT.matching) -> DataFrame:

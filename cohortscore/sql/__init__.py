@@ -1,0 +1,15 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each ``<query>.sql`` file in this folder computes the same rows as the query
+of that name, over views named after the landed tables. Tests compare them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def oracle_queries() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -1,0 +1,49 @@
+"""A versioned table for idempotent micro-batch upserts.
+
+Each micro-batch ``k`` reads the newest complete version older than ``k``,
+merges its rows, and overwrites version ``k``. Replaying batch ``k`` after a
+failure therefore rewrites the same version from the same input, which is
+what makes ``foreachBatch`` upserts exactly-once together with the stream's
+checkpoint. Versions live in shared storage and are listed through Hadoop's
+FileSystem API, so any cluster filesystem works.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        """Complete versions (those with a ``_SUCCESS`` marker), ascending."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        if not vs:
+            return None
+        return self.spark.read.parquet(self.path(vs[-1]))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
