@@ -44,4 +44,4 @@ def fixed_decimals(c: Column, places: int) -> Column:
     Rounds the binary value half-even, as Python's ``format`` does.
     """
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.format_number(c, pattern)
+    return F.call_function("format_number", c, F.lit(pattern))

@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from .. import config as C
 from ..functions.text import round_half_even
 from . import exemplars as X
+from .quantiles import exact_quantiles
 
 M = C.METRIC_NAMES
 
@@ -30,14 +31,16 @@ def _stage_stats(wide: DataFrame, aggs: list[Column]) -> DataFrame:
     return wide.groupBy("stage").agg(*aggs)
 
 
-def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float]) -> DataFrame:
-    """Linearly interpolated percentiles (position q(n-1)) of ``value`` per key group."""
-    return df.groupBy(*keys).agg(F.percentile(F.col(value), F.array(*[F.lit(q) for q in qs])).alias("_p"))
-
-
 def medians(wide: DataFrame) -> DataFrame:
-    """Exact median of each metric per stage (null when the stage has no value)."""
-    return _stage_stats(wide, [F.percentile(F.col(m), F.lit(0.5)).alias(f"med_{m}") for m in M])
+    """Exact median of each metric per stage, one row per stage (null when no value).
+
+    Computed from the long form, so every metric shares one shuffle; the result
+    has one row per stage and is broadcast back.
+    """
+    long = X.to_long(wide, ["row_ord", "stage"])
+    med = exact_quantiles(long, ["stage", "metric"], "value", [0.5], ["med"])
+    return med.groupBy("stage").agg(*[F.max(F.when(F.col("metric") == m, F.col("med"))).alias(f"med_{m}")
+                                      for m in M])
 
 
 def imputed_wide(wide: DataFrame) -> DataFrame:
@@ -186,16 +189,18 @@ def top_weights(exemplars: DataFrame) -> DataFrame:
 
 def _benchmarks(long: DataFrame, approx: bool = False, rounded: bool = True) -> DataFrame:
     qs = [0.05, 0.5, 0.95]
-    vals = long.where(F.col("value").isNotNull())
+    names = ["p5", "median", "p95"]
     if approx:
-        p = F.percentile_approx("value", qs, 10000)
+        vals = long.where(F.col("value").isNotNull())
+        agg = vals.groupBy("stage", "metric", "metric_ord").agg(
+            F.percentile_approx("value", qs, 10000).alias("_p"))
+        cols = [F.col("_p")[i] for i in range(3)]
     else:
-        p = F.percentile(F.col("value"), F.array(*[F.lit(q) for q in qs]))
-    agg = vals.groupBy("stage", "metric", "metric_ord").agg(p.alias("_p"))
-    cols = [F.col("_p")[i] for i in range(3)]
+        agg = exact_quantiles(long, ["stage", "metric", "metric_ord"], "value", qs, names)
+        cols = [F.col(n) for n in names]
     if rounded:
         cols = [round_half_even(c, 2) for c in cols]
-    return agg.select("stage", "metric", "metric_ord", *[c.alias(n) for c, n in zip(cols, ("p5", "median", "p95"))])
+    return agg.select("stage", "metric", "metric_ord", *[c.alias(n) for c, n in zip(cols, names)])
 
 
 MODEL_COLUMNS = ("stage", "metric", "metric_ord", "p5", "median", "p95", "weight", "is_top")

@@ -17,6 +17,7 @@ from .. import config as C
 from ..functions.dates import ordinal_date_label
 from ..functions.text import fixed_decimals, round_half_even, strip_ws
 from .entries import investor_mentions
+from .quantiles import exact_quantiles
 
 RULES = C.DEFAULT.rules
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -34,14 +35,11 @@ def threshold_cohort(scores: DataFrame, rules: C.ScoringRules = RULES) -> DataFr
 
 def score_distribution(cohort: DataFrame, score: str = "score", variable: str = "score") -> DataFrame:
     """Min, p5, p25, median, p75, p95 and max of the non-null scores (exact, interpolated)."""
-    vals = cohort.where(F.col(score).isNotNull())
-    p = F.percentile(F.col(score), F.array(*[F.lit(q) for q in QUANTILES]))
-    agg = vals.agg(F.count(F.lit(1)).alias("_n"), F.min(score).alias("min"), p.alias("_p"),
-                   F.max(score).alias("max"))
-    return agg.where(F.col("_n") > 0).select(
-        F.lit(variable).alias("variable"), F.col("min").cast("double"),
-        *[F.col("_p")[i].alias(n) for i, n in enumerate(("p5", "p25", "median", "p75", "p95"))],
-        F.col("max").cast("double"))
+    names = ["p5", "p25", "median", "p75", "p95"]
+    keyed = cohort.select(F.lit(variable).alias("variable"), F.col(score).cast("double").alias("_s"))
+    q = exact_quantiles(keyed, ["variable"], "_s", list(QUANTILES), names)
+    ext = keyed.groupBy("variable").agg(F.min("_s").alias("min"), F.max("_s").alias("max"))
+    return q.join(ext, "variable").select("variable", "min", *names, "max")
 
 
 def approx_score_distribution(cohort: DataFrame, score: str = "score", variable: str = "score",
