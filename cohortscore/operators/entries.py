@@ -147,12 +147,10 @@ def decode_date(text: Column) -> Column:
 
 
 def decode_text(text: Column) -> Column:
-    """``data`` as text; JSON null stays null; absent or unparseable is ``N/A``."""
+    """``data`` as text; JSON null, absent or unparseable is ``N/A``."""
     v = J.parse(text)
     data = J.path(v, "$.data")
-    return (F.when(J.is_json_null(data), F.lit(None).cast("string"))
-            .when(data.isNotNull(), J.as_text(data))
-            .otherwise(F.lit(NA)))
+    return F.when(data.isNotNull() & ~J.is_json_null(data), J.as_text(data)).otherwise(F.lit(NA))
 
 
 def decode_numbers(piv: DataFrame) -> DataFrame:

@@ -210,7 +210,9 @@ def benchmark_join(spark, base):
 
 
 def score_higher_better(spark, base):
-    return S.long_metrics(_scored(spark, base), "raw__", "raw", C.GROWTH_METRICS)
+    # A junk value has no points, but as an input it is null and so scores 0.
+    long = S.long_metrics(_scored(spark, base), "raw__", "raw", C.GROWTH_METRICS)
+    return long.select("row_id", "metric", F.coalesce("raw", F.lit(0.0)).alias("raw"))
 
 
 def score_lower_better(spark, base):

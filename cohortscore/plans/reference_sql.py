@@ -158,7 +158,9 @@ CANDIDATES = (
     + f"{_multiselect('f7310056', ', ', True)} AS end_market, {_multiselect('f7310053', '; ', False)} AS investors, "
     + f"{_workforce('f7310057')} AS workforce, "
     + "list_filter([" + ", ".join(f"CASE WHEN {_scalar_state('f' + fid)} <> 'ok' THEN '{c}' END"
-                                  for fid, c in _FIELDS[:14]) + "], lambda x: x IS NOT NULL) AS invalid_metrics "
+                                  for fid, c in _FIELDS[:14]) + "], lambda x: x IS NOT NULL) AS invalid_metrics, "
+    + "list_filter([" + ", ".join(f"CASE WHEN {_scalar_state('f' + fid)} IN ('absent', 'junk') THEN '{c}' END"
+                                  for fid, c in _FIELDS[:14]) + "], lambda x: x IS NOT NULL) AS junk_metrics "
     + "FROM latest_pivot)"
 )
 
@@ -453,6 +455,277 @@ UNION ALL
 SELECT NULL::BIGINT, 6100101::BIGINT, entity_id, new_value, NULL::TIMESTAMPTZ FROM score_targets
 """
 
+# --- scoring against the simple stage model ---------------------------------------
+
+_STAGE_OF = ("CASE WHEN contains(upper(last_round), 'SEED') THEN 'SEED' "
+             "WHEN contains(upper(last_round), 'SERIES_B') OR contains(upper(last_round), 'SERIES B') "
+             "THEN 'SERIES_B' ELSE 'SERIES_A' END")
+
+_METRIC_ROWS = ", ".join(f"('{m}', {i})" for i, m in enumerate(_METRICS, start=1))
+
+
+def _x(m: str) -> str:
+    """A candidate's input to the curve of metric ``m``."""
+    if m == "last_funding":
+        return ("CASE WHEN s.stage = 'SEED' AND (s.last_funding IS NULL OR s.last_funding = 0) "
+                "THEN s.total_raised ELSE s.last_funding END")
+    if m in ("days_since_funding", "days_since_founded"):
+        col = "s.funding_date" if m == "days_since_funding" else "s.founded_date"
+        return (f"CAST(CASE WHEN regexp_full_match({col}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+                f"THEN date_diff('day', try_strptime({col}, '%m/%d/%Y')::DATE, DATE '2025-09-01') END AS DOUBLE)")
+    return f"s.{m}"
+
+
+def _clamp(x: str) -> str:
+    return f"greatest(0.0, least(1.0, {x}))"
+
+
+_TENT = (f"CASE WHEN x IS NULL THEN 0.0 WHEN x <= m THEN "
+         f"{_clamp('1.0 - (m - x) / (CASE WHEN m - lo = 0 THEN 1e-9 ELSE m - lo END)')} "
+         f"ELSE {_clamp('1.0 - (x - m) / (CASE WHEN hi - m = 0 THEN 1e-9 ELSE hi - m END)')} END")
+_LOWER = ("CASE WHEN x IS NULL THEN 0.0 WHEN x <= m THEN 1.0 - 0.4 * power(CASE WHEN m = lo THEN 0.0 ELSE "
+          f"{_clamp('(x - lo) / (m - lo)')} END, 2) WHEN x <= hi THEN 0.6 * (hi - x) / (hi - m) ELSE 0.0 END")
+_RAMP = "CASE WHEN x IS NULL THEN 0.0 WHEN x >= hi THEN 1.0 WHEN x <= lo THEN 0.0 ELSE (x - lo) / (hi - lo) END"
+_REFLECTED = _TENT.replace("x", "(2 * m - x)").replace("(2 * m - (2 * m - x))", "x")
+
+
+def _raw(m: str) -> str:
+    if m in _GROWTH:
+        return _RAMP
+    if m == "total_raised":
+        return _LOWER
+    if m == "valuation":
+        return f"CASE WHEN x > 0 THEN {_LOWER} ELSE 0.0 END"
+    if m == "employees":
+        return _TENT
+    if m == "last_funding":
+        return f"CASE WHEN x > 0 THEN {_TENT} ELSE 0.0 END"
+    if m == "days_since_funding":
+        return f"CASE WHEN x IS NULL THEN 0.0 ELSE {_REFLECTED} END"
+    return "CASE WHEN x IS NOT NULL AND x >= lo AND x <= hi THEN 1.0 ELSE 0.0 END"
+
+
+SCORED = (
+    f"{CANDIDATES}, {EXEMPLAR_LONG}, {STAGE_MODEL},\n"
+    f"metrics AS (SELECT * FROM (VALUES {_METRIC_ROWS}) t(metric, metric_ord)),\n"
+    "resolved AS (\n"
+    "  SELECT st.stage, mt.metric, mt.metric_ord, coalesce(o.p5, d.p5, 0.0) AS p5,\n"
+    "         coalesce(o.median, d.median, 0.0) AS median, coalesce(o.p95, d.p95, 0.0) AS p95,\n"
+    "         coalesce(o.weight, d.weight, 1.0) AS weight, coalesce(o.is_top, d.is_top, false) AS is_top\n"
+    "  FROM (VALUES ('SEED'), ('SERIES_A'), ('SERIES_B')) st(stage) CROSS JOIN metrics mt\n"
+    "  LEFT JOIN stage_model o ON o.stage = st.stage AND o.metric = mt.metric\n"
+    "  LEFT JOIN stage_model d ON d.stage = 'SERIES_A' AND d.metric = mt.metric),\n"
+    f"staged AS (SELECT *, {_STAGE_OF} AS stage FROM candidates),\n"
+    "inputs AS (\n"
+    "  SELECT s.row_id, s.stage, r.metric, r.metric_ord, r.p5 AS lo, r.median AS m, r.p95 AS hi, r.weight AS w,\n"
+    "         r.is_top, list_contains(s.junk_metrics, r.metric) AS junk,\n"
+    "         CASE r.metric " + " ".join(f"WHEN '{m}' THEN {_x(m)}" for m in _METRICS) + " END AS x\n"
+    "  FROM staged s JOIN resolved r USING (stage)),\n"
+    "raws AS (\n"
+    "  SELECT *, CASE metric " + " ".join(f"WHEN '{m}' THEN {_raw(m)}" for m in _METRICS) + " END AS raw\n"
+    "  FROM inputs),\n"
+    "points AS (\n"
+    "  SELECT *, CASE WHEN metric = 'days_since_founded' THEN raw * 10.0\n"
+    f"              WHEN junk AND metric IN ({', '.join(repr(g) for g in _GROWTH)}) THEN NULL\n"
+    "              ELSE raw * 10.0 * w END AS points,\n"
+    "         CASE WHEN metric = 'valuation' THEN NOT coalesce(x > 0, false)\n"
+    "              ELSE x IS NULL OR x = 0 END AS missing\n"
+    "  FROM raws),\n"
+    "possible AS (\n"
+    "  SELECT row_id, 20.0 + sum(CASE WHEN metric IN ('days_since_funding', 'days_since_founded') THEN 10.0 * w\n"
+    "                                 WHEN metric = 'valuation' AND missing THEN 0.0\n"
+    "                                 WHEN is_top AND missing AND NOT junk THEN 0.0\n"
+    "                                 ELSE 10.0 * w END) AS possible\n"
+    "  FROM points GROUP BY row_id),\n"
+    "simple AS (\n"
+    "  SELECT s.row_id, s.last_round,\n"
+    "         CASE WHEN bool_or(p.points IS NULL) THEN NULL WHEN any_value(q.possible) <= 0 THEN 0.0\n"
+    "              ELSE 100.0 * sum(p.points) / any_value(q.possible) END AS score\n"
+    "  FROM staged s JOIN points p USING (row_id) JOIN possible q USING (row_id)\n"
+    "  GROUP BY s.row_id, s.last_round)"
+)
+
+stage_assign = f"WITH {CANDIDATES} SELECT row_id, {_STAGE_OF} AS stage FROM candidates"
+
+round_gate = f"""WITH {CANDIDATES}, gate AS (
+  SELECT row_id, CASE WHEN upper(last_round) = 'VENTURE_UNKNOWN' THEN 'venture_unknown'
+                      WHEN last_round IS NOT NULL AND NOT (contains(upper(last_round), 'PRE_SEED')
+                           OR contains(upper(last_round), 'SEED') OR contains(upper(last_round), 'SERIES_A')
+                           OR contains(upper(last_round), 'SERIES_B')) THEN 'invalid_round' END AS reason
+  FROM candidates)
+SELECT row_id, reason IS NOT NULL AS gated, reason FROM gate"""
+
+benchmark_join = f"WITH {SCORED} SELECT row_id, metric, stage, lo AS p5, m AS median, hi AS p95, w AS weight FROM inputs"
+
+score_higher_better = (f"WITH {SCORED} SELECT row_id, metric, raw FROM raws "
+                       f"WHERE metric IN ({', '.join(repr(g) for g in _GROWTH)})")
+
+score_lower_better = f"WITH {SCORED} SELECT row_id, metric, raw FROM raws WHERE metric IN ('total_raised', 'valuation')"
+
+score_near_median = f"WITH {SCORED} SELECT row_id, metric, raw FROM raws WHERE metric IN ('employees', 'last_funding')"
+
+score_recency = (f"WITH {SCORED} SELECT row_id, CAST(x AS INTEGER) AS days, raw FROM raws "
+                 "WHERE metric = 'days_since_funding'")
+
+score_age_band = (f"WITH {SCORED} SELECT row_id, CAST(x AS INTEGER) AS age, raw * 10.0 AS points, raw FROM raws "
+                  "WHERE metric = 'days_since_founded'")
+
+small_company_penalty = (f"WITH {SCORED} SELECT row_id, CASE WHEN x IS NOT NULL AND x < lo THEN -50.0 ELSE 0.0 END "
+                         "AS points FROM inputs WHERE metric = 'employees'")
+
+missing_flags = (f"WITH {SCORED} SELECT row_id, metric, missing, junk FROM points "
+                 f"WHERE metric IN ({', '.join(repr(c) for c in _NUMERIC)})")
+
+possible_points = f"WITH {SCORED} SELECT row_id, possible FROM possible"
+
+weighted_subscores = f"WITH {SCORED} SELECT row_id, metric, points FROM points"
+
+raw_score_rescale = (f"WITH {SCORED} SELECT row_id, metric, CASE WHEN points IS NULL THEN NULL ELSE raw * 10.0 END "
+                     "AS raw10 FROM points")
+
+simple_score = f"WITH {SCORED} SELECT row_id, last_round, score FROM simple"
+
+_COHORT = f"cohort AS (SELECT * FROM simple WHERE lower({_strip('last_round')}) IN ('seed', 'series a', 'series b'))"
+
+threshold_cohort = f"WITH {SCORED}, {_COHORT} SELECT row_id, last_round, score FROM cohort"
+
+_DIST = (f"{_COHORT}, dist AS (SELECT 'score' AS variable, q.p5, q.p25, q.median, q.p75, q.p95, e.min, e.max "
+         f"FROM ({quantiles('(SELECT score FROM cohort)', ['1'], 'score', [0.05, 0.25, 0.5, 0.75, 0.95], ['p5', 'p25', 'median', 'p75', 'p95'])}) q "
+         "CROSS JOIN (SELECT min(score) AS min, max(score) AS max FROM cohort) e)")
+
+score_distribution = f"WITH {SCORED}, {_DIST} SELECT variable, min, p5, p25, median, p75, p95, max FROM dist"
+
+_BANDS = (f"{_DIST}, bands AS (SELECT s.row_id, s.score, CASE WHEN s.score IS NULL THEN 'BAD' "
+          "WHEN s.score >= d.p75 THEN 'GOOD' WHEN s.score >= d.p75 - 10 THEN 'MIDDLE' ELSE 'BAD' END AS band "
+          "FROM simple s CROSS JOIN dist d)")
+
+band_relative = f"WITH {SCORED}, {_BANDS} SELECT row_id, band FROM bands"
+
+_DRIVERS = (
+    f"{_BANDS}, cands AS (SELECT p.row_id, p.metric, p.points, b.band,\n"
+    "  row_number() OVER (PARTITION BY p.row_id ORDER BY p.points DESC, p.metric) AS rt,\n"
+    "  row_number() OVER (PARTITION BY p.row_id ORDER BY p.points ASC, p.metric) AS rb,\n"
+    "  count(*) OVER (PARTITION BY p.row_id) AS nc\n"
+    "  FROM points p JOIN bands b USING (row_id)\n"
+    "  WHERE p.metric NOT IN ('employees', 'days_since_founded') AND p.points IS NOT NULL),\n"
+    "drivers AS (\n"
+    "  SELECT row_id, rt AS rank, metric, points FROM cands WHERE band = 'GOOD' AND rt <= 3\n"
+    "  UNION ALL SELECT row_id, rb, metric, points FROM cands WHERE band = 'BAD' AND rb <= 3\n"
+    "  UNION ALL SELECT row_id, rt, metric, points FROM cands WHERE band = 'MIDDLE' AND rt <= 2\n"
+    "  UNION ALL SELECT row_id, 3, metric, points FROM cands WHERE band = 'MIDDLE' AND rb = 1 AND nc >= 3)"
+)
+
+score_drivers = f"WITH {SCORED}, {_DRIVERS} SELECT row_id, CAST(rank AS INTEGER) AS rank, metric, points FROM drivers"
+
+_EXPLAIN = (
+    f"{_DRIVERS}, explained AS (\n"
+    "  SELECT b.row_id, 'Score is ' || CASE WHEN b.score IS NULL THEN 'nan' ELSE printf('%.1f', b.score) END\n"
+    "         || ' => ' || b.band || '. ' || CASE b.band WHEN 'GOOD' THEN 'Top 3 drivers'\n"
+    "         WHEN 'MIDDLE' THEN '2 top + 1 bottom' ELSE 'Lowest 3 drivers' END || ': ' ||\n"
+    "         coalesce(string_agg(d.metric || ' => ' || CASE WHEN d.points >= 0 THEN '+' ELSE '-' END\n"
+    "                  || printf('%.2f', abs(d.points)) || ' pts', '; ' ORDER BY d.rank), '') AS explanation\n"
+    "  FROM bands b LEFT JOIN drivers d USING (row_id) GROUP BY b.row_id, b.score, b.band)"
+)
+
+explain_relative = f"WITH {SCORED}, {_EXPLAIN} SELECT row_id, explanation FROM explained"
+
+_TOP = ("top AS (SELECT CAST(row_number() OVER (ORDER BY s.score DESC, s.row_id) AS INTEGER) AS rank, s.row_id, "
+        "c.org_id, s.score FROM simple s JOIN candidates c USING (row_id) WHERE s.score IS NOT NULL "
+        "ORDER BY s.score DESC, s.row_id LIMIT 200)")
+
+top_companies = f"WITH {SCORED}, {_TOP} SELECT rank, row_id, org_id, score FROM top"
+
+_ENRICHED = (
+    f"{_TOP}, {CURRENT_LOCATIONS}, enriched AS (SELECT t.rank, t.row_id, "
+    "CASE WHEN t.org_id IS NOT NULL THEN l.city END AS city, CASE WHEN t.org_id IS NOT NULL THEN l.state END AS state, "
+    "CASE WHEN t.org_id IS NULL THEN 'bad_id' WHEN l.org_id IS NULL THEN 'missing' ELSE l.lookup_status END "
+    "AS lookup_status FROM top t LEFT JOIN current_locations l ON l.org_id = t.org_id)"
+)
+
+location_enrich = f"WITH {SCORED}, {_ENRICHED} SELECT rank, row_id, city, state, lookup_status FROM enriched"
+
+city_counts = (f"WITH {SCORED}, {_ENRICHED} SELECT city, count(*)::BIGINT AS n FROM enriched "
+               "WHERE city IS NOT NULL GROUP BY city")
+
+state_counts = (f"WITH {SCORED}, {_ENRICHED} SELECT state, count(*)::BIGINT AS n FROM enriched "
+                "WHERE state IS NOT NULL GROUP BY state")
+
+investor_counts = (
+    f"WITH {SCORED}, {_TOP}, {_PIECES} SELECT investor, count(*)::BIGINT AS n FROM pieces "
+    "WHERE row_id IN (SELECT row_id FROM top) AND lower(investor) NOT IN ('', 'n/a', 'unknown') "
+    "GROUP BY investor HAVING count(*) >= 2"
+)
+
+high_scorers_by_round = f"""WITH {SCORED}, {_DIST}, counts AS (
+  SELECT CASE WHEN s.last_round IN ('N/A', '') THEN 'Unknown/Not Specified'
+              WHEN s.last_round = 'VENTURE_UNKNOWN' THEN 'SERIES_A' ELSE s.last_round END AS label,
+         count(*)::BIGINT AS n
+  FROM simple s CROSS JOIN dist d WHERE s.score >= d.p75 AND s.last_round IS NOT NULL GROUP BY 1)
+SELECT label, n FROM counts UNION ALL SELECT 'TOTAL', coalesce(sum(n), 0)::BIGINT FROM counts"""
+
+# --- investor matching -------------------------------------------------------------
+
+_SUFFIXES = ["capital", "ventures", "venture partners", "partners", "vc", "venture capital", "fund", "equity",
+             "management", "group"]
+
+
+def _base(x: str) -> str:
+    out = x
+    for suffix in _SUFFIXES:
+        out = f"regexp_replace({out}, '\\s+{suffix}$', '')"
+    return _strip(out)
+
+
+_MATCH = (
+    f"{FIRMS}, {_PIECES},\n"
+    "ment AS (SELECT row_id, investor AS name, lower(investor) AS lname FROM pieces WHERE investor <> ''),\n"
+    "pf AS (SELECT row_id AS firm_row_id, list_pos, name AS firm_name, lower(name) AS flname FROM firms\n"
+    "       WHERE status IN ('Low Priority', 'Medium Priority', 'High Priority') AND has_name),\n"
+    f"al AS (SELECT DISTINCT lower({_strip('abbreviation')}) AS abbr, lower({_strip('expansion')}) AS expansion "
+    "FROM name_aliases),\n"
+    "m_exact AS (SELECT DISTINCT row_id, firm_row_id FROM ment JOIN pf ON lname = flname),\n"
+    f"m_base AS (SELECT DISTINCT row_id, firm_row_id FROM ment JOIN pf ON {_base('lname')} = {_base('flname')} "
+    f"AND {_base('lname')} <> ''),\n"
+    "m_alias AS (SELECT DISTINCT row_id, firm_row_id FROM ment JOIN pf ON EXISTS (SELECT 1 FROM al WHERE\n"
+    "  (lname = abbr AND contains(flname, expansion)) OR (flname = abbr AND contains(lname, expansion)))),\n"
+    "m_contains AS (SELECT DISTINCT row_id, firm_row_id FROM ment JOIN pf ON\n"
+    "  (contains(lname, flname) AND length(flname) > 3) OR (contains(flname, lname) AND length(lname) > 3)),\n"
+    "conn AS (SELECT row_id, string_agg(firm_name, '; ' ORDER BY list_pos) AS connections FROM (\n"
+    "  SELECT DISTINCT m.row_id, m.firm_row_id, pf.list_pos, pf.firm_name FROM (\n"
+    "    SELECT * FROM m_exact UNION SELECT * FROM m_base UNION SELECT * FROM m_alias UNION SELECT * FROM m_contains) m\n"
+    "  JOIN pf USING (firm_row_id)) GROUP BY row_id)"
+)
+
+match_exact = f"WITH {CANDIDATES}, {_MATCH} SELECT row_id, firm_row_id FROM m_exact"
+match_base_name = f"WITH {CANDIDATES}, {_MATCH} SELECT row_id, firm_row_id FROM m_base"
+match_alias = f"WITH {CANDIDATES}, {_MATCH} SELECT row_id, firm_row_id FROM m_alias"
+match_contains = f"WITH {CANDIDATES}, {_MATCH} SELECT row_id, firm_row_id FROM m_contains"
+
+investor_connections = (f"WITH {CANDIDATES}, {_MATCH} SELECT c.row_id, conn.connections "
+                        "FROM candidates c LEFT JOIN conn USING (row_id)")
+
+_OFFICIAL = (
+    f"{_EXPLAIN}, {_MATCH}, official AS (\n"
+    "  SELECT c.row_id, c.org_id, c.name, c.website, round_even(s.score * 100, 0) / 100 AS score, e.explanation,\n"
+    "         c.status, c.investors, conn.connections\n"
+    "  FROM candidates c LEFT JOIN simple s USING (row_id) LEFT JOIN explained e USING (row_id)\n"
+    "  LEFT JOIN conn USING (row_id))"
+)
+
+official_report = (f"WITH {SCORED}, {_OFFICIAL} SELECT row_id, org_id, name, website, score, explanation, status, "
+                   "investors, connections FROM official")
+
+writeback_rows = f"""WITH {SCORED}, {_OFFICIAL}
+SELECT org_id AS entity_id, 6100101::BIGINT AS field_id, printf('%.2f', score) AS value
+FROM official WHERE org_id IS NOT NULL AND score IS NOT NULL
+UNION ALL
+SELECT org_id, 6100102::BIGINT, explanation FROM official WHERE org_id IS NOT NULL AND explanation IS NOT NULL
+UNION ALL
+SELECT org_id, 6100103::BIGINT, piece FROM (
+  SELECT row_id, org_id, list_distinct(list_filter(list_transform(string_split(connections, ';'),
+         lambda p: {_strip('p')}), lambda p: p <> '')) AS pcs
+  FROM official WHERE org_id IS NOT NULL AND connections IS NOT NULL), unnest(pcs) AS t(piece)"""
+
 BY_QUERY: dict[str, str] = {
     "entry_flatten": entry_flatten,
     "field_pivot": field_pivot,
@@ -481,4 +754,36 @@ BY_QUERY: dict[str, str] = {
     "replace_single_value": replace_single_value,
     "replace_multi_value": replace_multi_value,
     "field_values_snapshot": field_values_snapshot,
+    "stage_assign": stage_assign,
+    "round_gate": round_gate,
+    "benchmark_join": benchmark_join,
+    "score_higher_better": score_higher_better,
+    "score_lower_better": score_lower_better,
+    "score_near_median": score_near_median,
+    "score_recency": score_recency,
+    "score_age_band": score_age_band,
+    "small_company_penalty": small_company_penalty,
+    "missing_flags": missing_flags,
+    "possible_points": possible_points,
+    "weighted_subscores": weighted_subscores,
+    "raw_score_rescale": raw_score_rescale,
+    "simple_score": simple_score,
+    "threshold_cohort": threshold_cohort,
+    "score_distribution": score_distribution,
+    "band_relative": band_relative,
+    "score_drivers": score_drivers,
+    "explain_relative": explain_relative,
+    "top_companies": top_companies,
+    "location_enrich": location_enrich,
+    "city_counts": city_counts,
+    "state_counts": state_counts,
+    "investor_counts": investor_counts,
+    "high_scorers_by_round": high_scorers_by_round,
+    "match_exact": match_exact,
+    "match_base_name": match_base_name,
+    "match_alias": match_alias,
+    "match_contains": match_contains,
+    "investor_connections": investor_connections,
+    "official_report": official_report,
+    "writeback_rows": writeback_rows,
 }
