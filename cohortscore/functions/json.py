@@ -67,29 +67,30 @@ def array_items(v: Column) -> Column:
     return F.when(is_array(v), F.try_variant_get(v, "$", "array<variant>"))
 
 
-def join_item_texts(items: Column, sep: str) -> Column:
+def join_item_texts(items: Column, sep: str, skip_textless: bool = False) -> Column:
     """Join the ``text`` members of the object items of an array, skipping other items.
 
-    An object item without a ``text`` key reads as ``N/A``; one whose text is
-    JSON null contributes an empty label.
+    An object item without a ``text`` key reads as ``N/A`` (or is skipped with
+    ``skip_textless``); one whose text is JSON null contributes an empty label.
     """
     objs = F.filter(items, lambda x: is_object(x))
+    if skip_textless:
+        objs = F.filter(objs, lambda x: has_key(x, "$.text"))
     texts = F.transform(objs, lambda x: F.when(~has_key(x, "$.text"), F.lit("N/A"))
                         .otherwise(F.coalesce(F.try_variant_get(x, "$.text", "string"), F.lit(""))))
     return F.when(F.size(texts) > 0, F.array_join(texts, sep))
 
 
-def scalar_number(v: Column) -> tuple[Column, Column]:
-    """Decode a numeric field: ``data``, or ``data`` of the first list item.
+def scalar_number(v: Column, data: Column, data_kind: Column) -> tuple[Column, Column]:
+    """Decode a numeric field from its parsed value ``v`` and its ``data`` (see ``parse_columns``).
 
     Returns ``(value, state)`` with state ``ok``, ``absent`` (no field or
     unparseable), ``null`` (data is JSON null) or ``junk`` (anything else,
     a missing ``data`` key included).
     """
-    data = F.when(is_array(v), path(v, "$[0].data")).otherwise(path(v, "$.data"))
-    txt = as_text(data)
-    trimmed = strip_ws(txt)
-    good = (is_number(data) | is_string(data)) & trimmed.rlike(PLAIN_NUMBER)
+    trimmed = strip_ws(as_text(data))
+    is_num = data_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
+    good = F.coalesce(is_num | (data_kind == "STRING"), F.lit(False)) & trimmed.rlike(PLAIN_NUMBER)
     num = trimmed.try_cast("double")
     good = good & num.isNotNull() & ~F.isnan(num) & (F.abs(num) != float("inf"))
     state = (F.when(v.isNull(), "absent")

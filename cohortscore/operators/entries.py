@@ -13,6 +13,8 @@ before the shuffle, so a hot entry costs one row per map task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -86,80 +88,130 @@ def _col(name: str) -> Column:
     return F.col(field_column(C.FIELD_ID_BY_COLUMN[name]))
 
 
-def decode_last_round(text: Column) -> Column:
-    v = J.parse(text)
-    data = J.path(v, "$.data")
-    top = J.is_object(v) & J.has_key(v, "$.text")
-    nested = J.is_object(v) & J.is_object(data) & J.has_key(data, "$.text")
-    return (F.when(top, J.path(v, "$.text", "string"))
-            .when(nested, J.path(data, "$.text", "string"))
+@dataclass(frozen=True)
+class Parsed:
+    """A field value parsed once: the JSON value, its ``data`` member and their JSON kinds.
+
+    Each part is a column of an earlier projection, so the decoders below
+    refer to it instead of parsing the text again in every branch.
+    """
+
+    v: Column
+    kind: Column
+    data: Column
+    data_kind: Column
+
+    def is_object(self) -> Column:
+        return F.coalesce(self.kind == "OBJECT", F.lit(False))
+
+    def is_array(self) -> Column:
+        return F.coalesce(self.kind == "ARRAY", F.lit(False))
+
+    def data_is_object(self) -> Column:
+        return F.coalesce(self.data_kind == "OBJECT", F.lit(False))
+
+    def data_is_array(self) -> Column:
+        return F.coalesce(self.data_kind == "ARRAY", F.lit(False))
+
+
+def parse_columns(df: DataFrame, columns: list[str], first_item: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``<c>__v``, ``<c>__k``, ``<c>__d`` and ``<c>__dk`` for each raw JSON text column.
+
+    ``__d`` is the ``data`` member, or, for columns in ``first_item`` whose
+    value is a list, the ``data`` member of its first item. Two projections:
+    the parse, then the paths and kinds read from the parsed value.
+    """
+    with_v = df.select("*", *[J.parse(F.col(c)).alias(f"{c}__v") for c in columns])
+    cols = []
+    for c in columns:
+        v = F.col(f"{c}__v")
+        data = J.path(v, "$.data")
+        if c in first_item:
+            data = F.when(J.is_array(v), J.path(v, "$[0].data")).otherwise(data)
+        cols += [J.kind(v).alias(f"{c}__k"), data.alias(f"{c}__d")]
+    with_data = with_v.select("*", *cols)
+    return with_data.select("*", *[J.kind(F.col(f"{c}__d")).alias(f"{c}__dk") for c in columns])
+
+
+def parsed(c: str) -> Parsed:
+    return Parsed(F.col(f"{c}__v"), F.col(f"{c}__k"), F.col(f"{c}__d"), F.col(f"{c}__dk"))
+
+
+def decode_last_round(p: Parsed) -> Column:
+    """Top-level ``text`` (even when null); else ``data.text``; else ``N/A``."""
+    top = p.is_object() & J.has_key(p.v, "$.text")
+    nested = p.is_object() & p.data_is_object() & J.has_key(p.data, "$.text")
+    return (F.when(top, J.path(p.v, "$.text", "string"))
+            .when(nested, J.path(p.data, "$.text", "string"))
             .otherwise(F.lit(NA)))
 
 
-def decode_multiselect(text: Column, sep: str, market: bool = False) -> Column:
-    v = J.parse(text)
-    data = J.path(v, "$.data")
-    from_list = F.when(J.is_array(v), J.join_item_texts(J.array_items(v), sep))
-    from_data = F.when(J.is_object(v) & J.is_array(data), J.join_item_texts(J.array_items(data), sep))
-    listed = J.is_array(v) | (J.is_object(v) & J.is_array(data))
+def decode_multiselect(p: Parsed, sep: str, market: bool = False) -> Column:
+    """Labels of a bare or ``data``-wrapped list joined by ``sep``; else the single ``text``.
+
+    The end market skips list items without a ``text`` member and also reads
+    ``data.text``; the other multi-selects label such items ``N/A``.
+    """
+    from_list = F.when(p.is_array(), J.join_item_texts(J.array_items(p.v), sep, skip_textless=market))
+    from_data = F.when(p.is_object() & p.data_is_array(),
+                       J.join_item_texts(J.array_items(p.data), sep, skip_textless=market))
+    listed = p.is_array() | (p.is_object() & p.data_is_array())
     if market:
-        single = F.coalesce(F.when(J.is_object(data), J.path(data, "$.text", "string")),
-                            F.when(J.is_object(v), J.path(v, "$.text", "string")))
+        single = F.coalesce(F.when(p.data_is_object(), J.path(p.data, "$.text", "string")),
+                            F.when(p.is_object(), J.path(p.v, "$.text", "string")))
     else:
-        single = F.when(J.is_object(v), J.path(v, "$.text", "string"))
+        single = F.when(p.is_object(), J.path(p.v, "$.text", "string"))
     return (F.when(listed, F.coalesce(from_list, from_data, F.lit(NA)))
             .otherwise(F.coalesce(single, F.lit(NA))))
 
 
-def decode_status(text: Column) -> Column:
+def decode_status(p: Parsed) -> Column:
     """``data.text``; a ``data`` list of options joined by ``", "``; else ``N/A``."""
-    v = J.parse(text)
-    data = J.path(v, "$.data")
-    items = F.filter(J.array_items(data), lambda x: J.is_object(x))
+    items = F.filter(J.array_items(p.data), lambda x: J.is_object(x))
     joined = F.array_join(F.transform(items, lambda x: F.coalesce(
         J.path(x, "$.text", "string"), F.when(~J.has_key(x, "$.text"), F.lit(NA)), F.lit(""))), ", ")
-    return (F.when(J.is_object(data), F.coalesce(J.path(data, "$.text", "string"),
-                                                 F.when(~J.has_key(data, "$.text"), F.lit(NA))))
-            .when(J.is_array(data), joined)
+    return (F.when(p.data_is_object(), F.coalesce(J.path(p.data, "$.text", "string"),
+                                                  F.when(~J.has_key(p.data, "$.text"), F.lit(NA))))
+            .when(p.data_is_array(), joined)
             .otherwise(F.lit(NA)))
 
 
-def decode_country(text: Column) -> Column:
-    v = J.parse(text)
-    data = J.path(v, "$.data")
-    return (F.when(J.is_object(data), F.when(J.has_key(data, "$.country"), J.path(data, "$.country", "string"))
+def decode_country(p: Parsed) -> Column:
+    """``data.country``; ``data`` as text; else ``N/A``."""
+    return (F.when(p.data_is_object(), F.when(J.has_key(p.data, "$.country"), J.path(p.data, "$.country", "string"))
                    .otherwise(F.lit(NA)))
-            .when(data.isNotNull() & ~J.is_json_null(data), J.as_text(data))
+            .when(p.data.isNotNull() & ~J.is_json_null(p.data), J.as_text(p.data))
             .otherwise(F.lit(NA)))
 
 
-def decode_date(text: Column) -> Column:
+def decode_date(p: Parsed) -> Column:
     """Instant text to the Pacific calendar date as ``MM/dd/yyyy``.
 
     Null data gives ``""``; other strings pass through; anything else ``N/A``.
     """
-    v = J.parse(text)
-    data = J.path(v, "$.data")
-    s = J.as_text(data)
-    return (F.when(J.is_json_null(data), F.lit(""))
-            .when(J.is_string(data), F.coalesce(D.utc_instant_to_local_text(s), s))
+    s = J.as_text(p.data)
+    return (F.when(J.is_json_null(p.data), F.lit(""))
+            .when(F.coalesce(p.data_kind == "STRING", F.lit(False)), F.coalesce(D.utc_instant_to_local_text(s), s))
             .otherwise(F.lit(NA)))
 
 
-def decode_text(text: Column) -> Column:
+def decode_text(p: Parsed) -> Column:
     """``data`` as text; JSON null, absent or unparseable is ``N/A``."""
-    v = J.parse(text)
-    data = J.path(v, "$.data")
-    return F.when(data.isNotNull() & ~J.is_json_null(data), J.as_text(data)).otherwise(F.lit(NA))
+    return F.when(p.data.isNotNull() & ~J.is_json_null(p.data), J.as_text(p.data)).otherwise(F.lit(NA))
+
+
+_NUMERIC_COLS = [field_column(C.FIELD_ID_BY_COLUMN[n]) for n in C.NUMERIC_FIELDS]
+_TEXT_COLS = [field_column(f) for f, _ in C.CANDIDATE_FIELDS[14:]]
 
 
 def decode_numbers(piv: DataFrame) -> DataFrame:
     """Add ``<metric>`` values and ``<metric>__state`` columns for the fourteen numeric fields."""
+    df = parse_columns(piv, _NUMERIC_COLS, first_item=tuple(_NUMERIC_COLS))
     cols = []
-    for name in C.NUMERIC_FIELDS:
-        value, state = J.scalar_number(J.parse(_col(name)))
+    for name, c in zip(C.NUMERIC_FIELDS, _NUMERIC_COLS):
+        value, state = J.scalar_number(F.col(f"{c}__v"), F.col(f"{c}__d"), F.col(f"{c}__dk"))
         cols += [value.alias(name), state.alias(f"{name}__state")]
-    return piv.select("*", *cols)
+    return df.select(*piv.columns, *cols)
 
 
 def latest_pivot(entries: DataFrame) -> DataFrame:
@@ -169,7 +221,7 @@ def latest_pivot(entries: DataFrame) -> DataFrame:
 
 def candidates_from_pivot(piv: DataFrame) -> DataFrame:
     """Typed candidate rows from the latest-fetch pivot."""
-    num = decode_numbers(piv)
+    num = parse_columns(decode_numbers(piv), _TEXT_COLS)
     invalid = F.filter(
         F.array(*[F.when(F.col(f"{n}__state") != "ok", F.lit(n)) for n in C.NUMERIC_FIELDS]),
         lambda x: x.isNotNull())
@@ -177,6 +229,10 @@ def candidates_from_pivot(piv: DataFrame) -> DataFrame:
     junk = F.filter(
         F.array(*[F.when(F.col(f"{n}__state").isin("absent", "junk"), F.lit(n)) for n in C.NUMERIC_FIELDS]),
         lambda x: x.isNotNull())
+
+    def p(name: str) -> Parsed:
+        return parsed(field_column(C.FIELD_ID_BY_COLUMN[name]))
+
     return num.select(
         F.col("entry_id").alias("row_id"),
         "org_id",
@@ -185,15 +241,15 @@ def candidates_from_pivot(piv: DataFrame) -> DataFrame:
         "employees", "last_funding", "total_raised", "valuation",
         "headcount_1y", "sales_1y", "headcount_180d", "web_1y", "web_180d", "sales_180d",
         "headcount_2y", "engineering_1y", "operations_1y", "followers_1y",
-        decode_date(_col("funding_date")).alias("funding_date"),
-        decode_date(_col("founded_date")).alias("founded_date"),
-        decode_last_round(_col("last_round")).alias("last_round"),
-        decode_status(_col("status")).alias("status"),
-        decode_country(_col("hq_country")).alias("hq_country"),
-        decode_multiselect(_col("business_model"), ", ").alias("business_model"),
-        decode_multiselect(_col("end_market"), ", ", market=True).alias("end_market"),
-        decode_multiselect(_col("investors"), "; ").alias("investors"),
-        decode_text(_col("workforce")).alias("workforce"),
+        decode_date(p("funding_date")).alias("funding_date"),
+        decode_date(p("founded_date")).alias("founded_date"),
+        decode_last_round(p("last_round")).alias("last_round"),
+        decode_status(p("status")).alias("status"),
+        decode_country(p("hq_country")).alias("hq_country"),
+        decode_multiselect(p("business_model"), ", ").alias("business_model"),
+        decode_multiselect(p("end_market"), ", ", market=True).alias("end_market"),
+        decode_multiselect(p("investors"), "; ").alias("investors"),
+        decode_text(p("workforce")).alias("workforce"),
         invalid.alias("invalid_metrics"),
         junk.alias("junk_metrics"),
     )
@@ -249,14 +305,15 @@ def ingest_firms(firm_entries: DataFrame) -> DataFrame:
 
 def firms_full(firm_entries: DataFrame) -> DataFrame:
     """Firms plus ``has_name``: whether the stored name was present (before ``Unknown``)."""
-    base = firm_entries.select(
+    raw = firm_entries.select("*", last_value(F.col("entity.fields"), C.FIRM_STATUS_FIELD).alias("_status"))
+    base = parse_columns(raw, ["_status"]).select(
         F.col("entity.name").isNotNull().alias("has_name"),
         "page_no", "page_pos",
         F.col("entry_id").alias("row_id"),
         F.col("entity.id").alias("org_id"),
         F.coalesce(F.col("entity.name"), F.lit(UNKNOWN)).alias("name"),
         F.coalesce(F.col("entity.domain"), F.lit(UNKNOWN)).alias("website"),
-        decode_status(last_value(F.col("entity.fields"), C.FIRM_STATUS_FIELD)).alias("status"),
+        decode_status(parsed("_status")).alias("status"),
     )
     return with_list_pos(base).select(*FIRM_COLUMNS, "has_name")
 

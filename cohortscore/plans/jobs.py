@@ -13,27 +13,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import matching as MT
 from ..operators import reports as R
-from ..operators import scoring as S
 from ..operators import writeback as W
 from ..operators import locations as L
-from ..session import work_path
+from ..session import materialize, work_path
 from ..sources.files import csv_sink, json_sink
 from . import queries as Q
 
 
-def _materialise(df: DataFrame, name: str) -> DataFrame:
-    path = work_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _fitted_run(spark: SparkSession, base: str) -> Q.Run:
+    """A run whose model is the fitted one (calibrated on the exemplars), written once."""
+    run = Q.Run(spark, base)
+    run.model = materialize(Q.fitted_model(spark, base), "model")
+    return run
 
 
 def scored_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Every candidate scored against the fitted model, with all subscores and totals."""
-    model = _materialise(Q.fitted_model(spark, base), "model")
-    full = S.full_scores(Q.candidates(spark, base), model)
-    return _materialise(full, "scored")
+    return _fitted_run(spark, base).full
 
 
 def score_candidates(spark: SparkSession, base: str) -> DataFrame:
@@ -45,16 +42,12 @@ def score_candidates(spark: SparkSession, base: str) -> DataFrame:
     return full.select(*keep)
 
 
-def _official(spark: SparkSession, base: str, full: DataFrame) -> DataFrame:
-    scores = full.select("row_id", "last_round", F.col("normalized_score").alias("score"),
-                         *[c for c in full.columns if c.startswith("pts__")])
-    cohort = R.threshold_cohort(scores)
-    dist = R.score_distribution(cohort)
-    threshold = R.threshold_value(dist)
-    expl = R.explained(scores, threshold)
-    conn = MT.investor_connections(full, Q.firms(spark, base), Q._t(spark, base, "name_aliases"))
-    official = R.official_report(full, scores, expl, conn)
-    return official, scores, dist, threshold
+def _final_run(spark: SparkSession, base: str) -> Q.Run:
+    """A fitted run whose threshold, bands and explanations use the final normalised score."""
+    run = _fitted_run(spark, base)
+    full = run.full
+    run.scored = full.withColumn("score", F.col("normalized_score"))
+    return run
 
 
 def publish_score_reports(spark: SparkSession, base: str) -> DataFrame:
@@ -62,33 +55,32 @@ def publish_score_reports(spark: SparkSession, base: str) -> DataFrame:
 
     Returns one row per written output with its path and row count.
     """
-    full = scored_candidates(spark, base)
-    official, scores, dist, threshold = _official(spark, base, full)
-    official = _materialise(official, "official_report_table")
-    top = R.top_companies(scores).join(full.select("row_id", "org_id"), "row_id")
-    enriched = R.location_enrich(top, L.current_locations(Q._t(spark, base, "org_locations")))
+    run = _final_run(spark, base)
+    official = materialize(Q.official_report_table(run), "official_report_table")
+    enriched = R.location_enrich(run.top, L.current_locations(run.table("org_locations")))
     run_date = dt.date.today().isoformat()
-    by_round = R.high_scorers_by_round(scores, threshold)
+    by_round = R.high_scorers_by_round(run.simple, run.threshold)
     outputs = {
-        "score_distribution": (dist, "csv", True),
-        "subscore_report": (R.subscore_report(full), "csv", False),
-        "raw_score_report": (R.raw_score_report(full), "csv", False),
+        "score_distribution": (run.distribution, "csv", True),
+        "subscore_report": (R.subscore_report(run.full), "csv", False),
+        "raw_score_report": (R.raw_score_report(run.full), "csv", False),
         "official_report": (official, "csv", False),
         "city_counts": (R.value_counts(enriched, "city"), "csv", True),
         "state_counts": (R.value_counts(enriched, "state"), "csv", True),
-        "investor_counts": (R.investor_counts(full, top), "csv", True),
-        "headline_metrics": (R.headline_metrics(scores, threshold, run_date), "json", True),
-        "high_scorers_by_round": (R.round_counts_document(by_round, threshold, run_date), "json", True),
+        "investor_counts": (R.investor_counts(run.candidates, run.top), "csv", True),
+        "headline_metrics": (R.headline_metrics(run.simple, run.threshold, run_date), "json", True),
+        "high_scorers_by_round": (R.round_counts_document(by_round, run.threshold, run_date), "json", True),
     }
     root = work_path(spark, "reports")
     rows = []
     for name, (df, kind, small) in outputs.items():
         path = f"{root}/{name}"
+        out = materialize(df, f"{name}_table")
         if kind == "csv":
-            csv_sink(df, path, single_file=small)
+            csv_sink(out, path, single_file=small)
         else:
-            json_sink(df, path)
-        rows.append((name, kind, path, spark.read.format(kind).option("header", True).load(path).count()))
+            json_sink(out, path)
+        rows.append((name, kind, path, out.count()))
     return spark.createDataFrame(rows, "report string, format string, path string, n_rows long")
 
 
@@ -98,18 +90,19 @@ def writeback_change_set(spark: SparkSession, base: str) -> DataFrame:
     Returns the change set; the snapshot and the rejected rows are written to
     the work folder.
     """
-    full = scored_candidates(spark, base)
-    official, *_ = _official(spark, base, full)
+    run = _final_run(spark, base)
+    official = materialize(Q.official_report_table(run), "official_report_table")
     rows, rejects = W.writeback_rows(official)
     rejects.write.mode("overwrite").parquet(work_path(spark, "writeback_rejects"))
-    store = Q._t(spark, base, "field_values")
+    store = run.table("field_values")
     single = rows.where(F.col("field_id") != F.lit(W.C.CONNECTIONS_FIELD_ID))
     multi_keys = (official.where(F.col("org_id").isNotNull())
                   .select(F.col("org_id").alias("entity_id"),
                           F.lit(W.C.CONNECTIONS_FIELD_ID).cast("long").alias("field_id")).distinct())
     multi = multi_keys.join(rows.where(F.col("field_id") == F.lit(W.C.CONNECTIONS_FIELD_ID)),
                             ["entity_id", "field_id"], "left")
-    targets = single.unionByName(multi.select("entity_id", "field_id", "value")).distinct()
+    targets = materialize(single.unionByName(multi.select("entity_id", "field_id", "value")).distinct(),
+                          "writeback_targets")
     changes = W.replace_values(store, targets)
     W.write_snapshot(W.apply_changes(store, targets), work_path(spark, "field_values_snapshot"))
     return changes

@@ -24,7 +24,9 @@ from ..operators import matching as MT
 from ..operators import reports as R
 from ..operators import scoring as S
 from ..operators import writeback as W
-from ..session import work_path
+from functools import cached_property
+
+from ..session import materialize, work_path
 from ..sources.files import csv_sink, json_sink
 from ..sources.tables import read_table
 
@@ -35,6 +37,75 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+class Run:
+    """The shared intermediate tables of one query run, each computed once.
+
+    Tables read by several branches of a query (typed candidates, the model,
+    the scored candidates, the firm list) are written once to the shared work
+    folder and read back: later steps start from a small Parquet scan instead
+    of re-planning and re-running the ingest, and the written table survives
+    the loss of executors. The score threshold is one aggregate value and is
+    read once as a scalar.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base
+
+    def table(self, name: str) -> DataFrame:
+        return _t(self.spark, self.base, name)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return materialize(E.candidates_full(self.table("org_entries")), "candidates")
+
+    @cached_property
+    def model(self) -> DataFrame:
+        return materialize(K.stage_model(self.table("exemplars")), "stage_model")
+
+    @cached_property
+    def firms(self) -> DataFrame:
+        return materialize(E.firms_full(self.table("firm_entries")), "firms")
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Candidates with inputs, raw scores, points, flags, possible points and the simple score."""
+        return materialize(S.simple_scores(self.candidates, self.model), "scored")
+
+    @cached_property
+    def full(self) -> DataFrame:
+        """Candidates through the whole scorer (bonuses, penalties and gating included)."""
+        return materialize(S.full_scores(self.candidates, self.model), "full_scores")
+
+    @cached_property
+    def simple(self) -> DataFrame:
+        return self.scored.select("row_id", "last_round", "score")
+
+    @cached_property
+    def distribution(self) -> DataFrame:
+        return R.score_distribution(R.threshold_cohort(self.simple))
+
+    @cached_property
+    def threshold(self):
+        """The cohort's 75th-percentile score as a literal column (null when every score is null)."""
+        row = self.distribution.select("p75").first()
+        return F.lit(None if row is None else row["p75"]).cast("double")
+
+    @cached_property
+    def explained(self) -> DataFrame:
+        return R.explained(self.scored, self.threshold)
+
+    @cached_property
+    def connections(self) -> DataFrame:
+        return MT.investor_connections(self.candidates, self.firms, self.table("name_aliases"))
+
+    @cached_property
+    def top(self) -> DataFrame:
+        top = R.top_companies(self.simple)
+        return top.join(self.candidates.select("row_id", "org_id"), "row_id").select("rank", "row_id", "org_id",
+                                                                                    "score")
+
+
 # --- ingest ---------------------------------------------------------------
 
 def entry_flatten(spark, base):
@@ -194,7 +265,8 @@ def calibrate_benchmarks(spark, base):
 # --- scoring against the simple model --------------------------------------
 
 def _scored(spark, base) -> DataFrame:
-    return S.scored_metrics(candidates(spark, base), stage_model(spark, base))
+    run = Run(spark, base)
+    return S.scored_metrics(run.candidates, run.model)
 
 
 def stage_assign(spark, base):
@@ -206,7 +278,8 @@ def round_gate(spark, base):
 
 
 def benchmark_join(spark, base):
-    return S.benchmark_join(E.ingest_candidates(_t(spark, base, "org_entries")), stage_model(spark, base))
+    run = Run(spark, base)
+    return S.benchmark_join(run.candidates, run.model)
 
 
 def score_higher_better(spark, base):
@@ -235,21 +308,24 @@ def score_age_band(spark, base):
 
 
 def workforce_penalty(spark, base):
-    return candidates(spark, base).select("row_id", S.workforce_penalty_col(F.col("workforce")).alias("points"))
+    c = E.ingest_candidates(_t(spark, base, "org_entries"))
+    return c.select("row_id", S.workforce_penalty_col(F.col("workforce")).alias("points"))
 
 
 def location_rules(spark, base):
-    c = candidates(spark, base)
+    c = E.ingest_candidates(_t(spark, base, "org_entries"))
     return c.select("row_id", S.location_bonus_col(F.col("hq_country")).alias("bonus"),
                     S.location_penalty_col(F.col("hq_country")).alias("penalty"))
 
 
 def business_model_bonus(spark, base):
-    return candidates(spark, base).select("row_id", S.business_model_bonus_col(F.col("business_model")).alias("points"))
+    c = E.ingest_candidates(_t(spark, base, "org_entries"))
+    return c.select("row_id", S.business_model_bonus_col(F.col("business_model")).alias("points"))
 
 
 def oversize_penalty(spark, base):
-    return candidates(spark, base).select("row_id", S.oversize_penalty_col().alias("points"))
+    c = E.ingest_candidates(_t(spark, base, "org_entries"))
+    return c.select("row_id", S.oversize_penalty_col().alias("points"))
 
 
 def small_company_penalty(spark, base):
@@ -264,7 +340,8 @@ def watch_list_tiers(firm_table: DataFrame, per_tier: int = 3) -> DataFrame:
 
 
 def investor_flag(spark, base):
-    return S.investor_flag(candidates(spark, base), watch_list_tiers(firms(spark, base)))
+    run = Run(spark, base)
+    return S.investor_flag(run.candidates, watch_list_tiers(run.firms))
 
 
 def missing_flags(spark, base):
@@ -289,16 +366,13 @@ def raw_score_rescale(spark, base):
     return S.long_metrics(df, "r10__", "raw10")
 
 
-def simple_score_full(spark, base) -> DataFrame:
-    return S.simple_scores(candidates(spark, base), stage_model(spark, base))
-
-
 def simple_score(spark, base):
-    return simple_score_full(spark, base).select("row_id", "last_round", "score")
+    run = Run(spark, base)
+    return S.simple_scores(run.candidates, run.model).select("row_id", "last_round", "score")
 
 
 def normalized_score(spark, base):
-    full = S.full_scores(candidates(spark, base), stage_model(spark, base))
+    full = Run(spark, base).full
     return full.select("row_id", "stage", "gate_reason", "total_points", "possible_points", "normalized_score")
 
 
@@ -316,30 +390,23 @@ def approx_score_distribution(spark, base):
     return R.approx_score_distribution(threshold_cohort(spark, base))
 
 
-def _threshold(spark, base):
-    return R.threshold_value(score_distribution(spark, base))
-
-
 def band_relative(spark, base):
-    return simple_score(spark, base).select("row_id", R.band_col(F.col("score"), _threshold(spark, base)).alias("band"))
-
-
-def _explained(spark, base) -> DataFrame:
-    return R.explained(simple_score_full(spark, base), _threshold(spark, base))
+    run = Run(spark, base)
+    return run.simple.select("row_id", R.band_col(F.col("score"), run.threshold).alias("band"))
 
 
 def score_drivers(spark, base):
-    return _explained(spark, base).select("row_id", F.posexplode("drivers").alias("i", "d")).select(
+    return Run(spark, base).explained.select("row_id", F.posexplode("drivers").alias("i", "d")).select(
         "row_id", (F.col("i") + 1).cast("int").alias("rank"), F.col("d.metric").alias("metric"),
         F.col("d.points").alias("points"))
 
 
 def explain_relative(spark, base):
-    return _explained(spark, base).select("row_id", "explanation")
+    return Run(spark, base).explained.select("row_id", "explanation")
 
 
 def explain_fixed(spark, base):
-    return R.explain_fixed(S.full_scores(candidates(spark, base), stage_model(spark, base)))
+    return R.explain_fixed(Run(spark, base).full)
 
 
 def _run_date() -> str:
@@ -347,22 +414,22 @@ def _run_date() -> str:
 
 
 def headline_metrics(spark, base):
-    doc = R.headline_metrics(simple_score(spark, base), _threshold(spark, base), _run_date())
+    run = Run(spark, base)
+    doc = materialize(R.headline_metrics(run.simple, run.threshold, _run_date()), "headline_metrics_table")
     json_sink(doc, work_path(spark, "headline_metrics"))
     return doc
 
 
 def high_scorers_by_round(spark, base):
-    by_round = R.high_scorers_by_round(simple_score(spark, base), _threshold(spark, base))
-    json_sink(R.round_counts_document(by_round, _threshold(spark, base), _run_date()),
+    run = Run(spark, base)
+    by_round = materialize(R.high_scorers_by_round(run.simple, run.threshold), "high_scorers_by_round_table")
+    json_sink(R.round_counts_document(by_round, run.threshold, _run_date()),
               work_path(spark, "high_scorers_by_round"))
     return by_round
 
 
 def top_companies(spark, base):
-    c = candidates(spark, base).select("row_id", "org_id")
-    top = R.top_companies(simple_score(spark, base))
-    return top.join(c, "row_id").select("rank", "row_id", "org_id", "score")
+    return Run(spark, base).top
 
 
 def current_locations(spark, base):
@@ -370,29 +437,32 @@ def current_locations(spark, base):
 
 
 def location_enrich(spark, base):
-    return R.location_enrich(top_companies(spark, base), current_locations(spark, base))
+    run = Run(spark, base)
+    return R.location_enrich(run.top, L.current_locations(run.table("org_locations")))
 
 
 def city_counts(spark, base):
-    out = R.value_counts(location_enrich(spark, base), "city")
+    out = materialize(R.value_counts(location_enrich(spark, base), "city"), "city_counts_table")
     csv_sink(out, work_path(spark, "city_counts"), single_file=True)
     return out
 
 
 def state_counts(spark, base):
-    out = R.value_counts(location_enrich(spark, base), "state")
+    out = materialize(R.value_counts(location_enrich(spark, base), "state"), "state_counts_table")
     csv_sink(out, work_path(spark, "state_counts"), single_file=True)
     return out
 
 
 def investor_counts(spark, base):
-    out = R.investor_counts(candidates(spark, base), top_companies(spark, base))
+    run = Run(spark, base)
+    out = materialize(R.investor_counts(run.candidates, run.top), "investor_counts_table")
     csv_sink(out, work_path(spark, "investor_counts"), single_file=True)
     return out
 
 
 def approx_distinct_investors(spark, base):
-    c = candidates(spark, base).select("row_id", S.stage_assign_col(F.col("last_round")).alias("stage"), "investors")
+    c = Run(spark, base).candidates.select("row_id", S.stage_assign_col(F.col("last_round")).alias("stage"),
+                                           "investors")
     m = E.investor_mentions(c).join(c.select("row_id", "stage"), "row_id")
     return m.groupBy("stage").agg(F.count(F.lit(1)).alias("n_mentions"),
                                   F.approx_count_distinct(F.lower("investor"), 0.01).alias("n_distinct"))
@@ -405,49 +475,52 @@ def report_date_stamp(spark, base):
 # --- matching ---------------------------------------------------------------
 
 def _match_inputs(spark, base):
-    return MT.mentions(candidates(spark, base)), MT.priority_firms(firms(spark, base))
+    run = Run(spark, base)
+    return MT.mentions(run.candidates), MT.priority_firms(run.firms), run
 
 
 def match_exact(spark, base):
-    ment, pf = _match_inputs(spark, base)
+    ment, pf, _ = _match_inputs(spark, base)
     return MT.match_exact(ment, pf)
 
 
 def match_base_name(spark, base):
-    ment, pf = _match_inputs(spark, base)
+    ment, pf, _ = _match_inputs(spark, base)
     return MT.match_base_name(ment, pf)
 
 
 def match_alias(spark, base):
-    ment, pf = _match_inputs(spark, base)
-    return MT.match_alias(ment, pf, _t(spark, base, "name_aliases"))
+    ment, pf, run = _match_inputs(spark, base)
+    return MT.match_alias(ment, pf, run.table("name_aliases"))
 
 
 def match_contains(spark, base):
-    ment, pf = _match_inputs(spark, base)
+    ment, pf, _ = _match_inputs(spark, base)
     return MT.match_contains(ment, pf)
 
 
 def investor_connections(spark, base):
-    return MT.investor_connections(candidates(spark, base), firms(spark, base), _t(spark, base, "name_aliases"))
+    return Run(spark, base).connections
+
+
+def official_report_table(run: Run) -> DataFrame:
+    return R.official_report(run.candidates, run.simple, run.explained, run.connections)
 
 
 def official_report(spark, base):
-    c = candidates(spark, base)
-    out = R.official_report(c, simple_score(spark, base), explain_relative(spark, base),
-                            investor_connections(spark, base))
+    out = materialize(official_report_table(Run(spark, base)), "official_report_table")
     csv_sink(out, work_path(spark, "official_report"))
     return out
 
 
 def subscore_report(spark, base):
-    return R.subscore_report(S.full_scores(candidates(spark, base), stage_model(spark, base)))
+    return R.subscore_report(Run(spark, base).full)
 
 
 # --- write-back --------------------------------------------------------------
 
 def writeback_rows(spark, base):
-    rows, rejects = W.writeback_rows(official_report(spark, base))
+    rows, rejects = W.writeback_rows(materialize(official_report_table(Run(spark, base)), "official_report_table"))
     rejects.write.mode("overwrite").parquet(work_path(spark, "writeback_rejects"))
     return rows
 
@@ -494,10 +567,7 @@ def stream_location_updates(spark, base):
 
 def stream_candidate_scores(spark, base):
     from ..streaming.jobs import stream_candidate_scores as run
-    model = stage_model(spark, base)
-    model_path = work_path(spark, "stream_model")
-    model.write.mode("overwrite").parquet(model_path)
-    return run(spark, base, work_path(spark, "stream_candidate_scores"), spark.read.parquet(model_path),
+    return run(spark, base, work_path(spark, "stream_candidate_scores"), Run(spark, base).model,
                "org_entries.parquet")
 
 

@@ -70,3 +70,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared work root and read it back.
+
+    Cuts the lineage (a restarted stage reads the written files instead of
+    recomputing upstream work) and gives later steps a small plan to build on.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
