@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 from .. import config as C
 from ..functions.text import round_half_even
 from . import exemplars as X
+from ..session import materialize
 from .quantiles import exact_quantiles
 
 M = C.METRIC_NAMES
@@ -151,9 +152,14 @@ def project(z: DataFrame, comp: DataFrame) -> DataFrame:
 
 
 def fit_projection(exemplars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(points, components): projected exemplars and the loadings they came from."""
-    z = standardized_wide(imputed_wide(X.staged_wide(exemplars)))
-    comp = components(z)
+    """(points, components): projected exemplars and the loadings they came from.
+
+    The standardised table feeds both the covariance aggregate and the
+    projection, and the loadings feed both the projection and the weights, so
+    each is written once to the shared work folder and read back.
+    """
+    z = materialize(standardized_wide(imputed_wide(X.staged_wide(exemplars))), "standardized")
+    comp = materialize(components(z), "components")
     return project(z, comp), comp
 
 

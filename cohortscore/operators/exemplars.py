@@ -99,31 +99,32 @@ def exemplar_long(exemplars: DataFrame) -> DataFrame:
 
 
 def training_file_audit(exemplars: DataFrame) -> DataFrame:
-    """Per text column of the training file: null, blank, junk and usable counts."""
-    ev_ok = D.parse_mixed_date(F.col("date_evaluated")).isNotNull()
+    """Per text column of the training file: null, blank, junk and usable counts.
 
-    def counts(name: str, usable: Column) -> list[Column]:
-        raw = F.col(name)
-        blank = raw.isNotNull() & (strip_ws(raw) == "")
-        return [
-            F.count_if(raw.isNull()).alias(f"{name}__null"),
-            F.count_if(blank).alias(f"{name}__blank"),
-            F.count_if(raw.isNotNull() & ~blank & ~usable).alias(f"{name}__junk"),
-            F.count_if(raw.isNotNull() & ~blank & usable).alias(f"{name}__ok"),
-        ]
-
-    aggs = []
-    for c in C.TRAINING_NUMERIC_COLUMNS:
-        aggs += counts(c, F.coalesce(to_number(F.col(c)).isNotNull(), F.lit(False)))
-    aggs += counts("last_funding_date", F.coalesce(
-        ev_ok & D.parse_mixed_date(F.col("last_funding_date")).isNotNull(), F.lit(False)))
-    ev = D.parse_mixed_date(F.col("date_evaluated"))
-    aggs += counts("founded_year", F.coalesce(
-        ev_ok & D.founding_date(F.col("founded_year"), ev).isNotNull(), F.lit(False)))
-    one = exemplars.agg(*aggs)
+    Each value is classified once in a projection (the dates parsed once per
+    row), then one grouped count over the classified long form.
+    """
     names = list(C.TRAINING_NUMERIC_COLUMNS) + ["last_funding_date", "founded_year"]
-    stack = ", ".join(f"'{n}', `{n}__null`, `{n}__blank`, `{n}__junk`, `{n}__ok`" for n in names)
-    return one.selectExpr(f"stack({len(names)}, {stack}) as (column_name, n_null, n_blank, n_junk, n_ok)")
+    dated = exemplars.select(*[F.col(c) for c in names],
+                             D.parse_mixed_date(F.col("date_evaluated")).alias("_ev"))
+    dated = dated.select("*", D.parse_mixed_date(F.col("last_funding_date")).alias("_fund"),
+                         D.founding_date(F.col("founded_year"), F.col("_ev")).alias("_founded"))
+
+    def state(name: str, usable: Column) -> Column:
+        raw = F.col(name)
+        return (F.when(raw.isNull(), F.lit("null"))
+                .when(strip_ws(raw) == "", F.lit("blank"))
+                .when(F.coalesce(usable, F.lit(False)), F.lit("ok"))
+                .otherwise(F.lit("junk")).alias(name))
+
+    ev_ok = F.col("_ev").isNotNull()
+    states = [state(c, to_number(F.col(c)).isNotNull()) for c in C.TRAINING_NUMERIC_COLUMNS]
+    states += [state("last_funding_date", ev_ok & F.col("_fund").isNotNull()),
+               state("founded_year", ev_ok & F.col("_founded").isNotNull())]
+    long = dated.select(*states).unpivot([], names, "column_name", "state")
+    counts = long.groupBy("column_name").agg(
+        *[F.count_if(F.col("state") == s).alias(f"n_{s}") for s in ("null", "blank", "junk", "ok")])
+    return counts.select("column_name", "n_null", "n_blank", "n_junk", "n_ok")
 
 
 def require_usable_numeric(audit: DataFrame) -> DataFrame:

@@ -517,6 +517,11 @@ def subscore_report(spark, base):
     return R.subscore_report(Run(spark, base).full)
 
 
+def raw_score_report(spark, base):
+    """Identity columns and every raw curve score on a zero-to-ten scale, one row per candidate."""
+    return R.raw_score_report(Run(spark, base).full)
+
+
 # --- write-back --------------------------------------------------------------
 
 def writeback_rows(spark, base):

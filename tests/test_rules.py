@@ -93,3 +93,27 @@ def test_number_text_and_rounding(spark):
     vals = _eval(spark, to_number(F.col("s")), [(" 12 ",), ("1,200",), ("inf",), ("NaN",), ("-3e2",), ("",)],
                  "s string")
     assert vals == [12.0, None, None, None, -300.0, None]
+
+
+def test_training_file_audit_counts_each_value_once(spark):
+    from cohortscore import config as C
+    from cohortscore.operators.exemplars import training_file_audit
+
+    cols = ["row_ord", "date_evaluated", "last_funding_date", "founded_year", *C.TRAINING_NUMERIC_COLUMNS]
+    base = {c: "1" for c in C.TRAINING_NUMERIC_COLUMNS}
+    rows = [
+        {"row_ord": 1, "date_evaluated": "2024-05-01", "last_funding_date": "3/10/23", "founded_year": "2015",
+         **base, "headcount": None},
+        {"row_ord": 2, "date_evaluated": "2024-05-01", "last_funding_date": "TBD", "founded_year": " ",
+         **base, "headcount": " 1,200 "},
+        {"row_ord": 3, "date_evaluated": "junk", "last_funding_date": "2023-01-02", "founded_year": "2010",
+         **base, "headcount": "\t"},
+    ]
+    schema = ", ".join(f"{c} {'long' if c == 'row_ord' else 'string'}" for c in cols)
+    df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    got = {r.column_name: (r.n_null, r.n_blank, r.n_junk, r.n_ok) for r in training_file_audit(df).collect()}
+    assert got["headcount"] == (1, 1, 1, 0)
+    assert got["funding_total"] == (0, 0, 0, 3)
+    assert got["last_funding_date"] == (0, 0, 2, 1)
+    assert got["founded_year"] == (0, 1, 1, 1)
+    assert len(got) == 16
