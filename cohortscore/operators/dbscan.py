@@ -8,8 +8,10 @@ a cell are neighbours.
    cells around them (an equi-join on cell keys plus a distance filter).
 3. Two core cells are linked when some pair of their core points lies within
    ``eps``. Cell pairs whose bounding boxes are farther apart than ``eps`` are
-   dropped, pairs whose boxes lie wholly within ``eps`` link without a pair
-   test, and only the remaining cell pairs test their core points.
+   dropped and pairs whose boxes lie wholly within ``eps`` link without a pair
+   test. The remaining cell pairs repeat the box test on sub-cells (bounded
+   in number by the grid); only sub-cell pairs that may link, of cell pairs
+   still undecided, test their core points.
 4. Components of the cell graph come from minimum-label propagation, with
    the label table checkpointed each round.
 5. Clusters are numbered by their smallest core ``row_ord``; a border point
@@ -30,6 +32,8 @@ from .. import config as C
 from ..session import cut_lineage
 
 _OFFSETS = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+# Sub-cells per cell side used to decide links between neighbouring cells.
+SUBDIVISIONS = 8
 
 
 def _min_samples_col(params: C.CalibrationParams):
@@ -95,12 +99,36 @@ def dbscan(points: DataFrame, params: C.CalibrationParams = C.DEFAULT.calibratio
                        (far_x ** 2 + far_y ** 2 <= eps2).alias("sure")).where("may")
     sure = cand.where("sure").select("stage", "cx", "cy", "ncx", "ncy")
     unsure = cand.where(~F.col("sure")).select("stage", "cx", "cy", "ncx", "ncy")
-    pa = core_pts.select("stage", "cx", "cy", "x", "y")
-    pb = core_pts.select("stage", F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
-                         F.col("x").alias("qx"), F.col("y").alias("qy"))
-    tested = (unsure.join(pa, ["stage", "cx", "cy"]).join(pb, ["stage", "ncx", "ncy"])
+    # Undecided cell pairs go through sub-cells of side ``side / SUBDIVISIONS``: a sub-cell
+    # pair whose boxes lie wholly within eps links the cells at once; only the sub-cell
+    # pairs that may be within eps, of cell pairs still undecided, test their points.
+    # The sub-cell pairs per cell pair are bounded by the grid, not by the data, so two
+    # crowded neighbouring cells do not turn into all pairs of their points.
+    sub = side / SUBDIVISIONS
+    sub_pts = core_pts.select("stage", "cx", "cy", "x", "y",
+                              F.floor(F.col("x") / sub).alias("sx"), F.floor(F.col("y") / sub).alias("sy"))
+    sub_boxes = sub_pts.groupBy("stage", "cx", "cy", "sx", "sy").agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+    sa = unsure.join(sub_boxes, ["stage", "cx", "cy"])
+    sb = sub_boxes.select("stage", F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
+                          F.col("sx").alias("tx"), F.col("sy").alias("ty"),
+                          *[F.col(c).alias(f"b_{c}") for c in ("x0", "x1", "y0", "y1")])
+    sub_pairs = sa.join(sb, ["stage", "ncx", "ncy"]).select(
+        "stage", "cx", "cy", "ncx", "ncy", "sx", "sy", "tx", "ty",
+        (gap_x ** 2 + gap_y ** 2 <= eps2).alias("may"), (far_x ** 2 + far_y ** 2 <= eps2).alias("sure"))
+    sub_pairs = cut_lineage(sub_pairs.where("may"))
+    sure_sub = sub_pairs.where("sure").select("stage", "cx", "cy", "ncx", "ncy").distinct()
+    open_sub = (sub_pairs.where(~F.col("sure"))
+                .join(sure_sub, ["stage", "cx", "cy", "ncx", "ncy"], "left_anti")
+                .select("stage", "cx", "cy", "ncx", "ncy", "sx", "sy", "tx", "ty"))
+    pa = sub_pts.select("stage", "cx", "cy", "sx", "sy", "x", "y")
+    pb = sub_pts.select("stage", F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
+                        F.col("sx").alias("tx"), F.col("sy").alias("ty"),
+                        F.col("x").alias("qx"), F.col("y").alias("qy"))
+    tested = (open_sub.join(pa, ["stage", "cx", "cy", "sx", "sy"]).join(pb, ["stage", "ncx", "ncy", "tx", "ty"])
               .where((F.col("x") - F.col("qx")) ** 2 + (F.col("y") - F.col("qy")) ** 2 <= eps2)
               .select("stage", "cx", "cy", "ncx", "ncy").distinct())
+    tested = sure_sub.unionByName(tested)
     edges = sure.unionByName(tested)
     edges = cut_lineage(edges.unionByName(edges.select(
         "stage", F.col("ncx").alias("cx"), F.col("ncy").alias("cy"),
