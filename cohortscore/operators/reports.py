@@ -42,6 +42,21 @@ def score_distribution(cohort: DataFrame, score: str = "score", variable: str =
     return q.join(ext, "variable").select("variable", "min", *names, "max")
 
 
+def column_distribution(cohort: DataFrame, columns: list[str], labels: list[str] | None = None) -> DataFrame:
+    """Min, p5, p25, median, p75, p95 and max of each listed numeric column over the cohort.
+
+    The columns are unpivoted into (variable, value), so every column shares
+    one exact-quantile pass; a column whose values are all null gives no row.
+    """
+    labels = labels or columns
+    wide = cohort.select(*[F.col(c).cast("double").alias(n) for c, n in zip(columns, labels)])
+    long = wide.unpivot([], list(labels), "variable", "_v")
+    names = ["p5", "p25", "median", "p75", "p95"]
+    q = exact_quantiles(long, ["variable"], "_v", list(QUANTILES), names)
+    ext = long.groupBy("variable").agg(F.min("_v").alias("min"), F.max("_v").alias("max"))
+    return q.join(ext, "variable").select("variable", "min", *names, "max")
+
+
 def approx_score_distribution(cohort: DataFrame, score: str = "score", variable: str = "score",
                               accuracy: int = 10000) -> DataFrame:
     """As ``score_distribution`` with percentiles within a rank error of n / accuracy."""

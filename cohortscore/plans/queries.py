@@ -386,6 +386,18 @@ def score_distribution(spark, base):
     return R.score_distribution(threshold_cohort(spark, base))
 
 
+def score_column_distribution(spark, base):
+    """Distribution of the score and of every metric's points over the threshold cohort.
+
+    One row per column (the score and sixteen point columns), as the summary
+    report of a scoring run lists them; the row of ``score`` holds the threshold.
+    """
+    cohort = R.threshold_cohort(Run(spark, base).scored)
+    cols = ["score"] + [f"pts__{m}" for m in M]
+    labels = ["score"] + [f"{C.METRIC_BY_NAME[m].label} Score" for m in M]
+    return R.column_distribution(cohort, cols, labels)
+
+
 def approx_score_distribution(spark, base):
     return R.approx_score_distribution(threshold_cohort(spark, base))
 

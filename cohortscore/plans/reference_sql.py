@@ -787,3 +787,24 @@ BY_QUERY: dict[str, str] = {
     "official_report": official_report,
     "writeback_rows": writeback_rows,
 }
+
+_POINT_LABELS = {
+    "headcount_1y": "1 Year Headcount Growth", "sales_1y": "1 Year Sales Growth",
+    "headcount_180d": "180d Headcount Growth", "web_1y": "1 Year Web Traffic Growth",
+    "web_180d": "180d Web Traffic Growth", "last_funding": "Last Funding Amount", "total_raised": "Total Raised",
+    "valuation": "Last Round Valuation", "employees": "Total Employees", "days_since_funding": "Last Fundraise Date",
+    "sales_180d": "180d Sales Growth", "headcount_2y": "2 Year Headcount Growth",
+    "engineering_1y": "1 Year Engineering Headcount Growth", "operations_1y": "1 Year Operations Headcount Growth",
+    "followers_1y": "1 Year Linkedin Followers Growth", "days_since_founded": "Founded Year",
+}
+
+score_column_distribution = (
+    f"WITH {SCORED}, {_COHORT}, long AS ("
+    "SELECT 'score' AS variable, score AS v FROM cohort UNION ALL "
+    "SELECT CASE p.metric " + " ".join(f"WHEN '{m}' THEN '{lab} Score'" for m, lab in _POINT_LABELS.items())
+    + " END, p.points FROM points p JOIN cohort USING (row_id)), "
+    f"q AS ({quantiles('long', ['variable'], 'v', [0.05, 0.25, 0.5, 0.75, 0.95], ['p5', 'p25', 'median', 'p75', 'p95'])}), "
+    "e AS (SELECT variable, min(v) AS min, max(v) AS max FROM long GROUP BY variable) "
+    "SELECT variable, e.min, q.p5, q.p25, q.median, q.p75, q.p95, e.max FROM q JOIN e USING (variable)"
+)
+BY_QUERY["score_column_distribution"] = score_column_distribution
