@@ -43,10 +43,14 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with a headed CSV; ``single_file`` only for small reports."""
+    """Overwrite ``path`` with a headed CSV; ``single_file`` only for small reports.
+
+    Text is written exactly, padding included; nulls are empty fields and
+    empty text is ``""``.
+    """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("emptyValue", "").csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def json_sink(df: DataFrame, path: str) -> None:
