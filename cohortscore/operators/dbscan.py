@@ -12,8 +12,8 @@ a cell are neighbours.
    test. The remaining cell pairs repeat the box test on sub-cells (bounded
    in number by the grid); only sub-cell pairs that may link, of cell pairs
    still undecided, test their core points.
-4. Components of the cell graph come from minimum-label propagation, with
-   the label table checkpointed each round.
+4. Components of the cell graph come from minimum-label propagation with
+   pointer jumping, the label table checkpointed each round.
 5. Clusters are numbered by their smallest core ``row_ord``; a border point
    takes the smallest cluster number among the core points within ``eps``.
 
@@ -134,22 +134,31 @@ def dbscan(points: DataFrame, params: C.CalibrationParams = C.DEFAULT.calibratio
         "stage", F.col("ncx").alias("cx"), F.col("ncy").alias("cy"),
         F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))))
 
-    # 4. minimum-label propagation over the cell graph.
-    labels = cut_lineage(boxes.select("stage", "cx", "cy", "label"))
+    # 4. minimum-label propagation over the cell graph. A cell's first label is its
+    # smallest core row_ord, which names that cell, so each round also jumps to the
+    # current label of the cell its label names: distances halve, and the rounds
+    # grow with the logarithm of the cell graph's diameter.
+    labels = cut_lineage(boxes.select("stage", "cx", "cy", "label", F.col("label").alias("init")))
     for _ in range(params.max_label_rounds):
         incoming = (edges.join(labels.select("stage", F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
                                              F.col("label").alias("nl")), ["stage", "ncx", "ncy"])
                     .groupBy("stage", "cx", "cy").agg(F.min("nl").alias("nl")))
-        new = (labels.join(incoming, ["stage", "cx", "cy"], "left")
-               .select("stage", "cx", "cy", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                       (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed")))
-        new = cut_lineage(new)
+        spread = (labels.join(incoming, ["stage", "cx", "cy"], "left")
+                  .select("stage", "cx", "cy", "init", F.col("label").alias("old"),
+                          F.least("label", F.coalesce("nl", "label")).alias("label")))
+        pointers = labels.select("stage", F.col("init").alias("label"), F.col("label").alias("jl"))
+        new = (spread.join(pointers, ["stage", "label"], "left")
+               .select("stage", "cx", "cy", "init", F.least("label", F.coalesce("jl", "label")).alias("label"),
+                       "old"))
+        new = cut_lineage(new.select("stage", "cx", "cy", "label", "init",
+                                     (F.col("label") < F.col("old")).alias("changed")))
         changed = new.where("changed").limit(1).count()
         labels = new.drop("changed")
         if changed == 0:
             break
     else:
         raise RuntimeError("cluster labels did not converge")
+    labels = labels.drop("init")
 
     # 5. number clusters and label every point.
     numbers = (labels.select("stage", "label").distinct()

@@ -92,3 +92,15 @@ def test_components_match_numpy_eigh(spark):
         v = vecs[:, np.argsort(-vals)[k]]
         v = v if v[np.argmax(np.abs(v))] > 0 else -v
         assert comp[col].to_numpy() == pytest.approx(v, abs=1e-8)
+
+
+def test_dbscan_on_a_long_chain_matches_brute_force(spark):
+    # A snake of points 1.2 apart gives a cell graph with a long diameter, plus a few stragglers.
+    t = np.arange(80) * 1.2
+    pts = np.vstack([np.column_stack([t, 3 * np.sin(t / 6)]), [[5.0, 20.0], [5.0, 21.4], [200.0, 0.0]]])
+    pdf = pd.DataFrame({"row_ord": np.arange(len(pts))[::-1], "stage": "SERIES_A", "pc1": pts[:, 0], "pc2": pts[:, 1]})
+    got = DB.dbscan(spark.createDataFrame(pdf)).toPandas()
+    got = dict(zip(got["row_ord"], got["cluster"]))
+    g = pdf.sort_values("row_ord")
+    want = _brute_dbscan(g[["pc1", "pc2"]].to_numpy(), 1.5, 2)
+    assert [got[r] for r in g["row_ord"]] == want
