@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, merkle, packing, pieces, quality, secrets
+from . import chat, merkle, neighbours, packing, pieces, quality, secrets, suffixes
 
 
 def _tokenizer(name: str) -> str:
@@ -80,3 +80,14 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     scored = documents.select("doc_id", quality.quality_score(model, F.col("text")).alias("score"))
     return scored.select("doc_id", (~trains).alias("held_out"), "score",
                          (F.col("score") >= quality.KEEP_FROM).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, among all others."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes or more, and a digest of the rest."""
+    rows = suffixes.remove_repeats(read_table(spark, base, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
