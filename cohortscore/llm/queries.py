@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, merkle, neighbours, packing, pieces, quality, secrets, suffixes
+from . import chat, merkle, neighbours, packing, pieces, quality, secrets, shingles, suffixes
 
 
 def _tokenizer(name: str) -> str:
@@ -91,3 +91,8 @@ def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document repeats earlier passages of 100 bytes or more, and a digest of the rest."""
     rows = suffixes.remove_repeats(read_table(spark, base, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's number of distinct five-word shingles and the group of near copies it is in."""
+    return shingles.near_duplicates(read_table(spark, base, "documents"))

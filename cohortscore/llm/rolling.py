@@ -98,3 +98,22 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
     return starts, ends, np.searchsorted(starts, bounds)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 50_000) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows of a partition that is sorted by ``key``, each with whole groups of it."""
+    kept: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        kept.append(batch)
+        size += len(batch)
+        if size >= rows:
+            table = pa.Table.from_batches(kept)
+            keys = table[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield table.slice(0, cut)
+                kept = table.slice(cut).combine_chunks().to_batches()
+                size = len(table) - cut
+    if size:
+        yield pa.Table.from_batches(kept)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .rolling import BYTE_CODES, PrefixHash, mix, text_slices
+from .rolling import BYTE_CODES, PrefixHash, mix, text_slices, whole_groups
 
 LENGTH = 100
 LANDMARK_BYTES = 32
@@ -269,22 +269,6 @@ def compare_stretches(rows: pa.Table, length: int = LENGTH) -> Iterator[pa.Recor
         yield solve(np.array(batch))
 
 
-def _by_landmark(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.Table]:
-    """Tables of about ``rows`` rows of a partition sorted by landmark, each with whole landmarks."""
-    kept: list[pa.RecordBatch] = []
-    for batch in batches:
-        kept.append(batch)
-        if sum(map(len, kept)) >= rows:
-            table = pa.Table.from_batches(kept)
-            marks = table["landmark"].to_numpy()
-            cut = int(np.searchsorted(marks, marks[-1]))
-            if cut:
-                yield table.slice(0, cut)
-                kept = table.slice(cut).combine_chunks().to_batches()
-    if sum(map(len, kept)):
-        yield pa.Table.from_batches(kept)
-
-
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, start and end (bytes) of passages that repeat earlier ones; spans may overlap."""
     found = stretches(documents, length)
@@ -305,7 +289,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                  "text", F.col("start") + 1, F.col("strings") + F.lit(length - 1)).alias("text")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_landmark(batches):
+        for table in whole_groups(batches, "landmark"):
             yield from compare_stretches(table, length)
 
     shared = (texts.repartition("landmark").sortWithinPartitions("landmark")
