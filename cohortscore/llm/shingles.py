@@ -7,15 +7,16 @@ where ``t`` is the overlap they need. Each document picks its own ``m`` by what
 its candidates would cost: a longer prefix asks for more shared shingles before
 a pair is compared in full.
 
-Documents with equal sets are one node of the join. Lists of nodes that share a
-prefix shingle are first tested against one node of each list, which joins large
-groups of copies without comparing all their pairs; then every pair of nodes
-that shares enough of its prefixes and is not yet connected is tested.
+Documents with equal sets are one node of the join. Where many nodes share prefix
+shingles, each is first tested against a few of them, which connects large groups
+of copies without comparing all their pairs. Then every pair of nodes that shares
+enough of its prefixes and is not connected yet is tested.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,12 @@ WORDS = 5
 LIKE_PERCENT = 80
 #: How many of the most frequent shingles have their counts kept; the rest count as rare.
 COUNTED_SHINGLES = 1 << 16
-#: Shared prefix shingles that a document may ask for, and the cost of a full comparison against reading an entry.
-MATCHES, COMPARISON_COST = (1, 2, 4, 8), 4
+#: How many shared prefix shingles a document may ask for, and the cost of comparing one shingle against reading an entry.
+MATCHES, COMPARISON_COST = (1, 2, 4, 8, 16, 32, 64, 128, 256), 0.25
 MEMBERS_PER_TASK = 2_000
+#: Nodes of each list that the others are first tested against, in rounds, while the pairs that are left are more
+#: than so many times the entries and each round at least halves them.
+HUBS, PAIRS_PER_ENTRY = 16, 4
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
@@ -66,7 +70,7 @@ def frequent_shingles(documents: DataFrame, keep: int = COUNTED_SHINGLES) -> tup
     They only set the order of shingles and the cost of prefixes, never a result.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"]))
             found, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64),) * 2
@@ -74,7 +78,7 @@ def frequent_shingles(documents: DataFrame, keep: int = COUNTED_SHINGLES) -> tup
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[again].view(np.int64)), pa.array(times[again].astype(np.int64))], ["shingle", "n"])
 
-    counts = materialize(documents.select("text").mapInArrow(count, "shingle long, n long")
+    counts = materialize(documents.select("text").mapInArrow(repeated, "shingle long, n long")
                          .groupBy("shingle").agg(F.sum("n").alias("n")), "frequent_shingles")
     # Counts are grouped by their logarithm to find from which one on they are few enough.
     steps = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
@@ -96,16 +100,18 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tu
     """The prefix of one set and how many of its shingles a partner must share."""
     n = len(shingles)
     overlap = -(-n * LIKE_PERCENT // 100)
-    cost = np.ones(n)
+    others = np.zeros(n)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         known = frequent[at] == shingles
-        cost[known] = counts[at[known]]
-        order = np.argsort(cost, kind="stable")
-        shingles, cost = shingles[order], cost[order]
-    read = np.cumsum(cost)
+        others[known] = counts[at[known]]
+        order = np.argsort(others, kind="stable")
+        shingles, others = shingles[order], others[order]
+    met = np.cumsum(others)
     options = [m for m in MATCHES if m <= overlap]
-    prices = [read[n - overlap + m - 1] * (1 + COMPARISON_COST / m) for m in options]
+    lengths = [n - overlap + m for m in options]
+    # Entries written, entries met, and whole sets compared: a partner is met m times before that.
+    prices = [p + met[p - 1] * (1 + COMPARISON_COST * n / m) for p, m in zip(lengths, options)]
     m = options[int(np.argmin(prices))]
     return shingles[:n - overlap + m], m
 
@@ -146,46 +152,65 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of shingles that several nodes have, each with the first node of its list."""
+    """The entries of shingles that several nodes have."""
     for table in whole_groups(batches, "shingle"):
         shingle = table["shingle"].to_numpy()
-        new = np.concatenate(([True], shingle[1:] != shingle[:-1]))
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        several = ~new | np.append(~new[1:], False)
-        rows = table.combine_chunks()
-        for name in ("node", "matches", "n"):
-            rows = rows.append_column(f"first_{name}", rows[name].take(pa.array(first)))
-        yield from rows.filter(pa.array(several)).to_batches()
-
-
-def _unconnected_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes of one list that are in different components."""
-    names = ["a", "a_matches", "a_n", "b", "b_matches", "b_n"]
-    for table in whole_groups(batches, "shingle"):
-        table = table.combine_chunks()
-        shingle, group = table["shingle"].to_numpy(), table["component"].to_numpy()
-        ends = np.flatnonzero(np.append(shingle[1:] != shingle[:-1], True)) + 1
-        # Rows are sorted by component within a list: each row meets those behind its own component.
-        changes = np.flatnonzero(np.append((shingle[1:] != shingle[:-1]) | (group[1:] != group[:-1]), True)) + 1
-        at = np.arange(len(shingle))
-        behind = changes[np.searchsorted(changes, at, "right")]
-        end = ends[np.searchsorted(ends, at, "right")]
-        count = end - behind
-        for part in np.array_split(at, 1 + int(count.sum()) // 500_000):
-            a = np.repeat(part, count[part])
-            b = np.arange(len(a)) - np.repeat(np.cumsum(count[part]) - count[part] - behind[part], count[part])
-            if len(a):
-                columns = [table[c].take(pa.array(i)) for i in (a, b) for c in ("node", "matches", "n")]
-                yield from pa.table(columns, names).to_batches()
-
-
-def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share as many prefix shingles as either asks for and are of similar size."""
-    enough = F.count("*") >= F.min(F.least("a_matches", "b_matches"))
+        first = np.concatenate(([True], shingle[1:] != shingle[:-1]))
+        yield from table.filter(pa.array(~first | np.append(~first[1:], False))).to_batches()
+
+
+def _pairs_of_lists(hubs: int | None):
+    """A function from entries, sorted by shingle, to pairs of nodes of different components that share a list.
+
+    With ``hubs``, only pairs with one of a list's first so many entries; else
+    all, and entries are sorted by component within a list. Each batch's equal
+    pairs are one row with their number.
+    """
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "shingle"):
+            shingle, group, node = (table[c].to_numpy() for c in ("shingle", "component", "node"))
+            at = np.arange(len(shingle))
+            new = np.concatenate(([True], shingle[1:] != shingle[:-1]))
+            first = np.maximum.accumulate(np.where(new, at, 0))
+            if hubs is None:  # those before the entry's own component
+                own = new | np.concatenate(([True], group[1:] != group[:-1]))
+                partners = np.maximum.accumulate(np.where(own, at, 0)) - first
+            else:
+                partners = np.minimum(at - first, hubs)
+            for part in np.array_split(at, 1 + int(partners.sum()) // 500_000):
+                times = partners[part]
+                b = np.repeat(part, times)
+                a = np.arange(len(b)) - np.repeat(np.cumsum(times) - times, times) + first[b]
+                a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+                low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+                order = np.lexsort((node[high], node[low]))
+                low, high = low[order], high[order]
+                heads = np.flatnonzero(np.concatenate(
+                    ([True], (np.diff(node[low]) != 0) | (np.diff(node[high]) != 0)))[:len(low)])
+                columns = [pa.array(np.diff(np.append(heads, len(low))))]
+                columns += [table[c].take(pa.array(i[heads])) for i in (low, high) for c in ("node", "matches", "n")]
+                yield from pa.table(columns, ["times", "a", "a_matches", "a_n", "b", "b_matches", "b_n"]).to_batches()
+
+    return pair
+
+
+def _candidates(entries: DataFrame, hubs: int | None, order: list) -> DataFrame:
+    """Pairs (a, b) of nodes in different components that share enough prefix shingles and are of similar size.
+
+    Entries have shingle, node, component, matches and n.
+    """
+    pairs = entries.repartition("shingle").sortWithinPartitions("shingle", *order).mapInArrow(
+        _pairs_of_lists(hubs), "times long, a long, a_matches int, a_n long, b long, b_matches int, b_n long")
+    # Shared shingles that are not in both prefixes lie behind the shorter-reaching one, so there are at most as many
+    # as that set has there; what is missing to the needed overlap must be shared in the prefixes. With hubs a pair
+    # is seen in some of its lists only, so one is enough.
+    overlap = F.ceil((F.col("a_n") + F.col("b_n")) * LIKE_PERCENT / (100 + LIKE_PERCENT))
+    behind = F.greatest(*(F.ceil(F.col(f"{x}_n") * LIKE_PERCENT / 100) - F.col(f"{x}_matches") for x in "ab"))
+    needed = F.min(overlap - behind) if hubs is None else F.lit(1)
     similar = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * LIKE_PERCENT
-    return (pairs.where(similar & (F.col("a") != F.col("b")))
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(enough.alias("enough")).where("enough").select("a", "b"))
+    return (pairs.where(similar).groupBy("a", "b").agg((F.sum("times") >= needed).alias("enough"))
+            .where("enough").select("a", "b"))
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -234,6 +259,38 @@ def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFra
             .select("a", "node", "shingles").mapInArrow(compare, "a long, b long"))
 
 
+def _all_links(shared: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all nodes which any links connect."""
+    links = tested = None
+    before = float("inf")
+    for turn in count():
+        entries = shared.withColumn("component", F.col("node"))
+        if links is not None:
+            entries = shared.join(components(links), "node", "left").withColumn(
+                "component", F.coalesce("component", "node"))
+        by_component = entries.groupBy("shingle", "component").agg(F.count("*").alias("own"))
+        left = (F.pow(F.sum("own"), 2) - F.sum(F.pow("own", F.lit(2)))) / 2
+        lists = materialize(by_component.groupBy("shingle").agg(F.sum("own").alias("size"), left.alias("pairs"))
+                            .where("pairs > 0"), "mixed_lists")
+        pairs, size = lists.agg(F.coalesce(F.sum("pairs"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).head()
+        if not pairs:
+            break
+        last = pairs <= PAIRS_PER_ENTRY * size or pairs > before / 2
+        before = pairs
+        entries = entries.join(lists.select("shingle"), "shingle", "left_semi")
+        found = (_candidates(entries, None, ["component"]) if last else
+                 _candidates(entries, HUBS, [F.xxhash64("node", F.lit(turn))]))
+        if tested is not None:
+            found = found.join(tested, ["a", "b"], "left_anti")
+        found = materialize(found, "candidates")
+        new = _linked(found, documents, nodes)
+        links = materialize(new if links is None else links.unionByName(new), "links")
+        tested = found if tested is None else tested.unionByName(found)
+        if last:
+            break
+    return links if links is not None else nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, of every document.
 
@@ -247,25 +304,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     entries = sets.select("node", "matches", "n_shingles", "prefix").mapInArrow(
         _spread, "shingle long, node long, matches int, n long").distinct()
     shared = materialize(
-        entries.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(
-            _shared_lists, "shingle long, node long, matches int, n long, "
-                           "first_node long, first_matches int, first_n long"), "shared_shingles")
-
-    to_first = materialize(_candidates(shared.select(
-        F.col("first_node").alias("a"), F.col("first_matches").alias("a_matches"), F.col("first_n").alias("a_n"),
-        F.col("node").alias("b"), F.col("matches").alias("b_matches"), F.col("n").alias("b_n"))), "candidates")
-    links = materialize(_linked(to_first, documents, nodes), "links")
-
-    connected = components(links)
-    grouped = shared.join(connected, "node", "left").select(
-        "shingle", "node", "matches", "n", F.coalesce("component", "node").alias("component"))
-    mixed = grouped.groupBy("shingle").agg(F.count("*").alias("size"), (
-        F.min("component") != F.max("component")).alias("mixed")).where("mixed AND size > 2").select("shingle")
-    rest = (grouped.join(mixed, "shingle").repartition("shingle").sortWithinPartitions("shingle", "component")
-            .mapInArrow(_unconnected_pairs, "a long, a_matches int, a_n long, b long, b_matches int, b_n long"))
-    untested = materialize(_candidates(rest).join(to_first, ["a", "b"], "left_anti"), "candidates")
-    if not untested.isEmpty():
-        links = materialize(links.unionByName(_linked(untested, documents, nodes)), "links")
+        entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(
+            _shared_lists, "shingle long, node long, matches int, n long"), "shared_shingles")
+    links = _all_links(shared, documents, nodes)
 
     # Nodes are named by their smallest document from here on, so the smallest name is the answer.
     first, second = nodes.select(F.col("node").alias("a"), F.col("doc_id").alias("from")), nodes.select(
