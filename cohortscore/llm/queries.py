@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, merkle, neighbours, packing, pieces, quality, secrets, shingles, suffixes
+from . import chat, line_runs, merkle, neighbours, packing, pieces, quality, secrets, shingles, suffixes
 
 
 def _tokenizer(name: str) -> str:
@@ -96,3 +96,10 @@ def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Each document's number of distinct five-word shingles and the group of near copies it is in."""
     return shingles.near_duplicates(read_table(spark, base, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """How many lines of each document repeat earlier runs, and what is left of its text."""
+    rows = line_runs.delete_repeated_runs(read_table(spark, base, "documents"))
+    return rows.select("doc_id", "lines_deleted", F.length("text").cast("long").alias("n_chars_left"),
+                       F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
