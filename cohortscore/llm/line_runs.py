@@ -13,6 +13,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..session import materialize
 
@@ -62,7 +63,7 @@ def repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     return none
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _without_lines(texts: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
     """The texts without the runs of lines that start and count as given."""
     out = []
