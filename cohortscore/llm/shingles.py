@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,14 +130,14 @@ def _sketches(documents: DataFrame) -> DataFrame:
                 nodes.append(int(mix(shingles.sum(keepdims=True) * np.uint64(3) + np.uint64(len(shingles)))
                                  .view(np.int64)[0]) if len(shingles) else None)
                 matches.append(m)
-                prefixes.append(first.tobytes())
+                prefixes.append(first.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(matches, pa.int32()), pa.array(prefixes, pa.binary())],
+                 pa.array(matches, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "node", "matches", "prefix"])
 
     return materialize(documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, node long, matches int, prefix binary"), "shingle_prefixes")
+        sketch, "doc_id long, n_shingles long, node long, matches int, prefix array<bigint>"), "shingle_prefixes")
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,11 +145,16 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            shingles = np.frombuffer(b"".join(part["prefix"].to_pylist()), np.int64)
-            row = np.repeat(np.arange(len(part)), [len(p.as_buffer()) // 8 for p in part["prefix"]])
+            row = pc.list_parent_indices(part["prefix"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles), *(part[c].take(pa.array(row)) for c in ("node", "matches", "n_shingles"))],
-                ["shingle", "node", "matches", "n"])
+                [part["prefix"].flatten(), *(part[c].take(row) for c in ("node", "component", "matches", "n"))],
+                ["shingle", "node", "component", "matches", "n"])
+
+
+def _entries(sets: DataFrame) -> DataFrame:
+    """shingle, node, component, matches and n for each shingle of each set's prefix."""
+    return sets.select("node", "component", "matches", "n", "prefix").mapInArrow(
+        _spread, "shingle long, node long, component long, matches int, n long")
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,10 +270,11 @@ def _all_links(shared: DataFrame, documents: DataFrame, nodes: DataFrame) -> Dat
     links = tested = None
     before = float("inf")
     for turn in count():
-        entries = shared.withColumn("component", F.col("node"))
+        sets = shared.withColumn("component", F.col("node"))
         if links is not None:
-            entries = shared.join(components(links), "node", "left").withColumn(
+            sets = shared.join(components(links), "node", "left").withColumn(
                 "component", F.coalesce("component", "node"))
+        entries = _entries(sets)
         by_component = entries.groupBy("shingle", "component").agg(F.count("*").alias("own"))
         left = (F.pow(F.sum("own"), 2) - F.sum(F.pow("own", F.lit(2)))) / 2
         lists = materialize(by_component.groupBy("shingle").agg(F.sum("own").alias("size"), left.alias("pairs"))
@@ -301,11 +308,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = _sketches(documents)
     sets = sketches.where("node IS NOT NULL")
     nodes = materialize(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "shingle_nodes")
-    entries = sets.select("node", "matches", "n_shingles", "prefix").mapInArrow(
-        _spread, "shingle long, node long, matches int, n long").distinct()
+    entries = _entries(sets.withColumns({"component": F.col("node"), "n": F.col("n_shingles")})).distinct()
+    # From here on a prefix is what other nodes have in theirs too.
     shared = materialize(
-        entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(
-            _shared_lists, "shingle long, node long, matches int, n long"), "shared_shingles")
+        entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared_lists, entries.schema)
+        .groupBy("node", "matches", "n").agg(F.collect_list("shingle").alias("prefix")), "shared_prefixes")
     links = _all_links(shared, documents, nodes)
 
     # Nodes are named by their smallest document from here on, so the smallest name is the answer.
