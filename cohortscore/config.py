@@ -179,9 +179,6 @@ class MatchingRules:
     )
     min_contained_length: int = 4
     placeholder_investors: tuple[str, ...] = ("", "n/a", "unknown")
-    # Largest firm list matched by a broadcast nested-loop join; larger lists
-    # use the exact substring equi-join instead.
-    max_broadcast_firms: int = 50_000
 
 
 @dataclass(frozen=True)

@@ -79,10 +79,12 @@ def founding_date(year_text: Column, evaluated: Column, min_year: int = 1900) ->
 
 
 def utc_instant_to_local_text(text: Column, tz: str = "America/Los_Angeles") -> Column:
-    """``2024-03-01T00:00:00Z`` to the local calendar date as ``MM/dd/yyyy``; else null."""
-    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-    ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
-    local = F.from_utc_timestamp(ts, tz)
+    """``2024-03-01T00:00:00Z`` to the local calendar date as ``MM/dd/yyyy``; else null.
+
+    Seconds may have a fraction, and UTC may be written ``+00:00``.
+    """
+    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-]00:00)$"
+    local = F.convert_timezone(None, F.lit(tz), F.try_to_timestamp(text))
     return F.when(text.rlike(iso), F.date_format(local, "MM/dd/yyyy"))
 
 
@@ -92,8 +94,8 @@ def read_us_date(text: Column) -> Column:
 
 
 def ordinal_date_label(ts: Column, tz: str = "America/Los_Angeles") -> Column:
-    """The local calendar date as ``April 11th 2025``."""
-    local = F.from_utc_timestamp(ts, tz)
+    """The local calendar date of an instant as ``April 11th 2025``, whatever the session's time zone."""
+    local = F.convert_timezone(None, F.lit(tz), ts)
     day = F.dayofmonth(local)
     suffix = (F.when(day.isin(1, 21, 31), "st").when(day.isin(2, 22), "nd")
               .when(day.isin(3, 23), "rd").otherwise("th"))

@@ -14,8 +14,13 @@ from .text import PLAIN_NUMBER, strip_ws
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; null when the text is not exactly one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the only item
+    of a list, where anything behind it is an error.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
 
 
 def path(v: Column, p: str, type_: str | None = None) -> Column:

@@ -2,10 +2,8 @@
 
 All tiers match distinct lower-cased names first and join the name pairs back
 to the mentions, so a name mentioned by many candidates is compared once.
-Exact, base-name and alias tiers are equi-joins. The containment tier is a
-theta join: when the firm list is within a checked size it is broadcast to a
-nested-loop join over the distinct mention names; above that size an exact
-substring equi-join is used instead.
+Every tier is an equi-join. Containment is joined on short pieces of the names:
+a contained name is looked up by its rarest piece, so no list has to be small.
 """
 
 from __future__ import annotations
@@ -18,6 +16,8 @@ from ..functions.text import strip_ws
 from .entries import investor_mentions, priority_filter
 
 RULES = C.DEFAULT.matching
+#: Characters of the pieces that containment is joined on.
+PIECE_LENGTH = 4
 
 
 def mentions(candidates: DataFrame) -> DataFrame:
@@ -63,58 +63,56 @@ def clean_aliases(aliases: DataFrame) -> DataFrame:
                           F.lower(strip_ws(F.col("expansion"))).alias("expansion")).distinct()
 
 
+def _pieces(name: Column, size: Column) -> Column:
+    """The distinct pieces of ``size`` characters of a name; none when it is shorter."""
+    starts = F.sequence(F.lit(1), F.length(name) - size + 1)
+    return F.when(F.length(name) >= size, F.array_distinct(F.transform(starts, lambda i: F.substring(name, i, size)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def containing(holders: DataFrame, parts: DataFrame, shortest: int = PIECE_LENGTH) -> DataFrame:
+    """(holder, part) for each distinct holder that contains a distinct part of at least ``shortest`` characters.
+
+    Holders are joined by all their short pieces, parts by the one piece that the
+    fewest holders have.
+    """
+    sizes = range(min(shortest, PIECE_LENGTH), PIECE_LENGTH + 1)
+    held = holders.select("holder").distinct().select("holder", F.explode(F.flatten(F.array(
+        *(_pieces(F.col("holder"), F.lit(n)) for n in sizes)))).alias("piece"))
+    spread = held.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    keys = (parts.select("part").distinct().where(F.length("part") >= shortest)
+            .select("part", F.explode(_pieces(F.col("part"), F.least(F.length("part"), F.lit(PIECE_LENGTH)))).alias("piece"))
+            .join(spread, "piece").groupBy("part").agg(F.min(F.struct("n", "piece")).alias("rarest")))
+    return (held.join(keys.select("part", F.col("rarest.piece").alias("piece")), "piece")
+            .where(F.col("holder").contains(F.col("part"))).select("holder", "part"))
+
+
 def match_alias(ment: DataFrame, firms: DataFrame, aliases: DataFrame) -> DataFrame:
     """One name equals an abbreviation and the other contains its expansion, either way round."""
     al = clean_aliases(aliases)
+    parts = al.select(F.col("expansion").alias("part"))
     names = ment.select("lname").distinct()
-    # Mention is the abbreviation: firms containing the expansion, keyed by abbreviation.
-    firm_abbr = (firms.join(F.broadcast(al), F.col("flname").contains(F.col("expansion")))
-                 .select(F.col("abbr").alias("lname"), "firm_row_id"))
-    a = names.join(firm_abbr, "lname")
-    # Firm is the abbreviation: mentions containing the expansion.
-    firm_exp = firms.join(F.broadcast(al), F.col("flname") == F.col("abbr")).select("firm_row_id", "expansion")
-    b = (names.join(F.broadcast(firm_exp), F.col("lname").contains(F.col("expansion")))
-         .select("lname", "firm_row_id"))
-    return _pairs(a.unionByName(b), ment)
-
-
-def _contains_broadcast(names: DataFrame, firms: DataFrame, min_len: int) -> DataFrame:
-    f = firms.select("firm_row_id", "flname")
-    cond = ((F.col("lname").contains(F.col("flname")) & (F.length("flname") >= min_len))
-            | (F.col("flname").contains(F.col("lname")) & (F.length("lname") >= min_len)))
-    return names.join(F.broadcast(f), cond).select("lname", "firm_row_id")
-
-
-def _contains_substrings(names: DataFrame, firms: DataFrame, min_len: int) -> DataFrame:
-    """Exact containment through equi-joins on substrings, for firm lists too large to broadcast.
-
-    Mention contains firm: each mention emits its substrings of every firm-name
-    length. Firm contains mention: each firm emits all its substrings of at
-    least ``min_len`` characters. Both sides then join on equal text.
-    """
-    f = firms.select("firm_row_id", "flname", F.length("flname").alias("flen"))
-    lengths = f.where(F.col("flen") >= min_len).select("flen").distinct()
-    subs = (names.join(lengths, F.length("lname") >= F.col("flen"))
-            .select("lname", "flen", F.explode(F.sequence(F.lit(1), F.length("lname") - F.col("flen") + 1)).alias("i"))
-            .select("lname", F.substring("lname", F.col("i"), F.col("flen")).alias("flname")))
-    a = subs.join(f.where(F.col("flen") >= min_len).select("flname", "firm_row_id"), "flname").select("lname", "firm_row_id")
-    starts = f.where(F.col("flen") >= min_len).select(
-        "firm_row_id", "flname", "flen", F.explode(F.sequence(F.lit(1), F.col("flen") - min_len + 1)).alias("i"))
-    fsubs = starts.select("firm_row_id", "flname", "i",
-                          F.explode(F.sequence(F.lit(min_len), F.col("flen") - F.col("i") + 1)).alias("n"))
-    fsubs = fsubs.select("firm_row_id", F.substring("flname", F.col("i"), F.col("n")).alias("lname")).distinct()
-    b = names.join(fsubs, "lname").select("lname", "firm_row_id")
-    return a.unionByName(b)
-
-
-def match_contains(ment: DataFrame, firms: DataFrame, rules: C.MatchingRules = RULES,
-                   force_substrings: bool = False) -> DataFrame:
+    # Mention is the abbreviation and a firm contains the expansion.
+    firm_side = containing(firms.select(F.col("flname").alias("holder")), parts, shortest=0)
+    a = (firms.join(firm_side, F.col("flname") == F.col("holder"))
+         .join(al, F.col("part") == F.col("expansion"))
+         .select(F.col("abbr").alias("lname"), "firm_row_id").join(names, "lname"))
+    # Firm is the abbreviation and a mention contains the expansion.
+    name_side = containing(names.select(F.col("lname").alias("holder")), parts, shortest=0)
+    b = (firms.join(al, F.col("flname") == F.col("abbr"))
+         .join(name_side, F.col("expansion") == F.col("part"))
+         .select(F.col("holder").alias("lname"), "firm_row_id"))
+    return _pairs(a.select("lname", "firm_row_id").unionByName(b), ment)
+
+
+def match_contains(ment: DataFrame, firms: DataFrame, rules: C.MatchingRules = RULES) -> DataFrame:
     """One lower-cased name contains the other, and the contained name is longer than three characters."""
-    names = ment.select("lname").distinct()
-    min_len = rules.min_contained_length
-    small = (not force_substrings) and firms.count() <= rules.max_broadcast_firms
-    pairs = _contains_broadcast(names, firms, min_len) if small else _contains_substrings(names, firms, min_len)
-    return _pairs(pairs, ment)
+    names, firm_names = ment.select("lname"), firms.select("flname")
+    shortest = rules.min_contained_length
+    in_mention = containing(names.toDF("holder"), firm_names.toDF("part"), shortest).toDF("lname", "flname")
+    in_firm = containing(firm_names.toDF("holder"), names.toDF("part"), shortest).toDF("flname", "lname")
+    pairs = in_mention.unionByName(in_firm).join(firms.select("flname", "firm_row_id"), "flname")
+    return _pairs(pairs.select("lname", "firm_row_id"), ment)
 
 
 def all_matches(ment: DataFrame, firms: DataFrame, aliases: DataFrame) -> DataFrame:

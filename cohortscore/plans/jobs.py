@@ -96,7 +96,8 @@ def writeback_change_set(spark: SparkSession, base: str) -> DataFrame:
     rejects.write.mode("overwrite").parquet(work_path(spark, "writeback_rejects"))
     store = run.table("field_values")
     single = rows.where(F.col("field_id") != F.lit(W.C.CONNECTIONS_FIELD_ID))
-    multi_keys = (official.where(F.col("org_id").isNotNull())
+    # A candidate without connections says nothing about those already stored: they stay.
+    multi_keys = (official.where(F.col("org_id").isNotNull() & F.col("connections").isNotNull())
                   .select(F.col("org_id").alias("entity_id"),
                           F.lit(W.C.CONNECTIONS_FIELD_ID).cast("long").alias("field_id")).distinct())
     multi = multi_keys.join(rows.where(F.col("field_id") == F.lit(W.C.CONNECTIONS_FIELD_ID)),
