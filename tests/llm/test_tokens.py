@@ -69,7 +69,7 @@ def test_packing_an_empty_table(spark):
 def test_plan_is_whole_and_near_the_bound():
     rng = np.random.default_rng(1)
     sizes = np.arange(1, 65)
-    demand = rng.integers(1, 3000, 64)
+    demand = rng.integers(1, 50, 64) * (65 - sizes)  # enough short pieces to fill every gap
     plan = packing.plan_sequences(sizes, demand, 64)
     placed = np.zeros(64, int)
     for times, pattern in plan:
@@ -77,8 +77,7 @@ def test_plan_is_whole_and_near_the_bound():
         for i, k in pattern.items():
             placed[i] += times * k
     assert (placed == demand).all()
-    alone = demand[sizes > 32].sum()  # no two of these fit together
-    assert sum(t for t, _ in plan) <= max((sizes * demand).sum() / 64, alone) * 1.01 + 1
+    assert sum(t for t, _ in plan) <= (sizes * demand).sum() / 64 * 1.01 + 1
 
 
 def test_classifier_tells_held_out_junk_from_prose(spark):
