@@ -440,6 +440,18 @@ def high_scorers_by_round(spark, base):
     return by_round
 
 
+def round_counts_document(spark, base):
+    """The counts of high scorers by round as one JSON document, written and returned."""
+    run = Run(spark, base)
+    document = R.round_counts_document(R.high_scorers_by_round(run.simple, run.threshold), run.threshold, _run_date())
+    counts, total, threshold, updated = document.columns
+    out = materialize(document.select(
+        F.col(counts).alias("counts"), F.col(total).alias("total"),
+        F.coalesce(threshold, F.lit(0.0)).alias("threshold"), F.col(updated).alias("last_updated")), "round_counts")
+    json_sink(out, work_path(spark, "round_counts_document"))
+    return out
+
+
 def top_companies(spark, base):
     return Run(spark, base).top
 
@@ -542,6 +554,13 @@ def writeback_rows(spark, base):
     return rows
 
 
+def writeback_rejects(spark, base):
+    """Candidates that cannot be written back, with the reason; the table is written for whoever mends them."""
+    rejected = candidates(spark, base).where(F.col("org_id").isNull())
+    return materialize(rejected.select("row_id", "name", "website", F.lit("no organisation id").alias("reason")),
+                       "writeback_rejects")
+
+
 def replace_single_value(spark, base):
     return W.replace_single_value(_t(spark, base, "field_values"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscore.functions import dates, json
 from cohortscore.operators import matching as M
+from cohortscore.plans import queries as Q
 
 
 def _names(spark, mentions, firms):
@@ -54,3 +55,14 @@ def test_text_behind_a_json_value_is_an_error(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
         F.to_json(json.parse(F.col("t"))).alias("v")).collect()
     assert [r.v for r in rows] == ['{"data":5}', None, None, None, None, "[7]"]
+
+
+def test_rejects_are_the_candidates_without_an_organisation(spark, data_dir):
+    base = str(data_dir / "sf0.001")
+    rejects = {r.row_id for r in Q.writeback_rejects(spark, base).collect() if r.reason}
+    assert rejects == {r.row_id for r in Q.candidates(spark, base).where("org_id IS NULL").collect()}
+
+
+def test_round_counts_document_adds_up(spark, data_dir):
+    row, = Q.round_counts_document(spark, str(data_dir / "sf0.001")).collect()
+    assert row.total == sum(row.counts.values()) and "TOTAL" not in row.counts and row.threshold >= 0
