@@ -272,8 +272,10 @@ def _all_links(shared: DataFrame, documents: DataFrame, nodes: DataFrame) -> Dat
     for turn in count():
         sets = shared.withColumn("component", F.col("node"))
         if links is not None:
-            sets = shared.join(components(links), "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
+            connected = components(links)
+            # One link per node says as much as all that were found.
+            links = connected.where("node != component").select(F.col("component").alias("a"), F.col("node").alias("b"))
+            sets = shared.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
         entries = _entries(sets)
         by_component = entries.groupBy("shingle", "component").agg(F.count("*").alias("own"))
         left = (F.pow(F.sum("own"), 2) - F.sum(F.pow("own", F.lit(2)))) / 2
