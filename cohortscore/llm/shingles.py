@@ -7,16 +7,15 @@ where ``t`` is the overlap they need. Each document picks its own ``m`` by what
 its candidates would cost: a longer prefix asks for more shared shingles before
 a pair is compared in full.
 
-Documents with equal sets are one node of the join. Where many nodes share prefix
-shingles, each is first tested against a few of them, which connects large groups
-of copies without comparing all their pairs. Then every pair of nodes that shares
-enough of its prefixes and is not connected yet is tested.
+Documents with equal sets are one node of the join, named by its smallest document.
+Where many nodes share a prefix shingle, each is first tested against a few of them,
+which connects large groups of copies without comparing all their pairs. Then every
+pair of nodes that shares enough of its prefixes and is not connected yet is tested.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +35,9 @@ COUNTED_SHINGLES = 1 << 16
 #: How many shared prefix shingles a document may ask for, and the cost of comparing one shingle against reading an entry.
 MATCHES, COMPARISON_COST = (1, 2, 4, 8, 16, 32, 64, 128, 256), 0.25
 MEMBERS_PER_TASK = 2_000
-#: Nodes of each list that the others are first tested against, in rounds, while the pairs that are left are more
-#: than so many times the entries and each round at least halves them.
-HUBS, PAIRS_PER_ENTRY = 16, 4
+#: While there are more than so many pairs per entry over all lists, lists with many unconnected nodes (the second
+#: number of partners for each) have theirs tested against a few hubs only, in rounds that at least halve what is left.
+PAIRS_PER_ENTRY, PARTNERS, HUBS = 4, 64, 16
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
@@ -158,68 +157,87 @@ def _entries(sets: DataFrame) -> DataFrame:
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of shingles that several nodes have."""
+    """The entries of shingles that several nodes have, each with the number of other nodes."""
     for table in whole_groups(batches, "shingle"):
-        shingle = table["shingle"].to_numpy()
-        first = np.concatenate(([True], shingle[1:] != shingle[:-1]))
-        yield from table.filter(pa.array(~first | np.append(~first[1:], False))).to_batches()
+        _, which, size = np.unique(table["shingle"].to_numpy(), return_inverse=True, return_counts=True)
+        others = size[which] - 1
+        yield from (table.drop_columns(["component"]).append_column("others", pa.array(others))
+                    .filter(pa.array(others > 0)).to_batches())
 
 
-def _pairs_of_lists(hubs: int | None):
-    """A function from entries, sorted by shingle, to pairs of nodes of different components that share a list.
+_PAIRS = pa.schema([("times", pa.int64()), ("partly", pa.bool_()), ("a", pa.int64()), ("a_matches", pa.int32()),
+                    ("a_n", pa.int64()), ("b", pa.int64()), ("b_matches", pa.int32()), ("b_n", pa.int64())])
 
-    With ``hubs``, only pairs with one of a list's first so many entries; else
-    all, and entries are sorted by component within a list. Each batch's equal
-    pairs are one row with their number.
+
+def _pairs_of_lists(turn: int | None):
+    """A function from entries, sorted by shingle and component, to pairs of unconnected nodes that share a list.
+
+    Each batch's equal pairs are one row with their number. Without ``turn`` all
+    pairs are made. With it, nodes of crowded lists are paired with a few hubs
+    only, others each turn; ``partly`` marks those pairs, and a row without nodes
+    tells how many pairs such lists hold.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle"):
-            shingle, group, node = (table[c].to_numpy() for c in ("shingle", "component", "node"))
+            shingle, group = table["shingle"].to_numpy(), table["component"].to_numpy()
             at = np.arange(len(shingle))
             new = np.concatenate(([True], shingle[1:] != shingle[:-1]))
             first = np.maximum.accumulate(np.where(new, at, 0))
-            if hubs is None:  # those before the entry's own component
-                own = new | np.concatenate(([True], group[1:] != group[:-1]))
-                partners = np.maximum.accumulate(np.where(own, at, 0)) - first
-            else:
-                partners = np.minimum(at - first, hubs)
+            # An entry's partners are those before its own component.
+            own = new | np.concatenate(([True], group[1:] != group[:-1]))
+            partners = np.maximum.accumulate(np.where(own, at, 0)) - first
+            crowded = np.zeros(len(at), bool)
+            if turn is not None:
+                which = np.cumsum(new) - 1
+                pairs = np.bincount(which, partners)
+                crowded = (pairs > PARTNERS * np.bincount(which))[which]
+                dealt = mix(table["node"].to_numpy().view(np.uint64) + mix(np.array([turn], np.uint64)))
+                table = table.take(pa.array(np.lexsort((np.where(crowded, dealt, at.astype(np.uint64)), which))))
+                group = table["component"].to_numpy()
+                left = int(partners[crowded].sum())
+                partners = np.where(crowded, np.minimum(at - first, HUBS), partners)
+                if left:
+                    yield pa.RecordBatch.from_pylist([{"times": left, "partly": True}], _PAIRS)
+            node = table["node"].to_numpy()
             for part in np.array_split(at, 1 + int(partners.sum()) // 500_000):
                 times = partners[part]
                 b = np.repeat(part, times)
                 a = np.arange(len(b)) - np.repeat(np.cumsum(times) - times, times) + first[b]
                 a, b = a[group[a] != group[b]], b[group[a] != group[b]]
                 low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
-                order = np.lexsort((node[high], node[low]))
+                order = np.lexsort((crowded[low], node[high], node[low]))
                 low, high = low[order], high[order]
-                heads = np.flatnonzero(np.concatenate(
-                    ([True], (np.diff(node[low]) != 0) | (np.diff(node[high]) != 0)))[:len(low)])
-                columns = [pa.array(np.diff(np.append(heads, len(low))))]
+                heads = np.flatnonzero(np.concatenate(([True], (np.diff(node[low]) != 0) | (np.diff(node[high]) != 0)
+                                                       | (np.diff(crowded[low]) != 0)))[:len(low)])
+                columns = [pa.array(np.diff(np.append(heads, len(low)))), pa.array(crowded[low[heads]])]
                 columns += [table[c].take(pa.array(i[heads])) for i in (low, high) for c in ("node", "matches", "n")]
-                yield from pa.table(columns, ["times", "a", "a_matches", "a_n", "b", "b_matches", "b_n"]).to_batches()
+                yield from pa.table(columns, _PAIRS).to_batches()
 
     return pair
 
 
-def _candidates(entries: DataFrame, hubs: int | None, order: list) -> DataFrame:
-    """Pairs (a, b) of nodes in different components that share enough prefix shingles and are of similar size.
+def _candidates(sets: DataFrame, turn: int | None) -> DataFrame:
+    """Pairs (a, b) of unconnected nodes that share enough prefix shingles and are of similar size.
 
-    Entries have shingle, node, component, matches and n.
+    A row without nodes has in ``times`` how many pairs were left for another turn.
     """
-    pairs = entries.repartition("shingle").sortWithinPartitions("shingle", *order).mapInArrow(
-        _pairs_of_lists(hubs), "times long, a long, a_matches int, a_n long, b long, b_matches int, b_n long")
+    pairs = _entries(sets).repartition("shingle").sortWithinPartitions("shingle", "component").mapInArrow(
+        _pairs_of_lists(turn), "times long, partly boolean, a long, a_matches int, a_n long, "
+                               "b long, b_matches int, b_n long")
     # Shared shingles that are not in both prefixes lie behind the shorter-reaching one, so there are at most as many
-    # as that set has there; what is missing to the needed overlap must be shared in the prefixes. With hubs a pair
-    # is seen in some of its lists only, so one is enough.
+    # as that set has there; what is missing to the needed overlap must be shared in the prefixes. Nodes of a crowded
+    # list are seen together in some of their lists only, so one is enough.
     overlap = F.ceil((F.col("a_n") + F.col("b_n")) * LIKE_PERCENT / (100 + LIKE_PERCENT))
     behind = F.greatest(*(F.ceil(F.col(f"{x}_n") * LIKE_PERCENT / 100) - F.col(f"{x}_matches") for x in "ab"))
-    needed = F.min(overlap - behind) if hubs is None else F.lit(1)
     similar = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * LIKE_PERCENT
-    return (pairs.where(similar).groupBy("a", "b").agg((F.sum("times") >= needed).alias("enough"))
-            .where("enough").select("a", "b"))
+    return (pairs.where(similar | F.col("a").isNull()).groupBy("a", "b")
+            .agg(F.sum("times").alias("times"), F.min(overlap - behind).alias("needed"),
+                 F.bool_or("partly").alias("partly"))
+            .where("partly OR times >= needed").select("a", "b", "times"))
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose whole sets are alike enough.
 
     Each text goes once to every node ``a`` that it is compared with; a node with
@@ -227,18 +245,17 @@ def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFra
     """
     tasks = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).cast("int").alias("tasks"))
     part = F.pmod(F.xxhash64("b"), F.col("tasks")).cast("int")
-    visits = (pairs.join(tasks, "a").select(F.col("b").alias("node"), "a", part.alias("part"))
-              .unionByName(tasks.select(F.col("a").alias("node"), "a",
+    visits = (pairs.join(tasks, "a").select(F.col("b").alias("doc_id"), "a", part.alias("part"))
+              .unionByName(tasks.select(F.col("a").alias("doc_id"), "a",
                                         F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("part"))))
-    visitors = (visits.join(nodes, "node").groupBy("doc_id", "node")
-                .agg(F.collect_list(F.struct("a", "part")).alias("visits")))
+    visitors = visits.groupBy("doc_id").agg(F.collect_list(F.struct("a", "part")).alias("visits"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 200):
                 rows = batch.slice(start, 200)
                 shingles = [s.tobytes() for s in shingle_sets(rows["text"])]
-                yield pa.RecordBatch.from_arrays([rows["node"], rows["visits"], pa.array(shingles, pa.binary())],
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["visits"], pa.array(shingles, pa.binary())],
                                                  ["node", "visits", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +274,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     visit_type = "array<struct<a: bigint, part: int>>"
-    return (documents.select("doc_id", "text").join(visitors, "doc_id").select("text", "node", "visits")
+    return (documents.select("doc_id", "text").join(visitors, "doc_id")
             .mapInArrow(sets, f"node long, visits {visit_type}, shingles binary")
             .select("node", F.explode("visits").alias("visit"), "shingles")
             .select("visit.a", "visit.part", "node", "shingles")
@@ -265,39 +282,30 @@ def _linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFra
             .select("a", "node", "shingles").mapInArrow(compare, "a long, b long"))
 
 
-def _all_links(shared: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all nodes which any links connect."""
-    links = tested = None
-    before = float("inf")
-    for turn in count():
-        sets = shared.withColumn("component", F.col("node"))
-        if links is not None:
-            connected = components(links)
-            # One link per node says as much as all that were found.
-            links = connected.where("node != component").select(F.col("component").alias("a"), F.col("node").alias("b"))
-            sets = shared.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        entries = _entries(sets)
-        by_component = entries.groupBy("shingle", "component").agg(F.count("*").alias("own"))
-        left = (F.pow(F.sum("own"), 2) - F.sum(F.pow("own", F.lit(2)))) / 2
-        lists = materialize(by_component.groupBy("shingle").agg(F.sum("own").alias("size"), left.alias("pairs"))
-                            .where("pairs > 0"), "mixed_lists")
-        pairs, size = lists.agg(F.coalesce(F.sum("pairs"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).head()
-        if not pairs:
-            break
-        last = pairs <= PAIRS_PER_ENTRY * size or pairs > before / 2
-        before = pairs
-        entries = entries.join(lists.select("shingle"), "shingle", "left_semi")
-        found = (_candidates(entries, None, ["component"]) if last else
-                 _candidates(entries, HUBS, [F.xxhash64("node", F.lit(turn))]))
+def _connected(shared: DataFrame, documents: DataFrame) -> DataFrame:
+    """node and component of all nodes that have links."""
+    pairs, entries = shared.agg(F.coalesce(F.sum("others") / 2, F.lit(0)),
+                                F.coalesce(F.sum(F.size("prefix")), F.lit(0))).head()
+    turn = 0 if pairs > PAIRS_PER_ENTRY * entries else None
+    connected = shared.select("node", F.col("node").alias("component")).limit(0)
+    tested = None
+    while pairs:
+        sets = shared.withColumn("component", F.col("node")) if tested is None else (
+            shared.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        found = _candidates(sets, turn)
         if tested is not None:
             found = found.join(tested, ["a", "b"], "left_anti")
         found = materialize(found, "candidates")
-        new = _linked(found, documents, nodes)
-        links = materialize(new if links is None else links.unionByName(new), "links")
+        left = found.where("a IS NULL").agg(F.sum("times")).head()[0] or 0
+        found = found.where("a IS NOT NULL").select("a", "b")
+        links = _linked(found, documents)
+        if tested is not None:  # one link per node says as much as all that were found
+            links = links.unionByName(connected.select(F.col("component").alias("a"), F.col("node").alias("b")))
+        connected = components(links)
         tested = found if tested is None else tested.unionByName(found)
-        if last:
-            break
-    return links if links is not None else nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+        turn = None if turn is None or left > pairs / 2 else turn + 1
+        pairs = left
+    return connected
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -308,20 +316,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     are taken for copies of one document.
     """
     sketches = _sketches(documents)
-    sets = sketches.where("node IS NOT NULL")
-    nodes = materialize(sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "shingle_nodes")
-    entries = _entries(sets.withColumns({"component": F.col("node"), "n": F.col("n_shingles")})).distinct()
+    alike = sketches.where("node IS NOT NULL").groupBy("node")
+    sets = alike.agg(F.min("doc_id").alias("doc_id"), F.first(F.struct(
+        "matches", F.col("n_shingles").alias("n"), "prefix")).alias("set")).select(
+            F.col("doc_id").alias("node"), F.col("doc_id").alias("component"), "set.*")
     # From here on a prefix is what other nodes have in theirs too.
     shared = materialize(
-        entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared_lists, entries.schema)
-        .groupBy("node", "matches", "n").agg(F.collect_list("shingle").alias("prefix")), "shared_prefixes")
-    links = _all_links(shared, documents, nodes)
-
-    # Nodes are named by their smallest document from here on, so the smallest name is the answer.
-    first, second = nodes.select(F.col("node").alias("a"), F.col("doc_id").alias("from")), nodes.select(
-        F.col("node").alias("b"), F.col("doc_id").alias("to"))
-    named = links.join(first, "a").join(second, "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
-    labels = (nodes.join(components(named).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("node", F.coalesce("component", "doc_id").alias("component_id")))
+        _entries(sets).repartition("shingle").sortWithinPartitions("shingle")
+        .mapInArrow(_shared_lists, "shingle long, node long, matches int, n long, others long")
+        .groupBy("node", "matches", "n").agg(F.collect_list("shingle").alias("prefix"), F.sum("others").alias("others")),
+        "shared_prefixes")
+    connected = _connected(shared, documents)
+    labels = (alike.agg(F.min("doc_id").alias("first")).join(
+        connected.withColumnRenamed("node", "first"), "first", "left")
+        .select("node", F.coalesce("component", "first").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
