@@ -10,7 +10,9 @@ found, wherever they begin, in three steps:
 2. A stretch that is equal to an earlier one repeats as a whole.
 3. Stretches that share a landmark but differ may still share strings, as where a
    copied passage ends. Those that share nearly a whole string go into suffix
-   arrays, where equal strings lie next to each other.
+   arrays, where equal strings lie next to each other. A landmark with more
+   stretches than one task should hold, as at the edges of a passage that was
+   pasted into many documents, has its strings dealt out by their hashes.
 
 Only stretches, not texts, are shuffled in the first two steps.
 """
@@ -34,6 +36,8 @@ LANDMARK_BYTES = 32
 BLOCK = 8
 #: Bytes of text per suffix array, and the most for stretches that all share one core.
 ARRAY_BYTES, LARGEST_ARRAY_BYTES = 1 << 16, 1 << 20
+#: Most stretches of one landmark that are compared in one task.
+CROWDED = 1_000
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -269,35 +273,77 @@ def compare_stretches(rows: pa.Table, length: int = LENGTH) -> Iterator[pa.Recor
         yield solve(np.array(batch))
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, start and end (bytes) of passages that repeat earlier ones; spans may overlap."""
+def _crowded_spans(texts: DataFrame, length: int) -> DataFrame:
+    """Spans of the strings in these stretches that stand earlier in another one, whatever their number.
+
+    Each batch of stretches settles its own repeats and sends on the earliest
+    place of each string, so a string with many copies has one row per batch.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, bounds in text_slices(batch["text"], limit=1 << 40):
+                strings = np.diff(bounds) - length + 1
+                row = np.repeat(np.arange(len(strings)), strings)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+                begin = bounds[row] + offset
+                string = PrefixHash(BYTE_CODES[data]).between(begin, begin + length)
+                doc, start = (batch[c].to_numpy()[first + row] for c in ("doc_id", "start"))
+                place = start + offset
+                later = _later_strings(string, doc, place, length)
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(later), pa.int64()), *later.columns],
+                                                 ["string", *SPANS.names])
+                order = np.lexsort((place, doc, string))
+                heads = order[np.concatenate(([True], string[order][1:] != string[order][:-1]))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(string[heads].view(np.int64)), pa.array(doc[heads]), pa.array(place[heads].astype(np.int32)),
+                     pa.array((place[heads] + length).astype(np.int32))], ["string", *SPANS.names])
+
+    found = materialize(texts.select("doc_id", "start", "text").mapInArrow(
+        find, "string long, doc_id long, start int, end int"), "crowded_strings")
+    place = F.struct("doc_id", "start")
+    later = (found.where("string IS NOT NULL").withColumn("first", F.min(place).over(Window.partitionBy("string")))
+             .where(place > F.col("first")))
+    return found.where("string IS NULL").select(*SPANS.names).unionByName(later.select(*SPANS.names))
+
+
+def repeated_spans(documents: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
+    """doc_id, start and end (bytes) of passages that repeat earlier ones; spans may overlap.
+
+    Landmarks with more than ``crowded`` stretches are spread over many tasks.
+    """
     found = stretches(documents, length)
     place = F.struct("doc_id", "start")
     alike, marked = Window.partitionBy("landmark", "content"), Window.partitionBy("landmark")
     settled = materialize(
         found.withColumn("first", F.min(place).over(alike))
         .withColumn("one", F.min("content").over(marked) == F.max("content").over(marked))
+        .withColumn("crowded", F.count("*").over(marked) > crowded)
         .withColumn("repeats", F.col("repeats") | (place > F.col("first")))
         .where(F.col("repeats") | ~F.col("one"))
-        .select("landmark", "doc_id", "start", "strings", "lead", "repeats"), "repeated_stretches")
+        .select("landmark", "doc_id", "start", "strings", "lead", "repeats", "crowded"), "repeated_stretches")
     whole = settled.where("repeats").select(
         "doc_id", "start", (F.col("start") + F.col("strings") + F.lit(length - 1)).cast("int").alias("end"))
     open_ones = settled.where("NOT repeats").drop("repeats")
-    texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-             .join(open_ones, "doc_id")
-             .select("landmark", "doc_id", "start", "lead", F.substring(
-                 "text", F.col("start") + 1, F.col("strings") + F.lit(length - 1)).alias("text")))
+
+    def texts(some: DataFrame) -> DataFrame:
+        return (documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+                .join(some, "doc_id")
+                .select("landmark", "doc_id", "start", "lead", F.substring(
+                    "text", F.col("start") + 1, F.col("strings") + F.lit(length - 1)).alias("text")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "landmark"):
             yield from compare_stretches(table, length)
 
-    shared = (texts.repartition("landmark").sortWithinPartitions("landmark")
+    shared = (texts(open_ones.where("NOT crowded")).repartition("landmark").sortWithinPartitions("landmark")
               .mapInArrow(compare, "doc_id long, start int, end int"))
-    return whole.unionByName(shared)
+    spans = whole.unionByName(shared)
+    many = open_ones.where("crowded")
+    return spans if many.isEmpty() else spans.unionByName(_crowded_spans(texts(many), length))
 
 
-def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts earlier in the corpus.
 
     Documents are ordered by doc_id; strings are judged on the input, not on what
@@ -305,7 +351,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     and kept, the bytes that remain. A null text is empty; rows without an id are
     left out, and rows that share an id are taken for one document.
     """
-    spans = repeated_spans(documents, length).groupBy("doc_id").agg(
+    spans = repeated_spans(documents, length, crowded).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
