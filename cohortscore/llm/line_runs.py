@@ -1,66 +1,98 @@
 """Delete later copies of repeated runs of lines.
 
-A suffix array over the lines of all documents, built by distributed prefix
-doubling: suffixes are ranked by their first line, then by pairs of ranks, so
-each round doubles the number of lines that the order takes into account.
-Suffixes of equal rank form the intervals of the array whose common prefix has
-at least that many lines; those that have no partner leave the race, so a round
-works on repeated runs only.
+A line goes when it lies in a run of lines that is long enough to be no chance
+and also stands earlier in the corpus. Every such run is covered by its shortest
+parts that are still long enough: for each line the one that starts with it, and
+the one that ends with it. So only those parts are hashed and compared, and
+their number is at most twice that of the lines, however long the copied runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ..session import materialize
+from .rolling import BYTE_CODES, PrefixHash, mix, text_slices, word_bounds
 
 #: Shorter runs are no copies but the same few words by chance.
 LEAST_WORDS = 5
 
 
-def _ranked(rows: DataFrame, *key: str) -> DataFrame:
-    """Ranks of the repeated values of ``key`` in their order, with the earliest place of each.
+def _shortest_runs(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
+    """Hash, row, first line and number of lines of the shortest runs that are long enough."""
+    breaks = np.flatnonzero(data == 10) + 1
+    # A text's first line starts at its bound, also where the text before it is empty or ends with a line feed.
+    row = np.concatenate((np.arange(len(bounds) - 1), np.searchsorted(bounds, breaks - 1, "right") - 1))
+    start = np.concatenate((bounds[:-1], breaks))
+    order = np.lexsort((start, row))
+    row, start = row[order], start[order]
+    first = np.searchsorted(row, np.arange(len(bounds)))  # line of each text, and the end
+    last = np.append(row[1:] != row[:-1], True)
+    end = np.where(last, bounds[row + 1], np.append(start[1:], 0) - 1)
+    line = np.arange(len(row))
+    ahead, behind = np.full(len(row), len(row) + 1), np.full(len(row), -1)
+    for size, least in _sizes(data, bounds, start, least_words):
+        ahead = np.minimum(ahead, np.searchsorted(size, size[:-1] + least))
+        behind = np.maximum(behind, np.searchsorted(size, size[1:] - least, "right") - 1)
+    forth, back = ahead <= first[row + 1], behind >= first[row]
+    runs = np.unique(np.concatenate((np.stack((line[forth], ahead[forth]), 1), np.stack((behind[back], line[back] + 1), 1))), axis=0)
+    a, b = runs[:, 0], runs[:, 1]
+    return PrefixHash(BYTE_CODES[data]).between(start[a], end[b - 1]), row[a], a - first[row[a]], b - a
 
-    Ids that grow within and across range partitions are ranks with gaps, so no
-    task has to see all values. They are written once, as a second run could
-    deal the ranges anew.
-    """
-    place = F.struct("doc_id", "line")
-    repeated = rows.groupBy(*key).agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    return materialize(repeated.repartitionByRange(*key).sortWithinPartitions(*key)
-                       .withColumn("rank", F.monotonically_increasing_id()), "line_ranks")
+
+def _sizes(data: np.ndarray, bounds: np.ndarray, start: np.ndarray, least_words: int) -> list[tuple[np.ndarray, int]]:
+    """Measures of a run, each as its running total at the line starts and the end, with the least that is enough."""
+    at = np.append(start, len(data))
+    return [(np.searchsorted(word_bounds(data, bounds)[0], at), least_words)]
+
+
+def _version(text: Column) -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """doc_id, line and lines: runs of 1, 2, 4, ... lines that stand earlier in the corpus too.
+    """doc_id, version, line and lines: runs of lines that stand earlier in the corpus too.
 
-    Lines count from 0. Documents are in the order of doc_id. A run needs
-    ``least_words`` words. Longer runs are covered by overlapping ones.
+    Lines count from 0. Documents are in the order of doc_id. Rows with the same
+    id and text are one document; different texts of one id are documents of their
+    own, told apart by ``version``. A run needs ``least_words`` words. Longer
+    runs are covered by overlapping ones.
     """
-    text = F.coalesce("text", F.lit(""))
-    content = F.col("content")
-    words = F.when(F.trim(content) == "", 0).otherwise(1 + F.length(content) - F.length(F.replace(content, F.lit(" "))))
-    lines = materialize(
-        documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(text, "\n", -1)).alias("line", "content"))
-        .select("doc_id", "line", F.xxhash64("content").alias("content"), words.alias("words")), "lines")
-    runs = materialize(lines.join(_ranked(lines, "content"), "content").drop("content"), "line_runs")
-    found, length = [], 1
-    while not runs.isEmpty():
-        later = (F.struct("doc_id", "line") > F.col("first")) & (F.col("words") >= least_words)
-        found.append(runs.where(later).select("doc_id", "line", F.lit(length).alias("lines")))
-        behind = runs.select("doc_id", (F.col("line") - length).alias("line"), F.col("rank").alias("next"),
-                             F.col("words").alias("next_words"))
-        pairs = runs.drop("first").join(behind, ["doc_id", "line"]).select(
-            "doc_id", "line", F.col("rank").alias("own"), "next", (F.col("words") + F.col("next_words")).alias("words"))
-        runs = materialize(pairs.join(_ranked(pairs, "own", "next"), ["own", "next"]).drop("own", "next"), "line_runs")
-        length *= 2
-    none = lines.select("doc_id", "line", F.lit(0).alias("lines")).limit(0)
-    for part in found:
-        none = none.unionByName(part)
-    return none
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for first, data, bounds in text_slices(batch["text"]):
+                run, row, line, lines = _shortest_runs(data, bounds, least_words)
+                found.append((run, first + row, line, lines))
+            if not found:
+                continue
+            run, row, line, lines = map(np.concatenate, zip(*found))
+            doc, version = (batch[c].to_numpy()[row] for c in ("doc_id", "version"))
+            order = np.lexsort((line, version, doc, run))
+            run, doc, version, line, lines = (x[order] for x in (run, doc, version, line, lines))
+            at = np.arange(len(run))
+            head = np.maximum.accumulate(np.where(np.append(True, run[1:] != run[:-1])[:len(run)], at, 0))
+            repeats = (doc != doc[head]) | (version != version[head]) | (line != line[head])
+            # A run with many copies is sent on once per batch; the others get keys that spread them.
+            key = np.where(repeats, mix(run + (doc + line).astype(np.uint64)), run)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(doc), pa.array(version), pa.array(line.astype(np.int32)),
+                 pa.array(lines.astype(np.int32)), pa.array(repeats)],
+                ["run", "doc_id", "version", "line", "lines", "repeats"])
+
+    runs = documents.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long"), _version(F.col("text")).alias("version"), "text").mapInArrow(
+            find, "run long, doc_id long, version long, line int, lines int, repeats boolean")
+    place = F.when(~F.col("repeats"), F.struct("doc_id", "version", "line"))
+    return (runs.withColumn("first", F.min(place).over(Window.partitionBy("run")))
+            .where(F.col("repeats") | (place > F.col("first"))).select("doc_id", "version", "line", "lines"))
 
 
 @F.arrow_udf(StringType())
@@ -82,12 +114,14 @@ def delete_repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -
     """The documents without later copies of repeated runs of lines; all columns and rows stay.
 
     A text that loses all its lines becomes empty. Null texts and rows without an
-    id stay as they are. Adds ``lines_deleted``.
+    id stay as they are, and rows that repeat a document as a whole are cut like
+    it. Adds ``lines_deleted``.
     """
-    runs = repeated_runs(documents, least_words).groupBy("doc_id").agg(
+    runs = repeated_runs(documents, least_words).groupBy("doc_id", "version").agg(
         F.collect_list("line").alias("_starts"), F.collect_list("lines").alias("_counts"))
     cut = F.size(F.split("text", "\n", -1))
-    joined = documents.join(runs.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left")
+    joined = documents.join(runs.withColumnsRenamed({"doc_id": "_id", "version": "_version"}), (
+        F.col("doc_id") == F.col("_id")) & (_version(F.col("text")) == F.col("_version")), "left")
     kept = _without_lines("text", "_starts", "_counts")
     rows = joined.select(*(F.col(c) for c in documents.columns if c != "lines_deleted"),
                          F.when(F.col("_id").isNull(), F.col("text")).otherwise(kept).alias("_kept"),
