@@ -21,6 +21,9 @@ from .rolling import BYTE_CODES, PrefixHash, mix, text_slices, word_bounds
 
 #: Shorter runs are no copies but the same few words by chance.
 LEAST_WORDS = 5
+#: So many bytes of letters and digits count for a word, as not all scripts set words apart: three Chinese characters.
+WORD_BYTES = 8
+LETTERS = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 
 
 def _shortest_runs(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tuple[np.ndarray, ...]:
@@ -48,7 +51,8 @@ def _shortest_runs(data: np.ndarray, bounds: np.ndarray, least_words: int) -> tu
 def _sizes(data: np.ndarray, bounds: np.ndarray, start: np.ndarray, least_words: int) -> list[tuple[np.ndarray, int]]:
     """Measures of a run, each as its running total at the line starts and the end, with the least that is enough."""
     at = np.append(start, len(data))
-    return [(np.searchsorted(word_bounds(data, bounds)[0], at), least_words)]
+    letters = np.append(0, np.cumsum(LETTERS[data]))
+    return [(np.searchsorted(word_bounds(data, bounds)[0], at), least_words), (letters[at], least_words * WORD_BYTES)]
 
 
 def _version(text: Column) -> Column:
@@ -61,8 +65,8 @@ def repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataF
 
     Lines count from 0. Documents are in the order of doc_id. Rows with the same
     id and text are one document; different texts of one id are documents of their
-    own, told apart by ``version``. A run needs ``least_words`` words. Longer
-    runs are covered by overlapping ones.
+    own, told apart by ``version``. A run needs ``least_words`` words, or letters
+    for as many. Longer runs are covered by overlapping ones.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
