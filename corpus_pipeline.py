@@ -36,9 +36,16 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
-    first = shingles.near_duplicates(documents).where("component_id = doc_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi").select(*documents.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Rows with the same id and text are one document. Those without an id come
+    after all others, each text under a high id of its own while they are compared.
+    """
+    high = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    known = documents.withColumns({"_id": F.col("doc_id"), "doc_id": F.coalesce("doc_id", high)})
+    first = shingles.near_duplicates(known).where("component_id = doc_id").select("doc_id").distinct()
+    kept = known.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.withColumn("doc_id", F.col("_id")).select(*documents.columns)
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
