@@ -146,5 +146,10 @@ def quality_score(model: QualityModel, text: Column) -> Column:
 
 
 def keep_good(documents: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """The documents whose score reaches ``keep_from``, with their columns as they are."""
+    """The documents whose score reaches ``keep_from``, with their columns as they are.
+
+    A model that did not learn from both labels cannot tell documents apart, so all stay.
+    """
+    if not model.log_odds.any():
+        return documents
     return documents.where(quality_score(model, F.col("text")) >= keep_from)

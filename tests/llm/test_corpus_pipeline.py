@@ -1,6 +1,7 @@
 """What the stages of the corpus pipeline keep."""
 
 import corpus_pipeline
+from cohortscore.llm import quality
 
 
 def test_one_row_of_each_document_stays_also_without_an_id(spark):
@@ -10,3 +11,10 @@ def test_one_row_of_each_document_stays_also_without_an_id(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     got = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([(1, a), (None, b), (3, c)], key=str)
+
+
+def test_without_labels_all_documents_stay(spark):
+    documents = spark.createDataFrame([(1, "some text"), (2, "other text"), (3, None)], "doc_id long, text string")
+    for labels in ([], [(9, 1), (10, 0)]):
+        model = quality.fit_quality(documents, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert quality.keep_good(documents, model).count() == 3
