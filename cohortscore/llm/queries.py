@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat, line_runs, merkle, neighbours, packing, pieces, quality, secrets, shingles, suffixes
+from . import (chat, inner_products, line_runs, merkle, neighbours, packing, pieces, quality, secrets, shingles,
+               suffixes)
 
 
 def _tokenizer(name: str) -> str:
@@ -87,6 +88,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def largest_inner_products(spark: SparkSession, base: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector, among all others."""
+    return inner_products.largest_products(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document repeats earlier passages of 100 bytes or more, and a digest of the rest."""
     rows = suffixes.remove_repeats(read_table(spark, base, "documents"))
