@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (chat, inner_products, line_runs, merkle, neighbours, packing, pieces, quality, secrets, shingles,
-               suffixes)
+from . import (chat, inner_products, line_runs, merkle, neighbours, packing, phrases, pieces, quality, secrets,
+               shingles, suffixes)
 
 
 def _tokenizer(name: str) -> str:
@@ -88,6 +88,11 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of two or three words that hold together best, in each language of the documents."""
+    return phrases.collocations(read_table(spark, base, "documents"))
+
+
 def largest_inner_products(spark: SparkSession, base: str) -> DataFrame:
     """The ten vectors with the largest inner product for every hundredth vector, among all others."""
     return inner_products.largest_products(read_table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0)
