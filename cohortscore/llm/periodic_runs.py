@@ -20,19 +20,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..session import materialize
 
 #: A tile holds this many words and the overlap; in high octaves eight times the least period.
-TILE_WORDS = 8_192
+TILE_WORDS = 4_096
 LEAST_REPEATS, LEAST_WORDS = 4, 6
+#: Texts are split and tiles handed on in batches of about so many bytes.
+_BATCH_BYTES = 4_000_000
 
 
-def split_words(text: Column) -> Column:
-    """The words of a text: what lies between spaces, tabs and line breaks; none for a null text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+@F.arrow_udf(StringType())
+def _without_cuts(text: pa.Array, kept: pa.Array, rest: pa.Array) -> pa.Array:
+    """The words in the (start, end) pairs of ``kept`` and from ``rest`` on, joined by single spaces."""
+    out = []
+    for t, pairs, last in zip(text.cast(pa.binary()), kept.to_pylist(), rest.to_pylist()):
+        words = t.as_py().split()
+        if pairs is not None:
+            words = [w for start, end in zip(pairs[::2], pairs[1::2]) for w in words[start:end]] + words[last:]
+        out.append(b" ".join(words))
+    return pa.array(out, pa.binary()).cast(pa.string())
 
 
 def z_function(x: list) -> list[int]:
@@ -63,7 +73,7 @@ def _window_codes(words: np.ndarray, width: int) -> np.ndarray:
 
 
 def tile_fragments(words: np.ndarray, starts: np.ndarray, least: int) -> Iterator[tuple[int, int, int, int]]:
-    """Repetitions with a period from ``least`` up to twice that, in tiles laid end to end.
+    """Repetitions with a period from ``least`` up to twice that, in tiles of word numbers laid end to end.
 
     ``starts`` are the places where tiles begin, and the end of the last. Yields
     the tile's number, the period, and the first and last place (exclusive, from
@@ -102,6 +112,33 @@ def tile_fragments(words: np.ndarray, starts: np.ndarray, least: int) -> Iterato
         yield number, period, a - back - begin, b + ahead[period] - begin
 
 
+def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tiles of each text, for every octave of periods that it has room for.
+
+    ``words`` holds 32-bit numbers, the same for the same word of a text.
+    """
+    names = ["content", "least", "origin", "words"]
+    for batch in batches:
+        rows, size = [], 0
+        for content, text in zip(batch["content"].to_pylist(), batch["text"].cast(pa.binary())):
+            words = text.as_py().split()
+            if len(words) < LEAST_WORDS:
+                continue
+            codes = pa.array(words, pa.binary()).dictionary_encode().indices.to_numpy()
+            least = 1
+            while least * LEAST_REPEATS <= len(codes):
+                step = max(TILE_WORDS, 8 * least)
+                for origin in range(0, len(codes), step):
+                    rows.append((content, least, origin, codes[origin:origin + step + 6 * least].tobytes()))
+                    size += len(rows[-1][-1])
+                    if size > _BATCH_BYTES:
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                        rows, size = [], 0
+                least *= 2
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+
 def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         least = batch["least"].to_numpy()
@@ -109,10 +146,9 @@ def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for octave in np.unique(least):
             rows = np.flatnonzero(least == octave)
-            words = batch["words"].take(pa.array(rows))
-            starts = words.offsets.to_numpy()
-            codes = words.values.to_numpy()[starts[0]:starts[-1]].view(np.uint64)
-            starts = starts.astype(np.int64) - starts[0]
+            tiles = [tile.as_py() for tile in batch["words"].take(pa.array(rows))]
+            starts = np.cumsum([0, *map(len, tiles)]) // 4
+            codes = np.frombuffer(b"".join(tiles), np.int32).astype(np.uint64)
             for number, period, start, stop in tile_fragments(codes, starts, int(octave)):
                 length = starts[number + 1] - starts[number]
                 if stop - start >= (LEAST_REPEATS - 1) * period or start == 0 or stop + period == length:
@@ -124,23 +160,6 @@ def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["content", "period", "start", "stop"])
 
 
-def _fragments(texts: DataFrame) -> DataFrame:
-    """content, period, start and stop of what each tile of the texts finds; ``texts`` has content and words."""
-    coded = texts.select("content", F.size("words").alias("n"),
-                         F.transform("words", lambda w: F.xxhash64(w)).alias("words")).where(F.col("n") >= LEAST_WORDS)
-    binary_digits = F.length(F.bin(F.floor(F.col("n") / LEAST_REPEATS)))
-    octaves = F.explode(F.sequence(F.lit(0), binary_digits - 1))
-    by_octave = (coded.select("*", octaves.alias("octave"))
-                 .withColumn("least", F.pow(F.lit(2), F.col("octave")).cast("int"))
-                 .withColumn("step", F.greatest(F.lit(TILE_WORDS), F.col("least") * 8)))
-    tiles = F.transform(
-        F.sequence(F.lit(0), F.floor((F.col("n") - 1) / F.col("step")).cast("int")),
-        lambda k: F.struct((k.cast("long") * F.col("step")).alias("origin"),
-                           F.slice("words", k * F.col("step") + 1, F.col("step") + F.col("least") * 6).alias("words")))
-    return (by_octave.select("content", "least", F.inline(tiles))
-            .mapInArrow(_solve_tiles, "content binary, period long, start long, stop long"))
-
-
 def _stitched_runs(fragments: DataFrame) -> DataFrame:
     """content, start, length and period of whole runs; equal texts share their fragments."""
     in_order = Window.partitionBy("content", "period").orderBy("start", "stop")
@@ -166,25 +185,22 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     content = F.unhex(F.md5(text.cast("binary")))
-    runs = _stitched_runs(_fragments(documents.select(content.alias("content"), split_words(text).alias("words"))))
+    tiles = documents.select(content.alias("content"), text.alias("text")).mapInArrow(
+        _cut_tiles, "content binary, least long, origin long, words binary")
+    runs = _stitched_runs(tiles.mapInArrow(_solve_tiles, "content binary, period long, start long, stop long"))
     # The words between the cuts: where a cut begins beyond the furthest end of all cuts before it.
     cuts = runs.withColumns({"cut": F.col("start") + F.col("period"), "end": F.col("start") + F.col("length")})
     before = Window.partitionBy("content").orderBy("cut", "end").rowsBetween(Window.unboundedPreceding, -1)
     gaps = cuts.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
-    gap = F.when(F.col("cut") > F.col("reached"),
-                 F.struct((F.col("reached") + 1).cast("int").alias("start"),
-                          (F.col("cut") - F.col("reached")).cast("int").alias("n")))
+    gap = F.when(F.col("cut") > F.col("reached"), F.array("reached", "cut"))
     by_text = gaps.groupBy("content").agg(
         F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"),
-        F.sort_array(F.collect_list(gap)).alias("gaps"), (F.max("end") + 1).cast("int").alias("rest"))
+        F.flatten(F.sort_array(F.collect_list(gap))).alias("kept"), F.max("end").alias("rest"))
     by_text = materialize(by_text, "periodic_runs")
 
-    kept = [c for c in documents.columns if c not in ("runs", "collapsed")]
-    rows = documents.select(F.struct(*kept).alias("row"), content.alias("content"), split_words(text).alias("words"))
-    left = F.concat(F.flatten(F.transform("gaps", lambda g: F.slice("words", g["start"], g["n"]))),
-                    F.slice("words", F.col("rest"), F.size("words")))
+    columns = [c for c in documents.columns if c not in ("runs", "collapsed")]
+    rows = documents.select(F.struct(*columns).alias("row"), content.alias("content"), text.alias("text"))
     no_runs = F.array().cast(by_text.schema["runs"].dataType)
-    collapsed = F.array_join(F.when(F.col("rest").isNull(), F.col("words")).otherwise(left), " ")
     return (rows.join(by_text, "content", "left")
-            .select("row", F.coalesce("runs", no_runs).alias("runs"), collapsed.alias("collapsed"))
+            .select("row", F.coalesce("runs", no_runs).alias("runs"), _without_cuts("text", "kept", "rest").alias("collapsed"))
             .select("row.*", "runs", "collapsed"))
