@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from .text import PLAIN_NUMBER, strip_ws
 
+_END = "end of value"
+
 
 def parse(text: Column) -> Column:
     """JSON text to VARIANT; null when the text is not exactly one valid JSON value.
 
-    The parser stops after the first value, so the text is read as the only item
-    of a list, where anything behind it is an error.
+    The parser stops after the first value. So the text is read as the first of two
+    items of a list, and the known second item must come right behind it.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(items, "$[1]", "string") == _END) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def path(v: Column, p: str, type_: str | None = None) -> Column:
@@ -75,14 +78,13 @@ def array_items(v: Column) -> Column:
 def join_item_texts(items: Column, sep: str, skip_textless: bool = False) -> Column:
     """Join the ``text`` members of the object items of an array, skipping other items.
 
-    An object item without a ``text`` key reads as ``N/A`` (or is skipped with
-    ``skip_textless``); one whose text is JSON null contributes an empty label.
+    An object item whose text is absent or null reads as ``N/A``, or is skipped with
+    ``skip_textless``.
     """
-    objs = F.filter(items, lambda x: is_object(x))
+    texts = F.transform(F.filter(items, lambda x: is_object(x)), lambda x: F.try_variant_get(x, "$.text", "string"))
     if skip_textless:
-        objs = F.filter(objs, lambda x: has_key(x, "$.text"))
-    texts = F.transform(objs, lambda x: F.when(~has_key(x, "$.text"), F.lit("N/A"))
-                        .otherwise(F.coalesce(F.try_variant_get(x, "$.text", "string"), F.lit(""))))
+        texts = F.filter(texts, lambda t: t.isNotNull())
+    texts = F.transform(texts, lambda t: F.coalesce(t, F.lit("N/A")))
     return F.when(F.size(texts) > 0, F.array_join(texts, sep))
 
 

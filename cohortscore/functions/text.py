@@ -22,9 +22,9 @@ def is_plain_number(c: Column) -> Column:
 
 
 def to_number(c: Column) -> Column:
-    """The trimmed text as a double when it is a plain decimal number, else null."""
+    """The trimmed text as a double when it is a plain decimal number that a double can hold, else null."""
     s = strip_ws(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    return F.when(s.rlike(PLAIN_NUMBER), finite(s.try_cast("double")))
 
 
 def finite(c: Column) -> Column:

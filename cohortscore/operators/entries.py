@@ -77,6 +77,17 @@ def latest_by_key(df: DataFrame, key: str = "entry_id", order: tuple[str, ...] =
     return df.groupBy(key).agg(row).select(key, "_row.*")
 
 
+def repeated_versions(entries: DataFrame) -> DataFrame:
+    """The pivot of every distinct fetch of those entries that were fetched more than once.
+
+    Entries fetched once, by far the most, are left out before any value is looked at.
+    """
+    fetches = entries.select("entry_id", "fetched_at").distinct()
+    repeated = fetches.groupBy("entry_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return (pivot_fields(entries.join(repeated, "entry_id", "left_semi"))
+            .dropDuplicates(["entry_id", "fetched_at"]))
+
+
 def field_pivot(entries: DataFrame) -> DataFrame:
     """Latest fetch of each entry with one raw text column per configured field."""
     piv = latest_by_key(pivot_fields(entries))
@@ -196,8 +207,8 @@ def decode_date(p: Parsed) -> Column:
 
 
 def decode_text(p: Parsed) -> Column:
-    """``data`` as text; JSON null, absent or unparseable is ``N/A``."""
-    return F.when(p.data.isNotNull() & ~J.is_json_null(p.data), J.as_text(p.data)).otherwise(F.lit(NA))
+    """``data`` as text, null when it is a JSON null; absent or unparseable is ``N/A``."""
+    return F.when(p.data.isNull(), F.lit(NA)).when(~J.is_json_null(p.data), J.as_text(p.data))
 
 
 _NUMERIC_COLS = [field_column(C.FIELD_ID_BY_COLUMN[n]) for n in C.NUMERIC_FIELDS]
@@ -219,8 +230,8 @@ def latest_pivot(entries: DataFrame) -> DataFrame:
     return latest_by_key(pivot_fields(entries))
 
 
-def candidates_from_pivot(piv: DataFrame) -> DataFrame:
-    """Typed candidate rows from the latest-fetch pivot."""
+def candidates_from_pivot(piv: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed candidate rows from the latest-fetch pivot, with its columns in ``keep`` beside them."""
     num = parse_columns(decode_numbers(piv), _TEXT_COLS)
     invalid = F.filter(
         F.array(*[F.when(F.col(f"{n}__state") != "ok", F.lit(n)) for n in C.NUMERIC_FIELDS]),
@@ -252,6 +263,7 @@ def candidates_from_pivot(piv: DataFrame) -> DataFrame:
         decode_text(p("workforce")).alias("workforce"),
         invalid.alias("invalid_metrics"),
         junk.alias("junk_metrics"),
+        *keep,
     )
 
 
@@ -281,17 +293,34 @@ def number_states(entries: DataFrame) -> DataFrame:
                           f"stack({len(C.NUMERIC_FIELDS)}, {stack}) as (metric, value, state)")
 
 
+#: Pages whose entries are counted together before pages are told apart.
+PAGES_PER_GROUP = 4_096
+
+
+def page_offsets(per_page: DataFrame, page: str = "page_no", n: str = "n") -> DataFrame:
+    """``offset``: how many entries stand on all earlier pages, for each page and its number of entries.
+
+    Groups of pages are summed up first, so no task orders more than one row per
+    group or the pages of one group.
+    """
+    grouped = per_page.select(page, n, F.floor(F.col(page) / PAGES_PER_GROUP).alias("_group"))
+    totals = grouped.groupBy("_group").agg(F.sum(n).alias("_total"))
+    starts = totals.select("_group", (F.sum("_total").over(Window.orderBy("_group")) - F.col("_total")).alias("_start"))
+    in_group = F.sum(n).over(Window.partitionBy("_group").orderBy(page)) - F.col(n)
+    return grouped.withColumn("_before", in_group).join(starts, "_group").select(
+        page, (F.col("_start") + F.col("_before")).alias("offset"))
+
+
 def with_list_pos(df: DataFrame, page: str = "page_no", slot: str = "page_pos") -> DataFrame:
     """Add ``list_pos``: the 0-based rank of (page, slot) over the whole list.
 
-    Rows on earlier pages are counted per page (one row per page), offsets are
-    a running sum over that small table, and the rank inside a page is a
-    window over one page only.
+    The rank inside a page is a window over that page only; the entries of earlier
+    pages are added to it.
     """
-    per_page = df.groupBy(page).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_page.select(page, (F.sum("_n").over(Window.orderBy(page)) - F.col("_n")).alias("_offset"))
+    per_page = df.groupBy(page).agg(F.count(F.lit(1)).alias("n"))
+    offsets = page_offsets(per_page, page).withColumnRenamed("offset", "_offset")
     in_page = F.rank().over(Window.partitionBy(page).orderBy(slot)) - 1
-    return (df.join(F.broadcast(offsets), page)
+    return (df.join(offsets, page)
             .withColumn("list_pos", (F.col("_offset") + in_page).cast("long")).drop("_offset"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions import dates as D
 from ..functions.text import strip_ws, to_number
+from .guards import require_rows
 
 
 def numeric_coerce(exemplars: DataFrame) -> DataFrame:
@@ -59,8 +60,10 @@ def training_cohorts(exemplars: DataFrame) -> DataFrame:
             .where(F.col("stage").isNotNull()))
 
 
-def staged_wide(exemplars: DataFrame) -> DataFrame:
-    """Staged exemplars with the sixteen metrics as cleaned numeric columns (model names).
+def wide_metrics(exemplars: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every exemplar with its stage (null for other rounds) and the sixteen metrics as numbers (model names).
+
+    Columns named in ``keep`` stay; ``_ev`` among them is the evaluation date.
 
     Dates are parsed in a first projection and differenced in a second, so each
     text is parsed once and each generated method stays small.
@@ -78,8 +81,29 @@ def staged_wide(exemplars: DataFrame) -> DataFrame:
         else:
             c = to_number(F.col(m.training_column))
         cols.append(c.cast("double").alias(m.name))
-    return (dated.select("row_ord", stage_of(F.col("last_funding_type")).alias("stage"), *cols)
-            .where(F.col("stage").isNotNull()))
+    return dated.select("row_ord", stage_of(F.col("last_funding_type")).alias("stage"), *keep, *cols)
+
+
+def staged_wide(exemplars: DataFrame) -> DataFrame:
+    """The exemplars of a calibration stage with their sixteen metrics."""
+    return wide_metrics(exemplars).where(F.col("stage").isNotNull())
+
+
+def typed_exemplars(exemplars: DataFrame) -> DataFrame:
+    """One typed row per line of the training file, other rounds included.
+
+    ``null_columns`` and ``blank_columns`` name the file's columns whose text is
+    null, or empty after trimming.
+    """
+    def named(test) -> Column:
+        texts = [F.when(test(F.col(c).cast("string")), F.lit(c)) for c in exemplars.columns]
+        return F.array_compact(F.array(*texts))
+
+    marked = exemplars.select("*", named(lambda c: c.isNull()).alias("null_columns"),
+                              named(lambda c: strip_ws(c) == "").alias("blank_columns"))
+    typed = wide_metrics(marked, ("company_name", "_ev", "null_columns", "blank_columns"))
+    return typed.select("row_ord", "company_name", "stage", F.col("_ev").alias("evaluated_on"), *C.METRIC_NAMES,
+                        "null_columns", "blank_columns")
 
 
 def to_long(wide: DataFrame, keys: list[str], value_name: str = "value",
@@ -130,10 +154,7 @@ def training_file_audit(exemplars: DataFrame) -> DataFrame:
 def require_usable_numeric(audit: DataFrame) -> DataFrame:
     """Fail when no numeric column of the training file has a usable value.
 
-    The check is a scalar subquery over the one-row total, evaluated once.
+    An empty file fails too.
     """
-    total_ok = (audit.where(F.col("column_name").isin(*C.TRAINING_NUMERIC_COLUMNS))
-                .agg(F.coalesce(F.sum("n_ok"), F.lit(0)).alias("ok")))
-    guard = F.when(total_ok.select("ok").scalar() > 0, F.lit(True)).otherwise(
-        F.raise_error(F.lit("no usable numeric column in the training file")))
-    return audit.where(guard)
+    usable = audit.where(F.col("column_name").isin(*C.TRAINING_NUMERIC_COLUMNS) & (F.col("n_ok") > 0))
+    return require_rows(audit, usable, "no usable numeric column in the training file")

@@ -8,12 +8,11 @@ count is the mean of the two middle values. These are the formulas of NumPy
 and pandas; Spark's built-in ``percentile`` computes ``(1-t)·a + t·b``, which
 can differ in the last bit and so flip a value that is later rounded.
 
-Scale: values are first counted per (group, value) with partial aggregation,
-so repeated values collapse map-side and a group holding a third of all rows
-becomes one row per distinct value before the shuffle. Running counts over
-each group's distinct values (a sort-based window that spills) locate the two
-values around each target position, and one more grouped aggregate picks
-them. Nothing is collected into memory per group.
+Scale: values are first counted per (group, value) with partial aggregation, so
+repeated values collapse map-side. A group's distinct values are then dealt to
+ranges of about equal size and counted, which tells the ranges that hold a wanted
+rank. Only the values of those ranges are put in order, each range by itself, so no
+task orders a whole group.
 """
 
 from __future__ import annotations
@@ -24,6 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: Ranges that a group's distinct values are dealt to.
+RANGES = 64
+
 
 def _lerp(a: Column, b: Column, t: Column) -> Column:
     diff = b - a
@@ -34,28 +36,45 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
                     names: Sequence[str]) -> DataFrame:
     """One row per group with a column per quantile (``names``) and ``n``, the non-null count.
 
-    Groups without a non-null value are absent.
+    Groups without a non-null value are absent; null keys form groups too.
     """
     counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counted.select(*keys, F.col(value).alias("_v"), "_c",
-                            F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(whole).alias("_n"))
-    # A distinct value covers the 0-based ranks [_cum - _c, _cum - 1].
-    first = F.col("_cum") - F.col("_c")
-    last = F.col("_cum") - 1
+               .groupBy(F.struct(*keys).alias("_key"), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    # Reading the counts here too keeps the plan equal to the one below, so Spark runs it once.
+    borders = counted.where(F.col("_c") > 0).groupBy("_key").agg(
+        F.percentile_approx("_v", [i / RANGES for i in range(1, RANGES)], 1_000).alias("_borders"))
+    ranged = counted.join(borders, "_key").select(
+        "_key", "_v", "_c", F.size(F.filter("_borders", lambda b: b < F.col("_v"))).alias("_range"))
+
+    # The 0-based ranks of a range start at _before; a quantile lies between the ranks k and k + 1.
+    sizes = ranged.groupBy("_key", "_range").agg(F.sum("_c").alias("_size"))
+    group = Window.partitionBy("_key")
+    sizes = sizes.select("_key", "_range", "_size", F.sum("_size").over(group).alias("_n"),
+                         (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_before"))
+
+    def rank(q: float) -> Column:
+        return (F.col("_n") - 1).cast("double") * F.lit(float(q))
+
+    def held(k: Column, first: Column, size: Column) -> Column:
+        return (k >= first) & (k < first + size)
+
+    def next_rank(q: float) -> Column:
+        return F.least(F.floor(rank(q)) + 1, F.col("_n") - 1)
+
+    wanted = F.lit(False)
+    for q in qs:
+        for k in (F.floor(rank(q)), next_rank(q)):
+            wanted = wanted | held(k, F.col("_before"), F.col("_size"))
+    in_range = Window.partitionBy("_key", "_range").orderBy("_v")
+    ranked = ranged.join(sizes.where(wanted), ["_key", "_range"]).select(
+        "_key", "_v", "_c", "_n", (F.col("_before") + F.sum("_c").over(in_range) - F.col("_c")).alias("_first"))
+
     aggs = [F.first("_n").alias("n")]
     for i, q in enumerate(qs):
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
-        k = F.floor(pos)
-        k1 = F.least(k + 1, F.col("_n") - 1)
-        aggs += [
-            F.max(F.when((first <= k) & (k <= last), F.col("_v"))).alias(f"_a{i}"),
-            F.max(F.when((first <= k1) & (k1 <= last), F.col("_v"))).alias(f"_b{i}"),
-            F.first(pos - k).alias(f"_t{i}"),
-        ]
-    picked = ranked.groupBy(*keys).agg(*aggs)
+        aggs += [F.max(F.when(held(k, F.col("_first"), F.col("_c")), F.col("_v"))).alias(f"_{side}{i}")
+                 for side, k in (("a", F.floor(rank(q))), ("b", next_rank(q)))]
+        aggs.append(F.first(rank(q) - F.floor(rank(q))).alias(f"_t{i}"))
+    picked = ranked.groupBy("_key").agg(*aggs)
     outs = []
     for i, (q, name) in enumerate(zip(qs, names)):
         a, b, t = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_t{i}")
@@ -64,4 +83,4 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
         else:
             val = F.when(t == 0, a).otherwise(_lerp(a, b, t))
         outs.append(val.alias(name))
-    return picked.select(*keys, "n", *outs)
+    return picked.select("_key.*", "n", *outs)

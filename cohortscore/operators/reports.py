@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 from .. import config as C
 from ..functions.dates import ordinal_date_label
 from ..functions.text import fixed_decimals, round_half_even, strip_ws
-from .entries import investor_mentions
+from .entries import CANDIDATE_COLUMNS, investor_mentions
+from .guards import require_rows
 from .quantiles import exact_quantiles
 
 RULES = C.DEFAULT.rules
@@ -27,19 +28,50 @@ def threshold_cohort(scores: DataFrame, rules: C.ScoringRules = RULES) -> DataFr
     """Candidates whose trimmed, lower-cased round is a threshold label; fails when empty."""
     label = F.lower(strip_ws(F.col("last_round")))
     cohort = scores.where(label.isin(*rules.threshold_cohort_labels))
-    n = cohort.agg(F.count(F.lit(1)).alias("n"))
-    guard = F.when(n.select("n").scalar() > 0, F.lit(True)).otherwise(
-        F.raise_error(F.lit("the threshold cohort is empty")))
-    return cohort.where(guard)
+    return require_rows(cohort, cohort, "the threshold cohort is empty")
 
 
-def score_distribution(cohort: DataFrame, score: str = "score", variable: str = "score") -> DataFrame:
-    """Min, p5, p25, median, p75, p95 and max of the non-null scores (exact, interpolated)."""
-    names = ["p5", "p25", "median", "p75", "p95"]
-    keyed = cohort.select(F.lit(variable).alias("variable"), F.col(score).cast("double").alias("_s"))
-    q = exact_quantiles(keyed, ["variable"], "_s", list(QUANTILES), names)
-    ext = keyed.groupBy("variable").agg(F.min("_s").alias("min"), F.max("_s").alias("max"))
-    return q.join(ext, "variable").select("variable", "min", *names, "max")
+def score_threshold(cohort: DataFrame, score: str = "score") -> float | None:
+    """The cohort's 75th-percentile score, or None when every score is null."""
+    keyed = cohort.select(F.lit("score").alias("variable"), F.col(score).cast("double").alias("value"))
+    row = exact_quantiles(keyed, ["variable"], "value", [0.75], ["p75"]).first()
+    return None if row is None else row["p75"]
+
+
+#: What a candidate's total is made of beside the points of its metrics.
+EXTRA_POINTS = ("location_bonus", "business_model_bonus", "workforce_penalty", "oversize_penalty",
+                "small_company_penalty")
+
+
+def score_distribution(cohort: DataFrame) -> DataFrame:
+    """Min, p5, p25, median, p75, p95 and max of the score and everything that makes it up.
+
+    ``cohort`` has the score, the points of every metric and the columns in ``EXTRA_POINTS``.
+    """
+    columns = ["score", *(f"pts__{m}" for m in C.METRIC_NAMES), *EXTRA_POINTS]
+    return column_distribution(cohort, columns, ["score", *C.METRIC_NAMES, *EXTRA_POINTS])
+
+
+def raw_score_columns(scored: DataFrame, flags: DataFrame) -> DataFrame:
+    """row_id and the 23 raw scores on the scale of the raw-score report, zero to ten for metrics.
+
+    ``flags`` holds each candidate's watch-list flag. A metric without points has no
+    raw score either.
+    """
+    metrics = [F.when(F.col(f"pts__{m}").isNotNull(), F.col(f"raw__{m}") * 10.0).alias(m) for m in C.METRIC_NAMES]
+    extra = [(F.col("location_penalty") / 10).alias("location_penalty"), *EXTRA_POINTS]
+    return (scored.select("row_id", *metrics, *extra)
+            .join(flags.select("row_id", F.col("raw").alias("investor_flag")), "row_id"))
+
+
+RAW_SCORES = (*C.METRIC_NAMES, "location_bonus", "location_penalty", "business_model_bonus", "workforce_penalty",
+              "oversize_penalty", "small_company_penalty", "investor_flag")
+
+
+def raw_score_thresholds(raw_scores: DataFrame) -> DataFrame:
+    """The 75th percentile of each raw score; one without any value gives no row."""
+    long = raw_scores.select(*RAW_SCORES).unpivot([], list(RAW_SCORES), "variable", "value")
+    return exact_quantiles(long, ["variable"], "value", [0.75], ["p75"]).select("variable", "p75")
 
 
 def column_distribution(cohort: DataFrame, columns: list[str], labels: list[str] | None = None) -> DataFrame:
@@ -70,11 +102,6 @@ def approx_score_distribution(cohort: DataFrame, score: str = "score", variable:
         F.col("max").cast("double"))
 
 
-def threshold_value(distribution: DataFrame) -> Column:
-    """The cohort's 75th-percentile score as a scalar subquery column."""
-    return distribution.select("p75").scalar()
-
-
 def band_col(score: Column, threshold: Column, rules: C.ScoringRules = RULES) -> Column:
     return (F.when(score.isNull(), F.lit("BAD"))
             .when(score >= threshold, F.lit("GOOD"))
@@ -174,21 +201,24 @@ def headline_metrics(scores: DataFrame, threshold: Column, run_date: str, score:
         F.lit(run_date).alias("last_updated"))
 
 
-def high_scorers_by_round(scores: DataFrame, threshold: Column, score: str = "score") -> DataFrame:
-    """Candidates at or above the threshold by recoded round, plus a TOTAL row."""
+def high_scorer_counts(scores: DataFrame, threshold: Column, score: str = "score") -> DataFrame:
+    """Candidates at or above the threshold by recoded round."""
     lab = F.col("last_round")
     recoded = (F.when(lab.isin("N/A", ""), F.lit("Unknown/Not Specified"))
                .when(lab == "VENTURE_UNKNOWN", F.lit("SERIES_A")).otherwise(lab))
     high = scores.where((F.col(score) >= threshold) & lab.isNotNull()).select(recoded.alias("label"))
-    counts = high.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    return high.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def high_scorers_by_round(counts: DataFrame) -> DataFrame:
+    """The counts by round, plus a TOTAL row."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")).select(F.lit("TOTAL").alias("label"), "n")
     return counts.unionByName(total)
 
 
 def round_counts_document(by_round: DataFrame, threshold: Column, run_date: str) -> DataFrame:
-    """One-row document: the counts as a map, the total and the threshold."""
-    body = by_round.where(F.col("label") != "TOTAL")
-    return body.agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("companies_above_75th_by_last_round"),
+    """One-row document: the counts as a map, their total and the threshold; ``by_round`` has no total row."""
+    return by_round.agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("companies_above_75th_by_last_round"),
                     F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_high_scoring_companies")).select(
         "companies_above_75th_by_last_round", "total_high_scoring_companies",
         threshold.alias("normalized_score_75th_percentile_threshold"), F.lit(run_date).alias("last_updated"))
@@ -228,6 +258,38 @@ def report_date_stamp(locations: DataFrame) -> DataFrame:
     return locations.select("org_id", "looked_up_at", ordinal_date_label(F.col("looked_up_at")).alias("label"))
 
 
+def score_movements(versions: DataFrame) -> DataFrame:
+    """One row per version of a candidate but its first: the score before and after, and what changed.
+
+    ``versions`` has the candidate columns, fetched_at and score. ``changed`` names the
+    columns whose values differ from the version before, in their usual order.
+    """
+    columns = [c for c in CANDIDATE_COLUMNS if c not in ("row_id", "invalid_metrics")]
+    before = Window.partitionBy("row_id").orderBy("fetched_at")
+    rows = versions.select("row_id", "fetched_at", "score", F.struct(*columns).alias("now")).withColumn(
+        "before", F.lag(F.struct("fetched_at", "score", "now")).over(before)).where(F.col("before").isNotNull())
+    changed = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.now.{c}")), F.lit(c)) for c in columns]
+    return rows.select("row_id", "fetched_at", F.col("before.fetched_at").alias("previous_fetched_at"),
+                       F.col("before.score").alias("previous_score"), "score",
+                       (F.col("score") - F.col("before.score")).alias("score_change"),
+                       F.array_compact(F.array(*changed)).alias("changed"))
+
+
+def firm_portfolios(firms: DataFrame, matches: DataFrame, scores: DataFrame, threshold: Column) -> DataFrame:
+    """For each firm the candidates it is connected to: how many, how many score high, and the best.
+
+    ``matches`` has each (row_id, firm_row_id) once. Firms without connections stay.
+    """
+    best = F.max_by(F.struct("score", "row_id"), F.when(
+        F.col("score").isNotNull(), F.struct(F.col("score"), (-F.col("row_id")).alias("first"))))
+    totals = matches.join(scores.select("row_id", "score"), "row_id").groupBy("firm_row_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("score") >= threshold).alias("high"), best.alias("best"))
+    return firms.select(F.col("row_id").alias("firm_row_id"), "name", "status").join(totals, "firm_row_id", "left").select(
+        "firm_row_id", "name", "status", F.coalesce("n", F.lit(0)).alias("n_candidates"),
+        F.coalesce("high", F.lit(0)).alias("n_high"), F.col("best.score").alias("best_score"),
+        F.col("best.row_id").alias("best_row_id"))
+
+
 def official_report(candidates: DataFrame, scores: DataFrame, explanations: DataFrame,
                     connections: DataFrame) -> DataFrame:
     """Identity, score rounded to 2 places, explanation, status, investors and connections."""
@@ -252,7 +314,9 @@ def subscore_report(full: DataFrame) -> DataFrame:
     return full.select(*cols)
 
 
-def raw_score_report(full: DataFrame) -> DataFrame:
-    """Identity columns and every raw score on a zero-to-ten scale."""
-    return full.select("row_id", "org_id", "name", "website",
-                       *[(F.col(f"raw__{m.name}") * 10.0).alias(f"{m.label} Raw Score") for m in C.METRICS])
+def raw_score_report(candidates: DataFrame, raw_scores: DataFrame) -> DataFrame:
+    """Identity columns and all 23 raw scores."""
+    labels = {m.name: f"{m.label} Raw Score" for m in C.METRICS}
+    labels |= {c: f"{c.replace('_', ' ').title()} Raw Score" for c in RAW_SCORES if c not in labels}
+    return (candidates.select("row_id", "org_id", "name", "website")
+            .join(raw_scores.select("row_id", *[F.col(c).alias(labels[c]) for c in RAW_SCORES]), "row_id"))

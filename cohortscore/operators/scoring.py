@@ -265,7 +265,7 @@ def small_company_penalty_col(rules: C.ScoringRules = RULES) -> Column:
 
 def full_scores(candidates: DataFrame, model: DataFrame, rules: C.ScoringRules = RULES) -> DataFrame:
     """The whole scorer: points, bonuses, penalties, gating, totals and normalised score."""
-    df = scored_metrics(candidates, model, )
+    df = scored_metrics(candidates, model)
     df = df.select(
         "*",
         gate_reason_col(F.col("last_round")).alias("gate_reason"),
@@ -295,6 +295,37 @@ def full_scores(candidates: DataFrame, model: DataFrame, rules: C.ScoringRules =
     )
 
 
+def extra_points(scored: DataFrame) -> DataFrame:
+    """Add the bonuses and penalties that come on top of the metrics' points."""
+    return scored.withColumns({
+        "location_bonus": location_bonus_col(F.col("hq_country")),
+        "location_penalty": location_penalty_col(F.col("hq_country")),
+        "business_model_bonus": business_model_bonus_col(F.col("business_model")),
+        "workforce_penalty": workforce_penalty_col(F.col("workforce")),
+        "oversize_penalty": oversize_penalty_col(), "small_company_penalty": small_company_penalty_col()})
+
+
+def points_and_score(scored: DataFrame) -> list[Column]:
+    """The sum of the metrics' points, the denominator and the score they give."""
+    return [_sum([F.col(f"pts__{m}") for m in M]).alias("points"), F.col("possible"), simple_score_col().alias("score")]
+
+
+def score_exemplars(exemplars: DataFrame, model: DataFrame) -> DataFrame:
+    """Known-good companies scored like candidates of their stage.
+
+    ``exemplars`` has row_ord, stage and the sixteen metrics as numbers. A null value
+    scores 0 and counts as null, never as unreadable.
+    """
+    no_funding = F.col("last_funding").isNull() | (F.col("last_funding") == 0)
+    df = exemplars.join(F.broadcast(model_row(model)), "stage").withColumns({
+        "junk_metrics": F.array().cast("array<string>"),
+        "x__last_funding": F.when((F.col("stage") == "SEED") & no_funding, F.col("total_raised"))
+        .otherwise(F.col("last_funding"))})
+    df = weighted_points(raw_scores(df))
+    df = df.select("*", *missing_cols())
+    return df.select("*", possible_col().alias("possible"))
+
+
 def investor_flag(candidates: DataFrame, tiers: DataFrame) -> DataFrame:
     """Raw watch-list flag per candidate: -100 for a tier-1 investor, else -1 for tier 2, else 0.
 

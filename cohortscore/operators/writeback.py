@@ -47,6 +47,27 @@ def writeback_rows(official: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def reconcile(rows: DataFrame, store: DataFrame, score_field: int = C.SCORE_FIELD_ID) -> DataFrame:
+    """State of each (entity, field) that a write-back targets: ``missing``, ``outdated`` or ``current``.
+
+    Each distinct value is counted among the new and the stored ones; a field is
+    current when every value occurs once on both sides. Scores are the same when
+    their numbers are, all other texts when they are equal exactly.
+    """
+    number = F.when(F.col("field_id") == score_field, to_number(F.col("value")))
+    same = F.struct(number.alias("number"), F.when(number.isNull(), F.col("value")).alias("text")).alias("same")
+    keys = ("entity_id", "field_id", same)
+    new = rows.select("entity_id", "field_id", "value").distinct().select(*keys, F.lit(1).alias("new"), F.lit(0).alias("stored"))
+    stored = store.select(*keys, F.lit(0).alias("new"), F.lit(1).alias("stored"))
+    values = new.unionByName(stored).groupBy("entity_id", "field_id", "same").agg(
+        F.sum("new").alias("new"), F.sum("stored").alias("stored"))
+    fields = values.groupBy("entity_id", "field_id").agg(
+        F.sum("new").alias("n_new"), F.sum("stored").alias("n_stored"),
+        F.bool_and((F.col("new") == 1) & (F.col("stored") == 1)).alias("equal"))
+    status = F.when(F.col("n_stored") == 0, "missing").when(F.col("equal"), "current").otherwise("outdated")
+    return fields.where(F.col("n_new") > 0).select("entity_id", "field_id", "n_new", "n_stored", status.alias("status"))
+
+
 def single_value_targets(store: DataFrame, field_id: int = C.SCORE_FIELD_ID) -> DataFrame:
     """New score per entity: the greatest stored value that reads as a number."""
     return (store.where(F.col("field_id") == field_id)

@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports as R
 from ..operators import writeback as W
 from ..operators import locations as L
 from ..session import materialize, work_path
-from ..sources.files import csv_sink, json_sink
+from ..sources.files import csv_sink, json_sink, small_csv_sink
+from ..sources.published import publish
 from . import queries as Q
 
 
@@ -56,32 +57,26 @@ def publish_score_reports(spark: SparkSession, base: str) -> DataFrame:
     Returns one row per written output with its path and row count.
     """
     run = _final_run(spark, base)
-    official = materialize(Q.official_report_table(run), "official_report_table")
-    enriched = R.location_enrich(run.top, L.current_locations(run.table("org_locations")))
+    enriched = materialize(R.location_enrich(run.top, L.current_locations(run.table("org_locations"))), "enriched")
     run_date = dt.date.today().isoformat()
-    by_round = R.high_scorers_by_round(run.simple, run.threshold)
+    high = R.high_scorer_counts(run.simple, run.threshold)
     outputs = {
-        "score_distribution": (run.distribution, "csv", True),
-        "subscore_report": (R.subscore_report(run.full), "csv", False),
-        "raw_score_report": (R.raw_score_report(run.full), "csv", False),
-        "official_report": (official, "csv", False),
-        "city_counts": (R.value_counts(enriched, "city"), "csv", True),
-        "state_counts": (R.value_counts(enriched, "state"), "csv", True),
-        "investor_counts": (R.investor_counts(run.candidates, run.top), "csv", True),
-        "headline_metrics": (R.headline_metrics(run.simple, run.threshold, run_date), "json", True),
-        "high_scorers_by_round": (R.round_counts_document(by_round, run.threshold, run_date), "json", True),
+        "score_distribution": (run.distribution, small_csv_sink),
+        "subscore_report": (R.subscore_report(run.full), csv_sink),
+        "raw_score_report": (R.raw_score_report(run.candidates, run.raw_scores), csv_sink),
+        "official_report": (Q.official_report_table(run), csv_sink),
+        "city_counts": (R.value_counts(enriched, "city"), small_csv_sink),
+        "state_counts": (R.value_counts(enriched, "state"), small_csv_sink),
+        "investor_counts": (R.investor_counts(run.candidates, run.top), small_csv_sink),
+        "headline_metrics": (R.headline_metrics(run.simple, run.threshold, run_date), json_sink),
+        "high_scorers_by_round": (R.round_counts_document(high, run.threshold, run_date), json_sink),
     }
-    root = work_path(spark, "reports")
     rows = []
-    for name, (df, kind, small) in outputs.items():
-        path = f"{root}/{name}"
-        out = materialize(df, f"{name}_table")
-        if kind == "csv":
-            csv_sink(out, path, single_file=small)
-        else:
-            json_sink(out, path)
-        rows.append((name, kind, path, out.count()))
-    return spark.createDataFrame(rows, "report string, format string, path string, n_rows long")
+    for name, (report, sink) in outputs.items():
+        counted = Observation(name)
+        path = publish(spark, name, report.observe(counted, F.count(F.lit(1)).alias("n")), sink)
+        rows.append((name, path, counted.get["n"]))
+    return spark.createDataFrame(rows, "report string, path string, n_rows long")
 
 
 def writeback_change_set(spark: SparkSession, base: str) -> DataFrame:

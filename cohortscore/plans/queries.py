@@ -27,7 +27,8 @@ from ..operators import writeback as W
 from functools import cached_property
 
 from ..session import materialize, work_path
-from ..sources.files import csv_sink, json_sink
+from ..sources.files import csv_sink, json_sink, small_csv_sink
+from ..sources.published import publish
 from ..sources.tables import read_table
 
 M = C.METRIC_NAMES
@@ -83,13 +84,24 @@ class Run:
 
     @cached_property
     def distribution(self) -> DataFrame:
-        return R.score_distribution(R.threshold_cohort(self.simple))
+        return R.score_distribution(R.threshold_cohort(S.extra_points(self.scored)))
 
     @cached_property
     def threshold(self):
         """The cohort's 75th-percentile score as a literal column (null when every score is null)."""
-        row = self.distribution.select("p75").first()
-        return F.lit(None if row is None else row["p75"]).cast("double")
+        return F.lit(R.score_threshold(R.threshold_cohort(self.simple))).cast("double")
+
+    @cached_property
+    def raw_scores(self) -> DataFrame:
+        """Every candidate's 23 raw scores, with its round."""
+        flags = S.investor_flag(self.candidates, watch_list_tiers(self.firms))
+        rows = R.raw_score_columns(S.extra_points(self.scored), flags)
+        return materialize(rows.join(self.simple.select("row_id", "last_round"), "row_id"), "raw_scores")
+
+    @cached_property
+    def matches(self) -> DataFrame:
+        """Every pair of a candidate and a priority firm that one of its investors matches."""
+        return MT.all_matches(MT.mentions(self.candidates), MT.priority_firms(self.firms), self.table("name_aliases"))
 
     @cached_property
     def explained(self) -> DataFrame:
@@ -242,12 +254,17 @@ def approx_stage_model(spark, base):
     return K.approx_stage_model(_t(spark, base, "exemplars"))
 
 
-def fitted_model(spark, base) -> DataFrame:
+def fit_model(spark, base) -> tuple[DataFrame, DataFrame]:
+    """The fitted model and the exemplars that its benchmarks come from."""
     ex = _t(spark, base, "exemplars")
-    X.require_usable_numeric(X.training_file_audit(ex)).count()
+    X.require_usable_numeric(X.training_file_audit(ex)).collect()
     points, comp = K.fit_projection(ex)
-    inliers = DB.inlier_select(DB.dbscan(points))
-    return K.fitted_model(ex, inliers, comp)
+    inliers = materialize(DB.inlier_select(DB.dbscan(points)), "inliers")
+    return K.fitted_model(ex, inliers, comp), inliers
+
+
+def fitted_model(spark, base) -> DataFrame:
+    return fit_model(spark, base)[0]
 
 
 def stage_benchmarks(spark, base):
@@ -262,6 +279,15 @@ def calibrate_benchmarks(spark, base):
     return spark.read.parquet(path)
 
 
+def exemplar_backtest(spark, base):
+    """The known-good companies scored against the model that was fitted on them, to judge a calibration."""
+    model, inliers = fit_model(spark, base)
+    scored = S.score_exemplars(X.staged_wide(_t(spark, base, "exemplars")), materialize(model, "model"))
+    kept = inliers.select("row_ord", F.lit(True).alias("kept"))
+    return scored.join(kept, "row_ord", "left").select(
+        "row_ord", "stage", F.coalesce("kept", F.lit(False)).alias("is_inlier"), *S.points_and_score(scored))
+
+
 # --- scoring against the simple model --------------------------------------
 
 def _scored(spark, base) -> DataFrame:
@@ -371,6 +397,20 @@ def simple_score(spark, base):
     return S.simple_scores(run.candidates, run.model).select("row_id", "last_round", "score")
 
 
+def fitted_scores(spark, base):
+    """Every candidate's points and score against the fitted model, without bonuses, penalties or gating."""
+    run = Run(spark, base)
+    run.model = materialize(fitted_model(spark, base), "model")
+    return run.scored.select("row_id", "last_round", *S.points_and_score(run.scored))
+
+
+def score_movements(spark, base):
+    """How each candidate's score moved from one fetch to the next, and which of its values changed."""
+    versions = E.repeated_versions(_t(spark, base, "org_entries"))
+    scored = S.simple_scores(E.candidates_from_pivot(versions, ("fetched_at",)), Run(spark, base).model)
+    return R.score_movements(scored)
+
+
 def normalized_score(spark, base):
     full = Run(spark, base).full
     return full.select("row_id", "stage", "gate_reason", "total_points", "possible_points", "normalized_score")
@@ -383,7 +423,13 @@ def threshold_cohort(spark, base):
 
 
 def score_distribution(spark, base):
-    return R.score_distribution(threshold_cohort(spark, base))
+    """The threshold cohort's distribution of the score and of the 21 scores that make it up."""
+    return Run(spark, base).distribution
+
+
+def raw_score_thresholds(spark, base):
+    """The threshold cohort's 75th percentile of each raw score, as the raw-score report scales it."""
+    return R.raw_score_thresholds(R.threshold_cohort(Run(spark, base).raw_scores))
 
 
 def score_column_distribution(spark, base):
@@ -428,27 +474,24 @@ def _run_date() -> str:
 def headline_metrics(spark, base):
     run = Run(spark, base)
     doc = materialize(R.headline_metrics(run.simple, run.threshold, _run_date()), "headline_metrics_table")
-    json_sink(doc, work_path(spark, "headline_metrics"))
+    publish(spark, "headline_metrics", doc, json_sink)
     return doc
 
 
 def high_scorers_by_round(spark, base):
     run = Run(spark, base)
-    by_round = materialize(R.high_scorers_by_round(run.simple, run.threshold), "high_scorers_by_round_table")
-    json_sink(R.round_counts_document(by_round, run.threshold, _run_date()),
-              work_path(spark, "high_scorers_by_round"))
-    return by_round
+    counts = materialize(R.high_scorer_counts(run.simple, run.threshold), "high_scorer_counts")
+    publish(spark, "high_scorers_by_round", R.round_counts_document(counts, run.threshold, _run_date()), json_sink)
+    return R.high_scorers_by_round(counts)
 
 
 def round_counts_document(spark, base):
     """The counts of high scorers by round as one JSON document, written and returned."""
     run = Run(spark, base)
-    document = R.round_counts_document(R.high_scorers_by_round(run.simple, run.threshold), run.threshold, _run_date())
-    counts, total, threshold, updated = document.columns
-    out = materialize(document.select(
-        F.col(counts).alias("counts"), F.col(total).alias("total"),
-        F.coalesce(threshold, F.lit(0.0)).alias("threshold"), F.col(updated).alias("last_updated")), "round_counts")
-    json_sink(out, work_path(spark, "round_counts_document"))
+    threshold = F.coalesce(run.threshold, F.lit(0.0))
+    document = R.round_counts_document(R.high_scorer_counts(run.simple, threshold), threshold, _run_date())
+    out = materialize(document.toDF("counts", "total", "threshold", "last_updated"), "round_counts")
+    publish(spark, "round_counts_document", out, json_sink)
     return out
 
 
@@ -467,20 +510,20 @@ def location_enrich(spark, base):
 
 def city_counts(spark, base):
     out = materialize(R.value_counts(location_enrich(spark, base), "city"), "city_counts_table")
-    csv_sink(out, work_path(spark, "city_counts"), single_file=True)
+    publish(spark, "city_counts", out, small_csv_sink)
     return out
 
 
 def state_counts(spark, base):
     out = materialize(R.value_counts(location_enrich(spark, base), "state"), "state_counts_table")
-    csv_sink(out, work_path(spark, "state_counts"), single_file=True)
+    publish(spark, "state_counts", out, small_csv_sink)
     return out
 
 
 def investor_counts(spark, base):
     run = Run(spark, base)
     out = materialize(R.investor_counts(run.candidates, run.top), "investor_counts_table")
-    csv_sink(out, work_path(spark, "investor_counts"), single_file=True)
+    publish(spark, "investor_counts", out, small_csv_sink)
     return out
 
 
@@ -527,13 +570,19 @@ def investor_connections(spark, base):
     return Run(spark, base).connections
 
 
+def firm_portfolios(spark, base):
+    """For each priority firm its connected candidates: how many, how many high scorers, and the best."""
+    run = Run(spark, base)
+    return R.firm_portfolios(E.priority_filter(run.firms), run.matches, run.simple, run.threshold)
+
+
 def official_report_table(run: Run) -> DataFrame:
     return R.official_report(run.candidates, run.simple, run.explained, run.connections)
 
 
 def official_report(spark, base):
     out = materialize(official_report_table(Run(spark, base)), "official_report_table")
-    csv_sink(out, work_path(spark, "official_report"))
+    publish(spark, "official_report", out, csv_sink)
     return out
 
 
@@ -542,8 +591,9 @@ def subscore_report(spark, base):
 
 
 def raw_score_report(spark, base):
-    """Identity columns and every raw curve score on a zero-to-ten scale, one row per candidate."""
-    return R.raw_score_report(Run(spark, base).full)
+    """Identity columns and all 23 raw scores, those of metrics on a zero-to-ten scale, one row per candidate."""
+    run = Run(spark, base)
+    return R.raw_score_report(run.candidates, run.raw_scores)
 
 
 # --- write-back --------------------------------------------------------------
@@ -561,6 +611,12 @@ def writeback_rejects(spark, base):
                        "writeback_rejects")
 
 
+def writeback_reconciliation(spark, base):
+    """Which values in the store are missing, outdated or current against what a write-back would store."""
+    rows, _ = W.writeback_rows(materialize(official_report_table(Run(spark, base)), "official_report_table"))
+    return W.reconcile(rows, _t(spark, base, "field_values"))
+
+
 def replace_single_value(spark, base):
     return W.replace_single_value(_t(spark, base, "field_values"))
 

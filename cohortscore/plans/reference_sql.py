@@ -92,11 +92,8 @@ def _last_round(t: str) -> str:
 def _join_items(arr: str, sep: str, skip_textless: bool) -> str:
     items = f"list_filter(json_extract({arr}, '$[*]'), lambda x: json_type(x) = 'OBJECT')"
     if skip_textless:
-        items = f"list_filter({items}, lambda x: json_exists(x, '$.text'))"
-        texts = f"list_transform({items}, lambda x: coalesce(x->>'$.text', ''))"
-    else:
-        texts = (f"list_transform({items}, lambda x: CASE WHEN json_exists(x, '$.text') "
-                 f"THEN coalesce(x->>'$.text', '') ELSE 'N/A' END)")
+        items = f"list_filter({items}, lambda x: x->>'$.text' IS NOT NULL)"
+    texts = f"list_transform({items}, lambda x: coalesce(x->>'$.text', 'N/A'))"
     return f"(CASE WHEN len({texts}) > 0 THEN array_to_string({texts}, '{sep}') ELSE 'N/A' END)"
 
 
@@ -144,8 +141,8 @@ def _local_date(t: str) -> str:
 
 def _workforce(t: str) -> str:
     j = _json(t)
-    return (f"(CASE WHEN json_type({j}, '$.data') IS NOT NULL AND json_type({j}, '$.data') <> 'NULL' "
-            f"THEN {j}->>'$.data' ELSE 'N/A' END)")
+    return (f"(CASE WHEN json_type({j}, '$.data') IS NULL THEN 'N/A' WHEN json_type({j}, '$.data') <> 'NULL' "
+            f"THEN {j}->>'$.data' END)")
 
 
 CANDIDATES = (
@@ -593,7 +590,71 @@ _DIST = (f"{_COHORT}, dist AS (SELECT 'score' AS variable, q.p5, q.p25, q.median
          f"FROM ({quantiles('(SELECT score FROM cohort)', ['1'], 'score', [0.05, 0.25, 0.5, 0.75, 0.95], ['p5', 'p25', 'median', 'p75', 'p95'])}) q "
          "CROSS JOIN (SELECT min(score) AS min, max(score) AS max FROM cohort) e)")
 
-score_distribution = f"WITH {SCORED}, {_DIST} SELECT variable, min, p5, p25, median, p75, p95, max FROM dist"
+# --- points that do not come from metrics --------------------------------------------
+
+_EUROPE = ("'Austria', 'Belgium', 'Croatia', 'Czech Republic', 'France', 'Germany', 'Ireland', 'Italy', 'Netherlands', "
+           "'Poland', 'Portugal', 'Slovakia', 'Slovenia', 'Spain', 'Switzerland', 'Ukraine'")
+_HOME_STAFF = "'United States', 'USA', 'U.S.A.', 'Israel', 'Canada', 'United Kingdom', 'UK', 'U.K.'"
+
+_EXTRA = f"""{_PARTS}, staff AS (
+  SELECT row_id, coalesce(sum(pct) FILTER (WHERE country IN ({_HOME_STAFF})), 0) AS home,
+         coalesce(sum(pct) FILTER (WHERE country = 'India'), 0) AS india,
+         coalesce(sum(pct) FILTER (WHERE country NOT IN ({_HOME_STAFF})), 0) AS others
+  FROM shares GROUP BY row_id),
+extra AS (
+  SELECT c.row_id,
+    CASE hq_country WHEN 'United States' THEN 10.0 WHEN 'Israel' THEN 6.0 WHEN 'Canada' THEN 6.0
+      WHEN 'United Kingdom' THEN 4.0 WHEN 'Australia' THEN 4.0 WHEN 'UK' THEN 4.0 ELSE 0.0 END::DOUBLE AS location_bonus,
+    CASE WHEN hq_country IS NULL OR hq_country IN ('United States', 'Israel', 'Canada', 'United Kingdom') THEN 0.0
+      WHEN hq_country IN ({_EUROPE}) THEN -25.0 ELSE -50.0 END::DOUBLE AS location_penalty,
+    CASE WHEN contains(lower(business_model), 'vertical saas') THEN 10.0 ELSE 0.0 END::DOUBLE AS business_model_bonus,
+    CASE WHEN workforce IS NULL OR workforce = 'N/A' THEN 0.0
+      WHEN regexp_full_match(workforce, '\\s*') OR c.row_id IN (SELECT row_id FROM bad) THEN -50.0
+      WHEN home <= 35 AND (india >= 40 OR others >= 70) THEN -50.0 ELSE 0.0 END::DOUBLE AS workforce_penalty,
+    CASE WHEN total_raised >= 45000000 OR valuation >= 175 OR (last_funding > 25000000
+      AND upper(last_round) IN ('PRE_SEED', 'SEED', 'SERIES_A', 'SERIES_B')) THEN -100.0 ELSE 0.0 END::DOUBLE
+      AS oversize_penalty
+  FROM candidates c LEFT JOIN staff USING (row_id))"""
+
+_SMALL = ("small AS (SELECT row_id, CASE WHEN x < lo THEN -50.0 ELSE 0.0 END AS small_company_penalty "
+          "FROM inputs WHERE metric = 'employees')")
+
+location_rules = f"WITH {CANDIDATES}, {_EXTRA} SELECT row_id, location_bonus AS bonus, location_penalty AS penalty FROM extra"
+business_model_bonus = f"WITH {CANDIDATES}, {_EXTRA} SELECT row_id, business_model_bonus AS points FROM extra"
+workforce_penalty = f"WITH {CANDIDATES}, {_EXTRA} SELECT row_id, workforce_penalty AS points FROM extra"
+oversize_penalty = f"WITH {CANDIDATES}, {_EXTRA} SELECT row_id, oversize_penalty AS points FROM extra"
+
+# Watch-listed investors: the first three named firms of the list, and the three after them.
+_FLAGS = (
+    f"{FIRMS}, {_PIECES}, tiers AS (SELECT name, CASE WHEN i <= 3 THEN -100.0 ELSE -1.0 END AS raw FROM (\n"
+    "  SELECT name, row_number() OVER (ORDER BY list_pos, row_id) AS i FROM firms WHERE has_name) WHERE i <= 6),\n"
+    "flags AS (SELECT c.row_id, coalesce(min(t.raw), 0.0)::DOUBLE AS raw FROM candidates c LEFT JOIN pieces p USING (row_id)\n"
+    "  LEFT JOIN tiers t ON t.name = p.investor AND p.investor <> '' GROUP BY c.row_id)"
+)
+investor_flag = f"WITH {CANDIDATES}, {_FLAGS} SELECT row_id, raw FROM flags"
+
+_EXTRA_NAMES = ["location_bonus", "business_model_bonus", "workforce_penalty", "oversize_penalty"]
+_QUARTILES = (["variable"], "v", [0.05, 0.25, 0.5, 0.75, 0.95], ["p5", "p25", "median", "p75", "p95"])
+
+score_distribution = (
+    f"WITH {SCORED}, {_COHORT}, {_EXTRA}, {_SMALL}, long AS (SELECT 'score' AS variable, score AS v FROM cohort\n"
+    "  UNION ALL SELECT metric, points FROM points JOIN cohort USING (row_id)\n"
+    "  UNION ALL SELECT 'small_company_penalty', small_company_penalty FROM small JOIN cohort USING (row_id)\n"
+    + "".join(f"  UNION ALL SELECT '{c}', {c} FROM extra JOIN cohort USING (row_id)\n" for c in _EXTRA_NAMES)
+    + f"), q AS ({quantiles('long', *_QUARTILES)}), "
+    "e AS (SELECT variable, min(v) AS min, max(v) AS max FROM long GROUP BY variable) "
+    "SELECT variable, e.min, q.p5, q.p25, q.median, q.p75, q.p95, e.max FROM q JOIN e USING (variable)"
+)
+
+raw_score_thresholds = (
+    f"WITH {SCORED}, {_COHORT}, {_EXTRA}, {_SMALL}, {_FLAGS}, long AS (\n"
+    "  SELECT metric AS variable, CASE WHEN points IS NOT NULL THEN raw * 10.0 END AS v FROM points JOIN cohort USING (row_id)\n"
+    "  UNION ALL SELECT 'small_company_penalty', small_company_penalty FROM small JOIN cohort USING (row_id)\n"
+    "  UNION ALL SELECT 'location_penalty', location_penalty / 10 FROM extra JOIN cohort USING (row_id)\n"
+    "  UNION ALL SELECT 'investor_flag', raw FROM flags JOIN cohort USING (row_id)\n"
+    + "".join(f"  UNION ALL SELECT '{c}', {c} FROM extra JOIN cohort USING (row_id)\n" for c in _EXTRA_NAMES)
+    + f") SELECT variable, p75 FROM ({quantiles('long', ['variable'], 'v', [0.75], ['p75'])})"
+)
 
 _BANDS = (f"{_DIST}, bands AS (SELECT s.row_id, s.score, CASE WHEN s.score IS NULL THEN 'BAD' "
           "WHEN s.score >= d.p75 THEN 'GOOD' WHEN s.score >= d.p75 - 10 THEN 'MIDDLE' ELSE 'BAD' END AS band "
@@ -726,7 +787,35 @@ SELECT org_id, 6100103::BIGINT, piece FROM (
          lambda p: {_strip('p')}), lambda p: p <> '')) AS pcs
   FROM official WHERE org_id IS NOT NULL AND connections IS NOT NULL), unnest(pcs) AS t(piece)"""
 
+firm_portfolios = f"""WITH {SCORED}, {_DIST}, {_MATCH}, pairs AS (
+  SELECT * FROM m_exact UNION SELECT * FROM m_base UNION SELECT * FROM m_alias UNION SELECT * FROM m_contains)
+SELECT f.row_id AS firm_row_id, f.name, f.status, count(s.row_id)::BIGINT AS n_candidates,
+       count(*) FILTER (WHERE s.score >= (SELECT p75 FROM dist))::BIGINT AS n_high, max(s.score) AS best_score,
+       (list(s.row_id ORDER BY s.score DESC, s.row_id) FILTER (WHERE s.score IS NOT NULL))[1] AS best_row_id
+FROM firms f LEFT JOIN pairs p ON p.firm_row_id = f.row_id LEFT JOIN simple s ON s.row_id = p.row_id
+WHERE f.status IN ('Low Priority', 'Medium Priority', 'High Priority') GROUP BY f.row_id, f.name, f.status"""
+
+_SAME = (f"CASE WHEN field_id = 6100101 AND {_number('value')} IS NOT NULL THEN {_number('value')}::VARCHAR "
+         "ELSE 'text ' || value END")
+
+writeback_reconciliation = f"""WITH rows AS ({writeback_rows}),
+new AS (SELECT entity_id, field_id, count(*) AS n_new, list_sort(list(same)) AS new_values FROM (
+  SELECT DISTINCT entity_id, field_id, value, {_SAME} AS same FROM rows) GROUP BY entity_id, field_id),
+stored AS (SELECT entity_id, field_id, count(*) AS n_stored, list_sort(list(coalesce({_SAME}, 'null'))) AS old_values
+  FROM field_values GROUP BY entity_id, field_id)
+SELECT entity_id, field_id, n_new, coalesce(n_stored, 0) AS n_stored,
+       CASE WHEN n_stored IS NULL THEN 'missing' WHEN new_values = old_values THEN 'current' ELSE 'outdated' END AS status
+FROM new LEFT JOIN stored USING (entity_id, field_id)"""
+
 BY_QUERY: dict[str, str] = {
+    "location_rules": location_rules,
+    "business_model_bonus": business_model_bonus,
+    "workforce_penalty": workforce_penalty,
+    "oversize_penalty": oversize_penalty,
+    "investor_flag": investor_flag,
+    "raw_score_thresholds": raw_score_thresholds,
+    "firm_portfolios": firm_portfolios,
+    "writeback_reconciliation": writeback_reconciliation,
     "entry_flatten": entry_flatten,
     "field_pivot": field_pivot,
     "dropdown_decode": dropdown_decode,

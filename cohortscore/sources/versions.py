@@ -39,6 +39,18 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v={version}"
 
+    def next_path(self) -> str:
+        """The folder of a new version, behind all others, those that were never completed included."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+        return self.path(1 + max([int(n[2:]) for n in names if n.startswith("v=")], default=-1))
+
+    def latest_path(self) -> str | None:
+        """The folder of the newest complete version."""
+        found = self.versions()
+        return self.path(found[-1]) if found else None
+
     def latest(self, before: int | None = None) -> DataFrame | None:
         vs = [v for v in self.versions() if before is None or v < before]
         if not vs:

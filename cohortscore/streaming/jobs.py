@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import entries as E
 from ..operators import locations as L
 from ..operators import scoring as S
-from .upsert import VersionedTable
+from ..sources.versions import VersionedTable
 
 
 def _source(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
