@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -139,8 +140,17 @@ def _cut_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
 
-def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches again, cut where the values of ``column`` exceed the batch size."""
     for batch in batches:
+        total = np.cumsum(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(total // _BATCH_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def _solve_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_slices(batches, "words"):
         least = batch["least"].to_numpy()
         origin = batch["origin"].to_numpy()
         found = []

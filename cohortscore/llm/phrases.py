@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 #: What a transducer may hold before it is handed on, and the text bytes behind one part of the prefixes.
-TRANSDUCER_WORDS, TRANSDUCER_NAMES = 4_000_000, 1_500_000
-PART_BYTES = 24_000_000
+TRANSDUCER_WORDS, TRANSDUCER_NAMES = 2_000_000, 1_000_000
+PART_BYTES = 12_000_000
 #: Texts are taken apart in pieces of about so many bytes.
 _PIECE_BYTES = 1_000_000
 _BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b",,,,,,,,,, ")
