@@ -195,9 +195,9 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     content = F.unhex(F.md5(text.cast("binary")))
-    tiles = documents.select(content.alias("content"), text.alias("text")).mapInArrow(
-        _cut_tiles, "content binary, least long, origin long, words binary")
-    runs = _stitched_runs(tiles.mapInArrow(_solve_tiles, "content binary, period long, start long, stop long"))
+    fragments = documents.select(content.alias("content"), text.alias("text")).mapInArrow(
+        lambda batches: _solve_tiles(_cut_tiles(batches)), "content binary, period long, start long, stop long")
+    runs = _stitched_runs(fragments)
     # The words between the cuts: where a cut begins beyond the furthest end of all cuts before it.
     cuts = runs.withColumns({"cut": F.col("start") + F.col("period"), "end": F.col("start") + F.col("length")})
     before = Window.partitionBy("content").orderBy("cut", "end").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.tables import read_table
 from . import (chat, inner_products, line_runs, merkle, neighbours, packing, phrases, pieces, quality, secrets,
                shingles, suffixes)
@@ -60,7 +61,7 @@ def packed(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The documents' token pieces with their places in sequences of 4096 tokens."""
     cut = packing.cut_pieces(packing.tokenize(documents, tokenizer or _tokenizer("word_bpe_49k.json")))
     digests = cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(digests)
+    return packing.pack_pieces(materialize(digests, "token_pieces"))  # packing reads the pieces three times
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

@@ -35,9 +35,9 @@ COUNTED_SHINGLES = 1 << 16
 #: How many shared prefix shingles a document may ask for, and the cost of comparing one shingle against reading an entry.
 MATCHES, COMPARISON_COST = (1, 2, 4, 8, 16, 32, 64, 128, 256), 0.25
 MEMBERS_PER_TASK = 2_000
-#: While there are more than so many pairs per entry over all lists, lists with many unconnected nodes (the second
-#: number of partners for each) have theirs tested against a few hubs only, in rounds that at least halve what is left.
-PAIRS_PER_ENTRY, PARTNERS, HUBS = 4, 64, 16
+#: Nodes of lists with more unconnected partners for each than the first number are tested against so many hubs only,
+#: in rounds, for as long as a round halves what is left.
+PARTNERS, HUBS = 8, 8
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
@@ -172,6 +172,8 @@ _PAIRS = pa.schema([("times", pa.int64()), ("partly", pa.bool_()), ("a", pa.int6
 def _pairs_of_lists(turn: int | None):
     """A function from entries, sorted by shingle and component, to pairs of unconnected nodes that share a list.
 
+    Pairs whose sets differ too much in size to be alike are left out at once.
+
     Each batch's equal pairs are one row with their number. Without ``turn`` all
     pairs are made. With it, nodes of crowded lists are paired with a few hubs
     only, others each turn; ``partly`` marks those pairs, and a row without nodes
@@ -199,12 +201,14 @@ def _pairs_of_lists(turn: int | None):
                 partners = np.where(crowded, np.minimum(at - first, HUBS), partners)
                 if left:
                     yield pa.RecordBatch.from_pylist([{"times": left, "partly": True}], _PAIRS)
-            node = table["node"].to_numpy()
+            node, size = table["node"].to_numpy(), table["n"].to_numpy()
             for part in np.array_split(at, 1 + int(partners.sum()) // 500_000):
                 times = partners[part]
                 b = np.repeat(part, times)
                 a = np.arange(len(b)) - np.repeat(np.cumsum(times) - times, times) + first[b]
-                a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+                open_ = (group[a] != group[b]) & (
+                    np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * LIKE_PERCENT)
+                a, b = a[open_], b[open_]
                 low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
                 order = np.lexsort((crowded[low], node[high], node[low]))
                 low, high = low[order], high[order]
@@ -230,8 +234,7 @@ def _candidates(sets: DataFrame, turn: int | None) -> DataFrame:
     # list are seen together in some of their lists only, so one is enough.
     overlap = F.ceil((F.col("a_n") + F.col("b_n")) * LIKE_PERCENT / (100 + LIKE_PERCENT))
     behind = F.greatest(*(F.ceil(F.col(f"{x}_n") * LIKE_PERCENT / 100) - F.col(f"{x}_matches") for x in "ab"))
-    similar = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * LIKE_PERCENT
-    return (pairs.where(similar | F.col("a").isNull()).groupBy("a", "b")
+    return (pairs.groupBy("a", "b")
             .agg(F.sum("times").alias("times"), F.min(overlap - behind).alias("needed"),
                  F.bool_or("partly").alias("partly"))
             .where("partly OR times >= needed").select("a", "b", "times"))
@@ -284,9 +287,8 @@ def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _connected(shared: DataFrame, documents: DataFrame) -> DataFrame:
     """node and component of all nodes that have links."""
-    pairs, entries = shared.agg(F.coalesce(F.sum("others") / 2, F.lit(0)),
-                                F.coalesce(F.sum(F.size("prefix")), F.lit(0))).head()
-    turn = 0 if pairs > PAIRS_PER_ENTRY * entries else None
+    pairs = shared.agg(F.coalesce(F.sum("others") / 2, F.lit(0))).head()[0]
+    turn = 0
     connected = shared.select("node", F.col("node").alias("component")).limit(0)
     tested = None
     while pairs:
@@ -303,7 +305,8 @@ def _connected(shared: DataFrame, documents: DataFrame) -> DataFrame:
             links = links.unionByName(connected.select(F.col("component").alias("a"), F.col("node").alias("b")))
         connected = components(links)
         tested = found if tested is None else tested.unionByName(found)
-        turn = None if turn is None or left > pairs / 2 else turn + 1
+        # What the first round connects shows in the second.
+        turn = None if turn is None or (turn and left > pairs / 2) else turn + 1
         pairs = left
     return connected
 
