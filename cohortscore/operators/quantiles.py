@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import materialize
+
 #: Ranges that a group's distinct values are dealt to.
 RANGES = 64
 
@@ -40,8 +42,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence
     """
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(F.struct(*keys).alias("_key"), F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    # Reading the counts here too keeps the plan equal to the one below, so Spark runs it once.
-    borders = counted.where(F.col("_c") > 0).groupBy("_key").agg(
+    counted = materialize(counted, "value_counts")  # read three times below
+    borders = counted.groupBy("_key").agg(
         F.percentile_approx("_v", [i / RANGES for i in range(1, RANGES)], 1_000).alias("_borders"))
     ranged = counted.join(borders, "_key").select(
         "_key", "_v", "_c", F.size(F.filter("_borders", lambda b: b < F.col("_v"))).alias("_range"))
