@@ -37,7 +37,7 @@ MATCHES, COMPARISON_COST = (1, 2, 4, 8, 16, 32, 64, 128, 256), 0.25
 MEMBERS_PER_TASK = 2_000
 #: Nodes of lists with more unconnected partners for each than the first number are tested against so many hubs only,
 #: in rounds, for as long as a round halves what is left.
-PARTNERS, HUBS = 8, 8
+PARTNERS, HUBS = 16, 16
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
@@ -165,7 +165,7 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     .filter(pa.array(others > 0)).to_batches())
 
 
-_PAIRS = pa.schema([("times", pa.int64()), ("partly", pa.bool_()), ("a", pa.int64()), ("a_matches", pa.int32()),
+_PAIRS = pa.schema([("times", pa.int64()), ("a", pa.int64()), ("a_matches", pa.int32()),
                     ("a_n", pa.int64()), ("b", pa.int64()), ("b_matches", pa.int32()), ("b_n", pa.int64())])
 
 
@@ -176,7 +176,7 @@ def _pairs_of_lists(turn: int | None):
 
     Each batch's equal pairs are one row with their number. Without ``turn`` all
     pairs are made. With it, nodes of crowded lists are paired with a few hubs
-    only, others each turn; ``partly`` marks those pairs, and a row without nodes
+    only, others each turn, and a row without nodes
     tells how many pairs such lists hold.
     """
 
@@ -200,7 +200,7 @@ def _pairs_of_lists(turn: int | None):
                 left = int(partners[crowded].sum())
                 partners = np.where(crowded, np.minimum(at - first, HUBS), partners)
                 if left:
-                    yield pa.RecordBatch.from_pylist([{"times": left, "partly": True}], _PAIRS)
+                    yield pa.RecordBatch.from_pylist([{"times": left}], _PAIRS)
             node, size = table["node"].to_numpy(), table["n"].to_numpy()
             for part in np.array_split(at, 1 + int(partners.sum()) // 500_000):
                 times = partners[part]
@@ -210,11 +210,11 @@ def _pairs_of_lists(turn: int | None):
                     np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * LIKE_PERCENT)
                 a, b = a[open_], b[open_]
                 low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
-                order = np.lexsort((crowded[low], node[high], node[low]))
+                order = np.lexsort((node[high], node[low]))
                 low, high = low[order], high[order]
-                heads = np.flatnonzero(np.concatenate(([True], (np.diff(node[low]) != 0) | (np.diff(node[high]) != 0)
-                                                       | (np.diff(crowded[low]) != 0)))[:len(low)])
-                columns = [pa.array(np.diff(np.append(heads, len(low)))), pa.array(crowded[low[heads]])]
+                heads = np.flatnonzero(np.concatenate(
+                    ([True], (np.diff(node[low]) != 0) | (np.diff(node[high]) != 0)))[:len(low)])
+                columns = [pa.array(np.diff(np.append(heads, len(low))))]
                 columns += [table[c].take(pa.array(i[heads])) for i in (low, high) for c in ("node", "matches", "n")]
                 yield from pa.table(columns, _PAIRS).to_batches()
 
@@ -227,17 +227,16 @@ def _candidates(sets: DataFrame, turn: int | None) -> DataFrame:
     A row without nodes has in ``times`` how many pairs were left for another turn.
     """
     pairs = _entries(sets).repartition("shingle").sortWithinPartitions("shingle", "component").mapInArrow(
-        _pairs_of_lists(turn), "times long, partly boolean, a long, a_matches int, a_n long, "
+        _pairs_of_lists(turn), "times long, a long, a_matches int, a_n long, "
                                "b long, b_matches int, b_n long")
     # Shared shingles that are not in both prefixes lie behind the shorter-reaching one, so there are at most as many
-    # as that set has there; what is missing to the needed overlap must be shared in the prefixes. Nodes of a crowded
-    # list are seen together in some of their lists only, so one is enough.
+    # as that set has there; what is missing to the needed overlap must be shared in the prefixes. Nodes of crowded
+    # lists are seen together in some of their lists only; what that hides comes up in the last round, without such lists.
     overlap = F.ceil((F.col("a_n") + F.col("b_n")) * LIKE_PERCENT / (100 + LIKE_PERCENT))
     behind = F.greatest(*(F.ceil(F.col(f"{x}_n") * LIKE_PERCENT / 100) - F.col(f"{x}_matches") for x in "ab"))
     return (pairs.groupBy("a", "b")
-            .agg(F.sum("times").alias("times"), F.min(overlap - behind).alias("needed"),
-                 F.bool_or("partly").alias("partly"))
-            .where("partly OR times >= needed").select("a", "b", "times"))
+            .agg(F.sum("times").alias("times"), F.min(overlap - behind).alias("needed"))
+            .where("a IS NULL OR times >= needed").select("a", "b", "times"))
 
 
 def _linked(pairs: DataFrame, documents: DataFrame) -> DataFrame:
