@@ -176,8 +176,7 @@ def _pairs_of_lists(turn: int | None):
 
     Each batch's equal pairs are one row with their number. Without ``turn`` all
     pairs are made. With it, nodes of crowded lists are paired with a few hubs
-    only, others each turn, and a row without nodes
-    tells how many pairs such lists hold.
+    only, others each turn, and a row without nodes tells how many pairs such lists hold.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
