@@ -30,8 +30,8 @@ from .rolling import BYTE_CODES, PrefixHash, mix, text_slices, whole_groups, wor
 WORDS = 5
 #: Documents are linked from this similarity on, in hundredths.
 LIKE_PERCENT = 80
-#: How many of the most frequent shingles have their counts kept; the rest count as rare.
-COUNTED_SHINGLES = 1 << 16
+#: Shingles are counted in so many cells, which is what the driver and each task hold.
+COUNT_CELLS = 1 << 21
 #: How many shared prefix shingles a document may ask for, and the cost of comparing one shingle against reading an entry.
 MATCHES, COMPARISON_COST = (1, 2, 4, 8, 16, 32, 64, 128, 256), 0.25
 MEMBERS_PER_TASK = 2_000
@@ -63,50 +63,37 @@ def shingle_sets(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def frequent_shingles(documents: DataFrame, keep: int = COUNTED_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) and counts of at most ``keep`` shingles that occur most often.
+def shingle_counts(documents: DataFrame, cells: int = COUNT_CELLS) -> np.ndarray:
+    """In how many documents the shingles of each cell occur, beyond what is usual for a cell.
 
-    Counts add up what repeats within batches of documents, over all of them.
-    They only set the order of shingles and the cost of prefixes, never a result.
+    Shingles fall into cells by their hash, and every shingle of every document is
+    counted, wherever it stands. What the median cell holds is the share of rare
+    shingles, so it is taken off. The counts only set the order of shingles and the
+    cost of prefixes, never a result.
     """
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(cells, np.int64)
         for batch in batches:
-            sets = list(shingle_sets(batch["text"]))
-            found, times = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64),) * 2
-            again = times > 3
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[again].view(np.int64)), pa.array(times[again].astype(np.int64))], ["shingle", "n"])
-
-    counts = materialize(documents.select("text").mapInArrow(repeated, "shingle long, n long")
-                         .groupBy("shingle").agg(F.sum("n").alias("n")), "frequent_shingles")
-    # Counts are grouped by their logarithm to find from which one on they are few enough.
-    steps = counts.groupBy(F.floor(F.log2("n") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
-    total, lowest = 0, None
-    for step, n in steps:
-        total += n
-        if total > keep:
-            break
-        lowest = step
-    if lowest is None:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    top = counts.where(F.floor(F.log2("n") * 8) >= lowest).toArrow().sort_by("shingle")
-    hashes, n = top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(hashes)
-    return hashes[order], n[order]
-
-
-def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+            for shingles in shingle_sets(batch["text"]):
+                np.add.at(total, (shingles % np.uint64(cells)).astype(np.int64), 1)
+        cell = np.flatnonzero(total)
+        for part in np.array_split(cell, 1 + len(cell) // 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["cell", "n"])
+
+    sums = documents.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(cells, np.int64)
+    counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    return np.maximum(counts - int(np.median(counts)), 1)
+
+
+def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
     """The prefix of one set and how many of its shingles a partner must share."""
     n = len(shingles)
     overlap = -(-n * LIKE_PERCENT // 100)
-    others = np.zeros(n)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        known = frequent[at] == shingles
-        others[known] = counts[at[known]]
-        order = np.argsort(others, kind="stable")
-        shingles, others = shingles[order], others[order]
+    others = counts[(shingles % np.uint64(len(counts))).astype(np.int64)] - 1
+    order = np.argsort(others, kind="stable")
+    shingles, others = shingles[order], others[order]
     met = np.cumsum(others)
     options = [m for m in MATCHES if m <= overlap]
     lengths = [n - overlap + m for m in options]
@@ -118,13 +105,13 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tu
 
 def _sketches(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, node (hash of the set), matches and prefix of every document."""
-    frequent, counts = frequent_shingles(documents)
+    counts = shingle_counts(documents)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, matches, prefixes = [], [], [], []
             for shingles in shingle_sets(batch["text"]):
-                first, m = prefix(shingles, frequent, counts) if len(shingles) else (shingles, 0)
+                first, m = prefix(shingles, counts) if len(shingles) else (shingles, 0)
                 sizes.append(len(shingles))
                 nodes.append(int(mix(shingles.sum(keepdims=True) * np.uint64(3) + np.uint64(len(shingles)))
                                  .view(np.int64)[0]) if len(shingles) else None)
