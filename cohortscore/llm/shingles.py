@@ -5,7 +5,9 @@ each document are put in one global order, rare ones first. Two sets that are
 alike enough must share at least ``m`` of their first ``n - t + m`` shingles,
 where ``t`` is the overlap they need. Each document picks its own ``m`` by what
 its candidates would cost: a longer prefix asks for more shared shingles before
-a pair is compared in full.
+a pair is compared in full. A partner that is no smaller must share more, so the
+smaller set of a pair is looked up by the first part of its prefix only. Documents
+that have a common passage but are not alike mostly do not meet at all.
 
 Documents with equal sets are one node of the join, named by its smallest document.
 Where many nodes share a prefix shingle, each is first tested against a few of them,
@@ -87,8 +89,8 @@ def shingle_counts(documents: DataFrame, cells: int = COUNT_CELLS) -> np.ndarray
     return np.maximum(counts - int(np.median(counts)), 1)
 
 
-def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """The prefix of one set and how many of its shingles a partner must share."""
+def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """The prefix of one set, how much of it a partner of at least its size must meet, and how many shingles it must share."""
     n = len(shingles)
     overlap = -(-n * LIKE_PERCENT // 100)
     others = counts[(shingles % np.uint64(len(counts))).astype(np.int64)] - 1
@@ -100,30 +102,31 @@ def prefix(shingles: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
     # Entries written, entries met, and whole sets compared: a partner is met m times before that.
     prices = [p + met[p - 1] * (1 + COMPARISON_COST * n / m) for p, m in zip(lengths, options)]
     m = options[int(np.argmin(prices))]
-    return shingles[:n - overlap + m], m
+    return shingles[:n - overlap + m], n + -2 * n * LIKE_PERCENT // (100 + LIKE_PERCENT) + m, m
 
 
 def _sketches(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, node (hash of the set), matches and prefix of every document."""
+    """doc_id, n_shingles, node (hash of the set), matches and the prefix, as its first part and the rest, of every document."""
     counts = shingle_counts(documents)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, matches, prefixes = [], [], [], []
+            sizes, nodes, matches, early, late = [], [], [], [], []
             for shingles in shingle_sets(batch["text"]):
-                first, m = prefix(shingles, counts) if len(shingles) else (shingles, 0)
+                first, cut, m = prefix(shingles, counts) if len(shingles) else (shingles, 0, 0)
                 sizes.append(len(shingles))
                 nodes.append(int(mix(shingles.sum(keepdims=True) * np.uint64(3) + np.uint64(len(shingles)))
                                  .view(np.int64)[0]) if len(shingles) else None)
                 matches.append(m)
-                prefixes.append(first.view(np.int64))
+                early.append(first[:cut].view(np.int64))
+                late.append(first[cut:].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(matches, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "matches", "prefix"])
+                 pa.array(matches, pa.int32()), *(pa.array(x, pa.list_(pa.int64())) for x in (early, late))],
+                ["doc_id", "n_shingles", "node", "matches", "early", "late"])
 
     return materialize(documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, node long, matches int, prefix array<bigint>"), "shingle_prefixes")
+        sketch, "doc_id long, n_shingles long, node long, matches int, early array<bigint>, late array<bigint>"), "shingle_prefixes")
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,25 +134,34 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            row = pc.list_parent_indices(part["prefix"])
-            yield pa.RecordBatch.from_arrays(
-                [part["prefix"].flatten(), *(part[c].take(row) for c in ("node", "component", "matches", "n"))],
-                ["shingle", "node", "component", "matches", "n"])
+            for half in ("early", "late"):
+                row = pc.list_parent_indices(part[half])
+                yield pa.RecordBatch.from_arrays(
+                    [part[half].flatten(), *(part[c].take(row) for c in ("node", "component", "matches", "n", "others")),
+                     pa.array(np.full(len(row), half == "early"))],
+                    ["shingle", "node", "component", "matches", "n", "others", "early"])
 
 
 def _entries(sets: DataFrame) -> DataFrame:
-    """shingle, node, component, matches and n for each shingle of each set's prefix."""
-    return sets.select("node", "component", "matches", "n", "prefix").mapInArrow(
-        _spread, "shingle long, node long, component long, matches int, n long")
+    """shingle, node, component, matches and n for each shingle of each set's prefix.
+
+    ``early`` tells whether it is in the first part of the prefix, and ``others`` how many nodes the whole prefix meets.
+    """
+    return sets.select("node", "component", "matches", "n", "others", "early", "late").mapInArrow(
+        _spread, "shingle long, node long, component long, matches int, n long, others long, early boolean")
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries of shingles that several nodes have, each with the number of other nodes."""
+    """The entries of shingles that can make pairs, each with the number of other nodes.
+
+    Several nodes must have such a shingle, one of them in the first part of its prefix.
+    """
     for table in whole_groups(batches, "shingle"):
         _, which, size = np.unique(table["shingle"].to_numpy(), return_inverse=True, return_counts=True)
         others = size[which] - 1
-        yield from (table.drop_columns(["component"]).append_column("others", pa.array(others))
-                    .filter(pa.array(others > 0)).to_batches())
+        met = np.bincount(which, table["early"].to_numpy())[which] > 0
+        yield from (table.drop_columns(["component", "others"]).append_column("others", pa.array(others))
+                    .filter(pa.array((others > 0) & met)).to_batches())
 
 
 _PAIRS = pa.schema([("times", pa.int64()), ("a", pa.int64()), ("a_matches", pa.int32()),
@@ -157,43 +169,53 @@ _PAIRS = pa.schema([("times", pa.int64()), ("a", pa.int64()), ("a_matches", pa.i
 
 
 def _pairs_of_lists(turn: int | None):
-    """A function from entries, sorted by shingle and component, to pairs of unconnected nodes that share a list.
+    """A function from entries, sorted by shingle, to pairs of unconnected nodes that share a list.
 
+    The smaller set of a pair must have the shingle in the first part of its prefix.
     Pairs whose sets differ too much in size to be alike are left out at once.
 
     Each batch's equal pairs are one row with their number. Without ``turn`` all
     pairs are made. With it, nodes of crowded lists are paired with a few hubs
     only, others each turn, and a row without nodes tells how many pairs such lists hold.
+    The first hubs are those whose prefixes meet most nodes: the text that many
+    edited copies come from is like all of them, while two copies may differ too much.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle"):
-            shingle, group = table["shingle"].to_numpy(), table["component"].to_numpy()
-            at = np.arange(len(shingle))
-            new = np.concatenate(([True], shingle[1:] != shingle[:-1]))
-            first = np.maximum.accumulate(np.where(new, at, 0))
-            # An entry's partners are those before its own component.
-            own = new | np.concatenate(([True], group[1:] != group[:-1]))
-            partners = np.maximum.accumulate(np.where(own, at, 0)) - first
-            crowded = np.zeros(len(at), bool)
+            node, group, size, early = (table[c].to_numpy() for c in ("node", "component", "n", "early"))
+            which = np.unique(table["shingle"].to_numpy(), return_inverse=True)[1]
+            kinds, kind = np.unique(group, return_inverse=True)
+            key = which * len(kinds) + kind
+            # Every entry is paired with early ones: an early entry with those of components before its own, a late
+            # one with those of all other components.
+            hubs = np.flatnonzero(early)
+            hubs = hubs[np.argsort(key[hubs], kind="stable")]
+            first, end = (np.searchsorted(which[hubs], which, side) for side in ("left", "right"))
+            own, after = (np.searchsorted(key[hubs], key, side) for side in ("left", "right"))
+            partners = np.where(early, own - first, end - first - (after - own))
             if turn is not None:
-                which = np.cumsum(new) - 1
-                pairs = np.bincount(which, partners)
-                crowded = (pairs > PARTNERS * np.bincount(which))[which]
-                dealt = mix(table["node"].to_numpy().view(np.uint64) + mix(np.array([turn], np.uint64)))
-                table = table.take(pa.array(np.lexsort((np.where(crowded, dealt, at.astype(np.uint64)), which))))
-                group = table["component"].to_numpy()
+                crowded = (np.bincount(which, partners) > PARTNERS * np.bincount(which))[which]
                 left = int(partners[crowded].sum())
-                partners = np.where(crowded, np.minimum(at - first, HUBS), partners)
                 if left:
                     yield pa.RecordBatch.from_pylist([{"times": left}], _PAIRS)
-            node, size = table["node"].to_numpy(), table["n"].to_numpy()
-            for part in np.array_split(at, 1 + int(partners.sum()) // 500_000):
+                    dealt = mix(node.view(np.uint64) + mix(np.array([turn], np.uint64)))
+                    central = -table["others"].to_numpy() * (turn == 0)
+                    order = (np.where(crowded, x, 0)[hubs] for x in (dealt, central))
+                    hubs = hubs[np.lexsort((*order, which[hubs]))]
+                    place = np.full(len(node), len(node))
+                    place[hubs] = np.arange(len(hubs))
+                    partners = np.where(crowded, np.minimum(np.minimum(end, place) - first, HUBS), partners)
+                    own, after = np.where(crowded, end, own), np.where(crowded, end, after)
+            ends = np.cumsum(partners)
+            for part in np.split(np.arange(len(node)), np.searchsorted(ends, np.arange(500_000, int(partners.sum()), 500_000))):
                 times = partners[part]
                 b = np.repeat(part, times)
-                a = np.arange(len(b)) - np.repeat(np.cumsum(times) - times, times) + first[b]
+                at = np.arange(len(b)) - np.repeat(np.cumsum(times) - times, times) + first[b]
+                a = hubs[at + np.where(at >= own[b], after[b] - own[b], 0)] if len(b) else b
                 open_ = (group[a] != group[b]) & (
-                    np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * LIKE_PERCENT)
+                    np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * LIKE_PERCENT) & (
+                    early[b] | (size[a] < size[b]) | ((size[a] == size[b]) & (node[a] < node[b])))
                 a, b = a[open_], b[open_]
                 low, high = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
                 order = np.lexsort((node[high], node[low]))
@@ -212,14 +234,17 @@ def _candidates(sets: DataFrame, turn: int | None) -> DataFrame:
 
     A row without nodes has in ``times`` how many pairs were left for another turn.
     """
-    pairs = _entries(sets).repartition("shingle").sortWithinPartitions("shingle", "component").mapInArrow(
+    pairs = _entries(sets).repartition("shingle").sortWithinPartitions("shingle").mapInArrow(
         _pairs_of_lists(turn), "times long, a long, a_matches int, a_n long, "
                                "b long, b_matches int, b_n long")
     # Shared shingles that are not in both prefixes lie behind the shorter-reaching one, so there are at most as many
     # as that set has there; what is missing to the needed overlap must be shared in the prefixes. Nodes of crowded
     # lists are seen together in some of their lists only; what that hides comes up in the last round, without such lists.
+    # The smaller set's prefix counts by its first part, behind which more of the set lies.
     overlap = F.ceil((F.col("a_n") + F.col("b_n")) * LIKE_PERCENT / (100 + LIKE_PERCENT))
-    behind = F.greatest(*(F.ceil(F.col(f"{x}_n") * LIKE_PERCENT / 100) - F.col(f"{x}_matches") for x in "ab"))
+    smaller = {"a": F.col("a_n") <= F.col("b_n"), "b": F.col("b_n") < F.col("a_n")}
+    behind = F.greatest(*(F.when(smaller[x], F.ceil(F.col(f"{x}_n") * 2 * LIKE_PERCENT / (100 + LIKE_PERCENT)))
+                          .otherwise(F.ceil(F.col(f"{x}_n") * LIKE_PERCENT / 100)) - F.col(f"{x}_matches") for x in "ab"))
     return (pairs.groupBy("a", "b")
             .agg(F.sum("times").alias("times"), F.min(overlap - behind).alias("needed"))
             .where("a IS NULL OR times >= needed").select("a", "b", "times"))
@@ -306,13 +331,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = _sketches(documents)
     alike = sketches.where("node IS NOT NULL").groupBy("node")
     sets = alike.agg(F.min("doc_id").alias("doc_id"), F.first(F.struct(
-        "matches", F.col("n_shingles").alias("n"), "prefix")).alias("set")).select(
-            F.col("doc_id").alias("node"), F.col("doc_id").alias("component"), "set.*")
+        "matches", F.col("n_shingles").alias("n"), "early", "late")).alias("set")).select(
+            F.col("doc_id").alias("node"), F.col("doc_id").alias("component"), F.lit(0).cast("long").alias("others"), "set.*")
     # From here on a prefix is what other nodes have in theirs too.
     shared = materialize(
         _entries(sets).repartition("shingle").sortWithinPartitions("shingle")
-        .mapInArrow(_shared_lists, "shingle long, node long, matches int, n long, others long")
-        .groupBy("node", "matches", "n").agg(F.collect_list("shingle").alias("prefix"), F.sum("others").alias("others")),
+        .mapInArrow(_shared_lists, "shingle long, node long, matches int, n long, early boolean, others long")
+        .groupBy("node", "matches", "n").agg(F.collect_list(F.when(F.col("early"), F.col("shingle"))).alias("early"),
+                                           F.collect_list(F.when(~F.col("early"), F.col("shingle"))).alias("late"),
+                                           F.sum("others").alias("others")),
         "shared_prefixes")
     connected = _connected(shared, documents)
     labels = (alike.agg(F.min("doc_id").alias("first")).join(
