@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from .columns import own_prefix
 from .rolling import BYTE_CODES, PrefixHash, mix, text_slices, word_bounds
 
 #: Shorter runs are no copies but the same few words by chance.
@@ -121,16 +122,16 @@ def delete_repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -
     id stay as they are, and rows that repeat a document as a whole are cut like
     it. Adds ``lines_deleted``.
     """
+    own = own_prefix(documents)
     runs = repeated_runs(documents, least_words).groupBy("doc_id", "version").agg(
-        F.collect_list("line").alias("_starts"), F.collect_list("lines").alias("_counts"))
-    cut = F.size(F.split("text", "\n", -1))
-    joined = documents.join(runs.withColumnsRenamed({"doc_id": "_id", "version": "_version"}), (
-        F.col("doc_id") == F.col("_id")) & (_version(F.col("text")) == F.col("_version")), "left")
-    kept = _without_lines("text", "_starts", "_counts")
+        F.collect_list("line").alias(f"{own}starts"), F.collect_list("lines").alias(f"{own}counts"))
+    joined = documents.join(runs.withColumnsRenamed({"doc_id": f"{own}id", "version": f"{own}version"}), (
+        F.col("doc_id") == F.col(f"{own}id")) & (_version(F.col("text")) == F.col(f"{own}version")), "left")
+    kept = _without_lines("text", f"{own}starts", f"{own}counts")
+    lines = F.flatten(F.zip_with(f"{own}starts", f"{own}counts", lambda start, n: F.sequence(start, start + n - 1)))
     rows = joined.select(*(F.col(c) for c in documents.columns if c != "lines_deleted"),
-                         F.when(F.col("_id").isNull(), F.col("text")).otherwise(kept).alias("_kept"),
-                         F.col("_id").isNotNull().alias("_cut"))
-    left = F.when(F.col("_kept") == "", 0).otherwise(F.size(F.split("_kept", "\n", -1)))
-    deleted = F.when(F.col("_cut"), cut - left).otherwise(0).cast("long")
-    return (rows.withColumn("lines_deleted", deleted).withColumn("text", F.col("_kept"))
+                         F.when(F.col(f"{own}id").isNull(), F.col("text")).otherwise(kept).alias(f"{own}kept"),
+                         F.when(lines.isNotNull(), F.size(F.array_distinct(lines))).otherwise(0).cast("long")
+                         .alias(f"{own}deleted"))
+    return (rows.withColumn("lines_deleted", F.col(f"{own}deleted")).withColumn("text", F.col(f"{own}kept"))
             .select(*(c for c in documents.columns if c != "lines_deleted"), "lines_deleted"))

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .columns import own_prefix
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -124,6 +126,7 @@ def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mask: st
 
     Rows without secrets stay as they are, a null text too. Columns and their order stay.
     """
+    own = own_prefix(documents)
     spans = (findings(scan_texts(distinct_texts(documents), rules), rules)
              .select("blob", F.explode("spans").alias("s")).select("blob", "s.start", "s.end"))
     before = Window.partitionBy("blob").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -132,13 +135,13 @@ def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mask: st
               .groupBy("blob").agg(
                   F.array_sort(F.collect_list(F.when(
                       (F.col("start") > F.col("clean_from")) | (F.col("clean_from") == 0),
-                      F.struct("clean_from", F.col("start").alias("clean_to"))))).alias("_clean"),
-                  F.max("end").alias("_rest")))
+                      F.struct("clean_from", F.col("start").alias("clean_to"))))).alias(f"{own}clean"),
+                  F.max("end").alias(f"{own}rest")))
     columns = [F.col(c) for c in documents.columns]
-    joined = documents.withColumn("_blob", text_address(F.col("text"))).join(
-        pieces.withColumnRenamed("blob", "_blob"), "_blob", "left")
-    clean = F.array_join(F.transform("_clean", lambda p: F.substring(
+    joined = documents.withColumn(f"{own}blob", text_address(F.col("text"))).join(
+        pieces.withColumnRenamed("blob", f"{own}blob"), f"{own}blob", "left")
+    clean = F.array_join(F.transform(f"{own}clean", lambda p: F.substring(
         F.col("text"), p["clean_from"] + 1, p["clean_to"] - p["clean_from"])), mask)
-    masked = F.concat(clean, F.lit(mask), F.substring(F.col("text"), F.col("_rest") + 1, F.length("text")))
-    return (joined.withColumn("text", F.when(F.col("_rest").isNotNull(), masked).otherwise(F.col("text")))
+    masked = F.concat(clean, F.lit(mask), F.substring(F.col("text"), F.col(f"{own}rest") + 1, F.length("text")))
+    return (joined.withColumn("text", F.when(F.col(f"{own}rest").isNotNull(), masked).otherwise(F.col("text")))
             .select(*columns))
