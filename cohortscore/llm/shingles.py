@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .columns import former_ids, one_text_per_id
 from .components import components
 from .rolling import BYTE_CODES, PrefixHash, mix, text_slices, whole_groups, word_bounds
 
@@ -325,9 +326,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links lead to, of every document.
 
     A null text is empty; documents without words are linked with none and are
-    their own component. Rows without an id are left out; rows that share an id
-    are taken for copies of one document.
+    their own component. Rows without an id are left out. Rows with the same id
+    and text are one document; different texts of one id are compared like others.
     """
+    documents, ids = one_text_per_id(documents.where("doc_id IS NOT NULL").select("doc_id", "text"))
     sketches = _sketches(documents)
     alike = sketches.where("node IS NOT NULL").groupBy("node")
     sets = alike.agg(F.min("doc_id").alias("doc_id"), F.first(F.struct(
@@ -345,5 +347,6 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     labels = (alike.agg(F.min("doc_id").alias("first")).join(
         connected.withColumnRenamed("node", "first"), "first", "left")
         .select("node", F.coalesce("component", "first").alias("component_id")))
-    return (sketches.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
+    rows = (sketches.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return former_ids(rows, ids, "doc_id", "component_id")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .columns import former_ids, one_text_per_id
 from .rolling import BYTE_CODES, PrefixHash, mix, text_slices, whole_groups
 
 LENGTH = 100
@@ -132,14 +133,13 @@ def stretches(documents: DataFrame, length: int = LENGTH, landmark: int = LANDMA
             repeats = np.zeros(len(same), bool)
             repeats[in_order] = same & later
             yield pa.RecordBatch.from_arrays(
-                [pa.array((np.where(repeats, mix(content + start.astype(np.uint64)), key) >> np.uint64(32))
-                          .astype(np.uint32).view(np.int32)),
+                [pa.array(np.where(repeats, mix(content + start.astype(np.uint64)), key).view(np.int64)),
                  pa.array(content.view(np.int64)), pa.array(ids[row]), pa.array(start.astype(np.int32)),
                  pa.array(strings.astype(np.int16)), pa.array(lead.astype(np.int16)), pa.array(repeats)],
                 ["landmark", "content", "doc_id", "start", "strings", "lead", "repeats"])
 
     return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        find, "landmark int, content long, doc_id long, start int, strings short, lead short, repeats boolean")
+        find, "landmark long, content long, doc_id long, start int, strings short, lead short, repeats boolean")
 
 
 def _stretches(first: int, data: np.ndarray, bounds: np.ndarray, length: int, landmark: int,
@@ -349,8 +349,10 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, crowded: int = CR
     Documents are ordered by doc_id; strings are judged on the input, not on what
     is left. Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes)
     and kept, the bytes that remain. A null text is empty; rows without an id are
-    left out, and rows that share an id are taken for one document.
+    left out. Rows with the same id and text are one document; different texts of
+    one id are documents of their own.
     """
+    documents, ids = one_text_per_id(documents.where("doc_id IS NOT NULL").select("doc_id", "text"))
     spans = repeated_spans(documents, length, crowded).groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
@@ -374,8 +376,8 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, crowded: int = CR
                  pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
                 ["doc_id", "n_kept", "n_removed", "n_spans", "kept"])
 
-    texts = documents.where("doc_id IS NOT NULL").select(
-        "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return (texts.join(spans, "doc_id", "left")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    rows = (texts.join(spans, "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_kept long, n_removed long, n_spans long, kept binary")
             .select("doc_id", (F.col("n_kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", "kept"))
+    return former_ids(rows, ids, "doc_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from cohortscore.llm import line_runs, secrets
+from cohortscore.llm import line_runs, secrets, shingles, suffixes
 
 
 def test_clashing_columns_stay_as_they_are(spark):
@@ -19,3 +19,16 @@ def test_clashing_columns_stay_as_they_are(spark):
     assert {i: (r.text, r.lines_deleted) for i, r in cut.items()} == {
         1: (f"{line}\ntoken=abcdef", 0), 2: ("", 1), 3: ("", 1), 4: (None, 0)}
     assert all(r[c] == c for found in (masked, cut) for r in found.values() for c in names)
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    # Texts are made up for the test.
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(5, a), (5, b), (5, b), (7, b + " more"), (9, a), (None, a), (9, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = shingles.near_duplicates(documents).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in groups) == [
+        (5, 56, 5), (5, 56, 5), (5, 56, 5), (7, 57, 5), (9, 0, 9), (9, 56, 5)]
+    cut = suffixes.remove_repeats(documents).collect()
+    assert sorted((r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in cut) == sorted([
+        (5, 0, a), (5, 0, b), (5, 0, b), (7, len(b), " more"), (9, 0, ""), (9, len(a), "")])
