@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortscore.llm import line_runs, packing, quality, queries, secrets, shingles
+from cohortscore.llm import line_runs, quality, queries, secrets, shingles
+from cohortscore.llm.columns import former_ids, one_text_per_id
 from cohortscore.session import materialize
 from cohortscore.sources.tables import read_table
 
@@ -38,14 +39,13 @@ def drop_repeated_lines(spark: SparkSession, documents: DataFrame, sf_dir: str)
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id.
 
-    Rows with the same id and text are one document. Those without an id come
-    after all others, each text under a high id of its own while they are compared.
+    Rows with the same id and text are one document; different texts of one id are
+    compared like others. Those without an id come after all others.
     """
-    high = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    known = documents.withColumns({"_id": F.col("doc_id"), "doc_id": F.coalesce("doc_id", high)})
+    known, ids = one_text_per_id(documents)
     first = shingles.near_duplicates(known).where("component_id = doc_id").select("doc_id").distinct()
-    kept = known.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.withColumn("doc_id", F.col("_id")).select(*documents.columns)
+    return former_ids(known.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]), ids, "doc_id").select(
+        *documents.columns)
 
 
 def mask_secrets(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
