@@ -9,6 +9,8 @@ queries use the simple stage model unless they name the fitted one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,6 @@ from ..operators import matching as MT
 from ..operators import reports as R
 from ..operators import scoring as S
 from ..operators import writeback as W
-from functools import cached_property
-
 from ..session import materialize, work_path
 from ..sources.files import csv_sink, json_sink, small_csv_sink
 from ..sources.published import publish
@@ -647,19 +647,24 @@ def field_value_counts(spark, base):
 
 # --- streaming ----------------------------------------------------------------
 
+def _stream_folder(spark, name: str, base: str) -> str:
+    """Where a stream over this folder keeps its state, the same in every run, so that a stopped one resumes."""
+    return work_path(spark, f"{name}/{hashlib.sha256(base.encode()).hexdigest()[:16]}", fresh=False)
+
+
 def stream_latest_entries(spark, base):
     from ..streaming.jobs import stream_latest_entries as run
-    return run(spark, base, work_path(spark, "stream_latest_entries"), "org_entries.parquet")
+    return run(spark, base, _stream_folder(spark, "stream_latest_entries", base), "org_entries.parquet")
 
 
 def stream_location_updates(spark, base):
     from ..streaming.jobs import stream_location_updates as run
-    return run(spark, base, work_path(spark, "stream_location_updates"), "org_locations.parquet")
+    return run(spark, base, _stream_folder(spark, "stream_location_updates", base), "org_locations.parquet")
 
 
 def stream_candidate_scores(spark, base):
     from ..streaming.jobs import stream_candidate_scores as run
-    return run(spark, base, work_path(spark, "stream_candidate_scores"), Run(spark, base).model,
+    return run(spark, base, _stream_folder(spark, "stream_candidate_scores", base), Run(spark, base).model,
                "org_entries.parquet")
 
 

@@ -1,12 +1,11 @@
 """Structured Streaming jobs over landed entries and location lookups.
 
-Each job reads a folder of landed Parquet files as a stream, deduplicates or
-aggregates each micro-batch, and upserts the result into a versioned table
-with ``foreachBatch``. The stream's checkpoint (offsets and deduplication
-state) lives in the shared work folder, so a restarted query resumes where it
-stopped without counting a row twice. Late rows (an older fetch or lookup
-arriving after a newer one) never replace the newer row, because every merge
-keeps the greatest timestamp.
+Each job reads a folder of landed Parquet files as a stream and merges each
+micro-batch into a bucketed table with ``foreachBatch``, which rewrites only the
+buckets that hold the batch's keys. The stream's checkpoint lies beside the table
+in the shared work folder, so a restarted job resumes where it stopped without
+counting a row twice. Late rows (an older fetch or lookup arriving after a newer
+one) never replace the newer row, because every merge keeps the greatest timestamp.
 """
 
 from __future__ import annotations
@@ -17,12 +16,16 @@ from pyspark.sql import functions as F
 from ..operators import entries as E
 from ..operators import locations as L
 from ..operators import scoring as S
-from ..sources.versions import VersionedTable
+from ..sources.buckets import BucketedTable
 
+#: Landed files taken into one micro-batch.
+FILES_PER_BATCH = 1_000
 
-def _source(spark: SparkSession, folder: str, file_glob: str, schema) -> DataFrame:
+
+def _source(spark: SparkSession, folder: str, file_glob: str, files_per_batch: int) -> DataFrame:
+    schema = spark.read.parquet(f"{folder}/{file_glob}").schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
 def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
@@ -31,102 +34,97 @@ def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _with_previous(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+    return new if previous is None else previous.unionByName(new)
+
+
 def merge_latest_entries(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge new distinct fetches into the latest-entry table."""
-    new = batch.groupBy("entry_id").agg(
+    """The latest fetch of each entry, and the times of all its fetches, each once."""
+    return _with_previous(previous, batch).groupBy("entry_id").agg(
         F.max_by(F.struct("org_id", "fetched_at", "field_count"), "fetched_at").alias("_r"),
-        F.count(F.lit(1)).alias("n_fetches")).select("entry_id", "_r.*", "n_fetches")
-    if previous is None:
-        return new
-    both = previous.unionByName(new)
-    return both.groupBy("entry_id").agg(
-        F.max_by(F.struct("org_id", "fetched_at", "field_count"), "fetched_at").alias("_r"),
-        F.sum("n_fetches").cast("long").alias("n_fetches")).select("entry_id", "_r.*", "n_fetches")
+        F.array_distinct(F.flatten(F.collect_list("fetches"))).alias("fetches")).select("entry_id", "_r.*", "fetches")
 
 
-def stream_latest_entries(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet") -> DataFrame:
+def stream_latest_entries(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet",
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Latest fetch of every entry, kept current from a stream of landed entry files."""
-    schema = spark.read.parquet(f"{folder}/{file_glob}").schema
-    table = VersionedTable(spark, f"{work}/table")
-    rows = (_source(spark, folder, file_glob, schema)
-            .select("entry_id", F.col("entity.id").alias("org_id"), "fetched_at",
-                    F.size("entity.fields").cast("int").alias("field_count"))
-            .dropDuplicates(["entry_id", "fetched_at"]))
+    table = BucketedTable(spark, f"{work}/table", "entry_id")
+    rows = _source(spark, folder, file_glob, files_per_batch).select(
+        "entry_id", F.col("entity.id").alias("org_id"), "fetched_at",
+        F.size("entity.fields").cast("int").alias("field_count"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(merge_latest_entries(table.latest(before=batch_id), batch), batch_id)
+        fetches = batch.dropDuplicates(["entry_id", "fetched_at"]).withColumn("fetches", F.array("fetched_at"))
+        table.upsert(fetches, batch_id, merge_latest_entries)
 
     _run(rows, upsert, f"{work}/checkpoint")
-    out = table.latest()
+    out = table.read()
     if out is None:
         return spark.createDataFrame([], "entry_id bigint, org_id bigint, fetched_at timestamp, "
                                          "n_fetches bigint, field_count int")
-    return out.select("entry_id", "org_id", "fetched_at", "n_fetches", "field_count")
+    return out.select("entry_id", "org_id", "fetched_at", F.size("fetches").cast("long").alias("n_fetches"),
+                      "field_count")
 
 
-def merge_locations(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge new lookups into the current-location table (latest lookup wins)."""
-    new = L.current_locations(batch)
-    if previous is None:
-        return new
-    both = previous.unionByName(new)
+def merge_locations(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Merge the current locations of new lookups into those so far (latest lookup wins)."""
     order = F.struct("looked_up_at", "city", "state", "lookup_status")
-    return both.groupBy("org_id").agg(
+    return _with_previous(previous, new).groupBy("org_id").agg(
         F.max_by(F.struct("city", "state", "lookup_status", "looked_up_at"), order).alias("_r"),
         F.sum("n_lookups").cast("long").alias("n_lookups")).select(
         "org_id", "_r.city", "_r.state", "_r.lookup_status", "_r.looked_up_at", "n_lookups")
 
 
-def stream_location_updates(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet") -> DataFrame:
+def stream_location_updates(spark: SparkSession, folder: str, work: str, file_glob: str = "*.parquet",
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Current location of every organisation, kept from a stream of landed lookup files."""
-    schema = spark.read.parquet(f"{folder}/{file_glob}").schema
-    table = VersionedTable(spark, f"{work}/table")
-    rows = _source(spark, folder, file_glob, schema)
+    table = BucketedTable(spark, f"{work}/table", "org_id")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.write(merge_locations(table.latest(before=batch_id), batch), batch_id)
+        table.upsert(L.current_locations(batch), batch_id, merge_locations)
 
-    _run(rows, upsert, f"{work}/checkpoint")
-    out = table.latest()
+    _run(_source(spark, folder, file_glob, files_per_batch), upsert, f"{work}/checkpoint")
+    out = table.read()
     if out is None:
         return spark.createDataFrame([], "org_id bigint, city string, state string, lookup_status string, "
                                          "looked_up_at timestamp, n_lookups bigint")
     return out.select(*L.LOCATION_COLUMNS)
 
 
+def merge_fetches(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The latest fetch of each entry with the batch that brought it; of equal times the first batch's."""
+    both = _with_previous(previous, new).withColumn("_age", -F.col("batch_id"))
+    return E.latest_by_key(both, order=("fetched_at", "_age")).drop("_age")
+
+
+def merge_scores(previous: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The new scores, and the old ones of all other candidates."""
+    return new if previous is None else previous.join(new, "row_id", "left_anti").unionByName(new)
+
+
 def stream_candidate_scores(spark: SparkSession, folder: str, work: str, model: DataFrame,
-                            file_glob: str = "*.parquet") -> DataFrame:
+                            file_glob: str = "*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One current score per entry, recomputed only for entries whose latest fetch changed.
 
     ``model`` is a benchmark table (stage, metric, p5, median, p95, weight,
     is_top); it is small and joined by broadcast in every micro-batch.
     """
-    schema = spark.read.parquet(f"{folder}/{file_glob}").schema
-    latest = VersionedTable(spark, f"{work}/latest")
-    scores = VersionedTable(spark, f"{work}/scores")
-    rows = E.pivot_fields(_source(spark, folder, file_glob, schema)).dropDuplicates(["entry_id", "fetched_at"])
+    latest = BucketedTable(spark, f"{work}/latest", "entry_id")
+    scores = BucketedTable(spark, f"{work}/scores", "row_id")
+    rows = E.pivot_fields(_source(spark, folder, file_glob, files_per_batch))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = latest.latest(before=batch_id)
-        fresh = E.latest_by_key(batch)
-        if prev is None:
-            merged = fresh
-            changed = fresh
-        else:
-            merged = E.latest_by_key(prev.unionByName(fresh))
-            changed = merged.join(prev.select("entry_id", F.col("fetched_at").alias("_old")), "entry_id", "left") \
-                .where(F.col("_old").isNull() | (F.col("fetched_at") > F.col("_old"))).drop("_old")
-        latest.write(merged, batch_id)
-        cands = E.candidates_from_pivot(changed)
-        new_scores = S.simple_scores(cands, model).select(
-            "row_id", "last_round", "stage", "score", F.lit(batch_id).cast("long").alias("scored_in_batch"))
-        prev_scores = scores.latest(before=batch_id)
-        if prev_scores is not None:
-            new_scores = prev_scores.join(new_scores.select("row_id"), "row_id", "left_anti").unionByName(new_scores)
-        scores.write(new_scores, batch_id)
+        fresh = E.latest_by_key(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        written = latest.upsert(fresh, batch_id, merge_fetches)
+        if written is None:
+            return
+        changed = written.where(F.col("batch_id") == batch_id).drop("batch_id")
+        scores.upsert(S.simple_scores(E.candidates_from_pivot(changed), model).select(
+            "row_id", "last_round", "stage", "score", F.lit(batch_id).cast("long").alias("scored_in_batch")),
+            batch_id, merge_scores)
 
     _run(rows, upsert, f"{work}/checkpoint")
-    out = scores.latest()
+    out = scores.read()
     if out is None:
         return spark.createDataFrame([], "row_id bigint, last_round string, stage string, score double, "
                                          "scored_in_batch bigint")
