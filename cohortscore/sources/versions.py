@@ -57,5 +57,10 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.path(vs[-1]))
 
+    def read_all(self) -> DataFrame | None:
+        """All complete versions together, for tables whose versions add rows."""
+        paths = [self.path(v) for v in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
