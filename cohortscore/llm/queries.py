@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, work_path
 from ..sources.tables import read_table
 from . import (chat, inner_products, line_runs, merkle, neighbours, packing, phrases, pieces, quality, secrets,
                shingles, suffixes)
@@ -36,9 +36,12 @@ def piece_round_trip(spark: SparkSession, base: str, model: str | None = None) -
                         F.sha2("ends", 256).alias("ends_sha256"))
 
 
-def secret_spans(spark: SparkSession, base: str) -> DataFrame:
-    """Where each document holds passwords, access keys and long hex strings."""
-    found = secrets.secrets_by_document(read_table(spark, base, "documents"))
+def secret_spans(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
+    """Where each document holds passwords, access keys and long hex strings.
+
+    ``ledger`` names the folder with what earlier runs have scanned; without it a new one is begun.
+    """
+    found = secrets.secrets_with_ledger(read_table(spark, base, "documents"), ledger or work_path(spark, "secret_ledger"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")

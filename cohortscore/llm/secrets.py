@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.versions import VersionedTable
 from .columns import own_prefix
 
 
@@ -107,6 +108,14 @@ def findings(ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return current.groupBy("blob").agg(in_order.alias("spans"))
 
 
+def _by_document(documents: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Every row of ``documents`` with the spans that the ledger has for its text."""
+    addressed = documents.select("doc_id", text_address(F.col("text")).alias("blob"))
+    found = findings(ledger, rules)
+    return addressed.join(found, "blob", "left").select(
+        "doc_id", "blob", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)).alias("spans"))
+
+
 def secrets_by_document(documents: DataFrame, rules: tuple[Rule, ...] = RULES,
                         ledger: DataFrame | None = None) -> DataFrame:
     """Every row of ``documents`` (doc_id, text) with the spans of its secrets; none give an empty array.
@@ -114,11 +123,20 @@ def secrets_by_document(documents: DataFrame, rules: tuple[Rule, ...] = RULES,
     Equal texts are scanned once, and not at all where ``ledger`` knows them.
     """
     new = scan_texts(distinct_texts(documents), rules, ledger)
-    rows = new if ledger is None else new.unionByName(ledger)
-    addressed = documents.select("doc_id", text_address(F.col("text")).alias("blob"))
-    found = findings(rows, rules)
-    return addressed.join(found, "blob", "left").select(
-        "doc_id", "blob", F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)).alias("spans"))
+    return _by_document(documents, new if ledger is None else new.unionByName(ledger), rules)
+
+
+def secrets_with_ledger(documents: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """As ``secrets_by_document``, with the ledger kept in a shared folder from run to run.
+
+    Only pairs of text and rule version that no complete earlier run has seen are
+    scanned; they are added as a new part. A part that a stopped run left
+    incomplete does not count. Without documents nothing is added but an empty part.
+    """
+    ledger = VersionedTable(documents.sparkSession, folder)
+    new = ledger.next_path()
+    scan_texts(distinct_texts(documents), rules, ledger.read_all()).write.parquet(new)
+    return _by_document(documents, ledger.read_all(), rules)
 
 
 def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = MASK) -> DataFrame:
