@@ -20,3 +20,15 @@ def test_orphans_are_found_without_sorting_the_store(spark):
     orphans = W.orphan_field_values(_crowded_store(spark), listed)
     assert "ShuffledHashJoin" in _plan(orphans) and "SortMergeJoin" not in _plan(orphans)
     assert sorted(r.value_id for r in orphans.collect()) == [*range(300), 301]
+
+
+def test_changes_are_applied_without_sorting_the_store(spark):
+    # Targets name a key once per new value, so keys repeat.
+    targets = spark.createDataFrame([(7, 1, "x"), (7, 1, "y"), (8, 1, None)], "entity_id long, field_id long, value string")
+    after = W.apply_changes(_crowded_store(spark), targets)
+    assert "ShuffledHashJoin" in _plan(after) and "SortMergeJoin" not in _plan(after)
+    kept = [i for i in range(300) if i % 3] + [301]
+    assert sorted(r.value_id for r in after.collect() if r.value_id is not None) == kept
+    assert sorted(r.value for r in after.collect() if r.value_id is None) == ["x", "y"]
+    deleted = W.replace_values(_crowded_store(spark), targets).where("op = 'delete'").collect()
+    assert sorted(r.value_id for r in deleted) == [*range(0, 300, 3), 300]
