@@ -1,5 +1,13 @@
 """What keeps the steps on large tables cheap: no text read twice, no crowded key or document put in order."""
 
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from cohortscore import config as C
+from cohortscore.operators import entries as E
+from cohortscore.operators import scoring as S
 from cohortscore.operators import writeback as W
 
 STORE = "value_id long, field_id long, entity_id long, value string, updated_at timestamp"
@@ -32,3 +40,28 @@ def test_changes_are_applied_without_sorting_the_store(spark):
     assert sorted(r.value for r in after.collect() if r.value_id is None) == ["x", "y"]
     deleted = W.replace_values(_crowded_store(spark), targets).where("op = 'delete'").collect()
     assert sorted(r.value_id for r in deleted) == [*range(0, 300, 3), 300]
+
+
+def test_workforce_text_is_split_once(spark):
+    penalty = S.workforce_penalty_col(F.col("workforce"))
+    assert str(penalty).count("split(") == 1
+    texts = {"United States: 9 (90%); India: 1 (10%)": 0.0, "India: 9 (90%); United States: 1 (10%)": -50.0,
+             "India: 9 (90%); India: 1 (5%); Canada: 9 (95%)": 0.0, "India: 9 (many)": -50.0, " \t": -50.0,
+             "N/A": 0.0, None: 0.0}
+    rows = spark.createDataFrame([(t,) for t in texts], "workforce string").select("workforce", penalty.alias("p"))
+    assert {r.workforce: r.p for r in rows.collect()} == texts
+
+
+@pytest.mark.parametrize("text, value, state", [
+    ('{"data": " 1.5e2\\n"}', 150.0, "ok"), ('[{"data": 7}, {"data": 8}]', 7.0, "ok"), ('{"data": null}', None, "null"),
+    ('{"data": "1,200"}', None, "junk"), ('{"data": [5]}', None, "junk"), ('{"data": true}', None, "junk"),
+    ('{"data": "1e999"}', None, "junk"), ('{}', None, "junk"), ('{"data": 5', None, "absent"), (None, None, "absent")])
+def test_numbers_are_trimmed_once_and_read_without_their_json_type(spark, text, value, state):
+    columns = [E.field_column(C.FIELD_ID_BY_COLUMN[n]) for n in C.NUMERIC_FIELDS]
+    piv = spark.range(1).select(*[F.lit(text).cast("string").alias(c) for c in columns])
+    piv = spark.createDataFrame(piv.collect(), piv.schema)
+    numbers = E.decode_numbers(piv)
+    plan = numbers._jdf.queryExecution().optimizedPlan().toString()
+    assert "schema_of_variant" not in plan and len(re.findall(r"\btrim\(|btrim\(|TRIM\(", plan)) <= len(columns)
+    row = numbers.first()
+    assert all((row[n], row[f"{n}__state"]) == (value, state) for n in C.NUMERIC_FIELDS)
