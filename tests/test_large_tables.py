@@ -9,6 +9,7 @@ from cohortscore import config as C
 from cohortscore.operators import entries as E
 from cohortscore.operators import scoring as S
 from cohortscore.operators import writeback as W
+from cohortscore.plans import queries as Q
 
 STORE = "value_id long, field_id long, entity_id long, value string, updated_at timestamp"
 
@@ -65,3 +66,15 @@ def test_numbers_are_trimmed_once_and_read_without_their_json_type(spark, text,
     assert "schema_of_variant" not in plan and len(re.findall(r"\btrim\(|btrim\(|TRIM\(", plan)) <= len(columns)
     row = numbers.first()
     assert all((row[n], row[f"{n}__state"]) == (value, state) for n in C.NUMERIC_FIELDS)
+
+
+def test_a_calibration_cleans_the_training_rows_once(spark, tmp_path):
+    labels = [raw for raw, _ in C.DEFAULT.rules.training_stage_labels]
+    columns = ["row_ord", "last_funding_type", "date_evaluated", "last_funding_date", "founded_year", *C.TRAINING_NUMERIC_COLUMNS]
+    rows = [(i, labels[i % len(labels)], "2024-05-01", f"2023-0{1 + i % 9}-02", str(2000 + i % 20),
+             *[str((i * k) % 17) for k in range(1, 1 + len(C.TRAINING_NUMERIC_COLUMNS))]) for i in range(60)]
+    schema = ", ".join(f"{c} {'long' if c == 'row_ord' else 'string'}" for c in columns)
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "exemplars.parquet"))
+    model = Q.fit_model(spark, str(tmp_path))[0]
+    assert {r.stage for r in model.collect()} == {stage for _, stage in C.DEFAULT.rules.training_stage_labels}
+    assert not [f for f in model.inputFiles() if "exemplars.parquet" in f]
