@@ -78,3 +78,20 @@ def test_a_calibration_cleans_the_training_rows_once(spark, tmp_path):
     model = Q.fit_model(spark, str(tmp_path))[0]
     assert {r.stage for r in model.collect()} == {stage for _, stage in C.DEFAULT.rules.training_stage_labels}
     assert not [f for f in model.inputFiles() if "exemplars.parquet" in f]
+
+
+def test_only_the_fields_that_are_read_are_picked_and_shuffled(spark):
+    investors = C.FIELD_ID_BY_COLUMN["investors"]
+
+    def entry(key, hour, name):
+        fields = [(investors, f'[{{"text": "{name}"}}]'), *[(f, '{"data": 1}') for f, _ in C.CANDIDATE_FIELDS if f != investors]]
+        return key, 1, 1, f"2025-01-01 0{hour}:00:00", (key, "a", "a.test", fields)
+
+    entries = spark.createDataFrame(
+        [entry(1, 3, "new"), entry(1, 2, "old"), entry(2, 1, "only")],
+        "entry_id long, page_no int, page_pos int, fetched_at string, "
+        "entity struct<id: long, name: string, domain: string, fields: array<struct<id: string, value: string>>>")
+    found = E.candidates_full(entries).select("row_id", "investors")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"field-\d+", plan)) == {investors}
+    assert {tuple(r) for r in found.collect()} == {(1, "new"), (2, "only")}
