@@ -80,18 +80,35 @@ def test_a_calibration_cleans_the_training_rows_once(spark, tmp_path):
     assert not [f for f in model.inputFiles() if "exemplars.parquet" in f]
 
 
-def test_only_the_fields_that_are_read_are_picked_and_shuffled(spark):
+def _entries(spark):
+    """Two candidates with all fields, one of them fetched twice."""
     investors = C.FIELD_ID_BY_COLUMN["investors"]
 
     def entry(key, hour, name):
         fields = [(investors, f'[{{"text": "{name}"}}]'), *[(f, '{"data": 1}') for f, _ in C.CANDIDATE_FIELDS if f != investors]]
         return key, 1, 1, f"2025-01-01 0{hour}:00:00", (key, "a", "a.test", fields)
 
-    entries = spark.createDataFrame(
+    return spark.createDataFrame(
         [entry(1, 3, "new"), entry(1, 2, "old"), entry(2, 1, "only")],
         "entry_id long, page_no int, page_pos int, fetched_at string, "
         "entity struct<id: long, name: string, domain: string, fields: array<struct<id: string, value: string>>>")
-    found = E.candidates_full(entries).select("row_id", "investors")
-    plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert set(re.findall(r"field-\d+", plan)) == {investors}
+
+
+def _fields_read(df) -> set[str]:
+    return set(re.findall(r"field-\d+", df._jdf.queryExecution().optimizedPlan().toString()))
+
+
+def test_only_the_fields_that_are_read_are_picked_and_shuffled(spark):
+    found = E.candidates_full(_entries(spark)).select("row_id", "investors")
+    assert _fields_read(found) == {C.FIELD_ID_BY_COLUMN["investors"]}
     assert {tuple(r) for r in found.collect()} == {(1, "new"), (2, "only")}
+
+
+def test_scores_of_two_metrics_decode_no_other_fields(spark, tmp_path, monkeypatch):
+    _entries(spark).write.parquet(str(tmp_path / "org_entries.parquet"))
+    monkeypatch.setattr(Q.Run, "model", spark.createDataFrame(
+        [], "stage string, metric string, p5 double, median double, p95 double, weight double, is_top boolean"))
+    found = Q.score_near_median(spark, str(tmp_path))
+    assert _fields_read(found) == {
+        C.FIELD_ID_BY_COLUMN[c] for c in ("employees", "last_funding", "total_raised", "last_round")}
+    assert {(r.row_id, r.metric) for r in found.collect()} == {(i, m) for i in (1, 2) for m in ("employees", "last_funding")}
