@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortscore import config as C
+from cohortscore.functions import json as J
 from cohortscore.operators import entries as E
 from cohortscore.operators import scoring as S
 from cohortscore.operators import writeback as W
@@ -112,3 +113,27 @@ def test_scores_of_two_metrics_decode_no_other_fields(spark, tmp_path, monkeypat
     assert _fields_read(found) == {
         C.FIELD_ID_BY_COLUMN[c] for c in ("employees", "last_funding", "total_raised", "last_round")}
     assert {(r.row_id, r.metric) for r in found.collect()} == {(i, m) for i in (1, 2) for m in ("employees", "last_funding")}
+
+
+def test_fields_are_found_without_lambdas(spark):
+    # Values made up for this test.
+    entries = spark.createDataFrame(
+        [(1, ([("a", "1"), None, ("b", "2"), ("a", "3"), (None, "4")],)), (2, ([],)), (3, (None,))],
+        "entry_id long, entity struct<fields: array<struct<id: string, value: string>>>")
+    found = entries.select("entry_id", *[E.last_value(F.col("entity.fields"), i).alias(i) for i in "abc"])
+    assert "lambda" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [(1, "3", "2", None), (2, None, None, None), (3, None, None, None)]
+
+
+def test_plain_numbers_are_read_without_the_parser(spark):
+    # Values made up for this test.
+    plain = {'{"data": 12.5}': 12.5, ' {"data":-3}\n': -3.0, '{"data": 0}': 0.0}
+    others = ['{"data": "12"}', '{"data": 1e3}', '{"data": 007}', '{"data": 1} x', '[{"data": 1}]', '{"data": 1, "b": 2}', None]
+    texts = spark.createDataFrame([(t,) for t in [*plain, *others]], "t string")
+    assert dict(texts.select("t", J.plain_data_number(F.col("t"))).collect()) == plain | dict.fromkeys(others)
+
+
+def test_stored_scores_leave_out_the_model(spark):
+    columns = ["row_id", "score", "p5__employees", "p5__sales_1y", "weight__employees", "is_top__valuation", "pts__sales_1y"]
+    scored = spark.createDataFrame([(1,) * 7], columns)
+    assert S.without_model(scored).columns == ["row_id", "score", "p5__employees", "pts__sales_1y"]
